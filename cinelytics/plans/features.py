@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinelytics.functions.times import ts_lit
+from cinelytics.operators import incremental as inc
 from cinelytics.operators import interactions as ix
 from cinelytics.operators import profiles as pf
 from cinelytics.plans import defaults as d
+from cinelytics.operators.signals import five_signal_scores
 from cinelytics.plans.inputs import Tables
+from cinelytics.session import new_run_dir
 
 # Event time in SQL: an ISO-8601 date with optional time and offset, else NULL.
 EVENT_TIME_SQL = (r"CASE WHEN regexp_matches({col}, '^\d{{4}}-\d{{2}}-\d{{2}}"
@@ -208,3 +213,28 @@ def interactions_as_of(spark: SparkSession, tables_dir: str, ts: dt.datetime = d
 def top_interactions_as_of(spark: SparkSession, tables_dir: str, ts: dt.datetime = d.AS_OF) -> DataFrame:
     """The 20 highest-scored pairs of the matrix as it stood at ``ts``."""
     return ix.top_pairs(interactions_as_of(spark, tables_dir, ts), 20)
+
+
+def interactions_incremental_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = d.MERGE_CUTOFF,
+                                   now: dt.datetime = d.RUN_NOW) -> DataFrame:
+    """Bring the matrix up to date by merging only the rows that landed after ``cutoff``.
+
+    The state kept for earlier rows is built first (as a nightly full build
+    would leave it); the merge then reads only the newer rows and upserts their
+    per-pair sums.  The returned matrix equals a full rebuild.
+    """
+    t = Tables(spark, tables_dir)
+    run = new_run_dir(spark, "interaction-state")
+    old = F.col("ingestion_time") < ts_lit(cutoff)
+    base = inc.write_state(spark, ix.pair_sums(t.watch.where(old), t.clicks.where(old), t.ratings.where(old)),
+                           [f"before:{cutoff.isoformat()}"], f"{run}/v0")
+    new = ~old
+    merged = inc.apply_batch(spark, base, f"{run}/v1", f"from:{cutoff.isoformat()}",
+                             t.watch.where(new), t.clicks.where(new), t.ratings.where(new))
+    return inc.interactions_from_state(spark, merged, now)
+
+
+def five_signal_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs scored from normalized completion, rating, duration, click and search signals."""
+    t = Tables(spark, tables_dir)
+    return five_signal_scores(t.watch, t.clicks, t.ratings, t.searches)
