@@ -54,7 +54,9 @@ def _finish(stats: DataFrame, group_by: list[str] | None = None) -> DataFrame:
         avg.alias("avg_rating"), clicks.alias("total_clicks"))
     scored = scored.withColumn("trend_score", trend_score(F.col("total_watches"), F.col("avg_rating"),
                                                           F.col("total_clicks")))
-    order = [F.col("total_watches").desc(), F.col("avg_rating").desc(), F.col("total_clicks").desc(),
+    # Means equal in exact arithmetic can differ in the last bit with summation order;
+    # ranking on the mean to nine places keeps such titles tied, so the id decides.
+    order = [F.col("total_watches").desc(), F.round(F.col("avg_rating"), 9).desc(), F.col("total_clicks").desc(),
              F.col("content_id").asc_nulls_last()]
     return rank_rows(scored, order, "popularity_rank", group_by=group_by)
 

@@ -32,7 +32,7 @@ CONTENT_POPULARITY_SQL = f"""
 WITH {_POPULARITY_BODY.format(where='')}
 SELECT CAST(content_id AS INT) AS content_id, CAST(total_watches AS BIGINT) AS total_watches, avg_rating,
        CAST(total_clicks AS BIGINT) AS total_clicks,
-       CAST(row_number() OVER (ORDER BY total_watches DESC, avg_rating DESC, total_clicks DESC,
+       CAST(row_number() OVER (ORDER BY total_watches DESC, round(avg_rating, 9) DESC, total_clicks DESC,
                                         content_id ASC NULLS LAST) AS INT) AS popularity_rank,
        0.5e0 * total_watches + 10e0 * avg_rating + 0.3e0 * total_clicks AS trend_score,
        {_DAY} AS computed_date
@@ -72,7 +72,7 @@ s AS (SELECT w.day, w.content_id, w.total_watches,
       LEFT JOIN c ON w.day = c.day AND w.content_id = c.content_id)
 SELECT CAST(content_id AS INT) AS content_id, CAST(total_watches AS BIGINT) AS total_watches, avg_rating,
        CAST(total_clicks AS BIGINT) AS total_clicks,
-       CAST(row_number() OVER (PARTITION BY day ORDER BY total_watches DESC, avg_rating DESC, total_clicks DESC,
+       CAST(row_number() OVER (PARTITION BY day ORDER BY total_watches DESC, round(avg_rating, 9) DESC, total_clicks DESC,
                                                  content_id ASC NULLS LAST) AS INT) AS popularity_rank,
        0.5e0 * total_watches + 10e0 * avg_rating + 0.3e0 * total_clicks AS trend_score,
        day AS computed_date
