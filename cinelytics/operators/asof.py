@@ -46,10 +46,10 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     in_bucket = Window.partitionBy("_key", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     staged = both.withColumn("_here", F.last("_val", ignorenulls=True).over(in_bucket))
 
-    is_right = F.col("_side") == 1
-    rank_key = F.struct(F.col("_t"), *[F.col(o) for o in orders])
-    per_bucket = both.groupBy("_key", "_b").agg(
-        F.max_by(F.when(is_right, F.col("_val")), F.when(is_right, rank_key)).alias("_last"))
+    # The last right value of each bucket comes from the windowed rows themselves (already
+    # clustered by key and bucket), then is carried to later buckets of the same key.
+    last_in_order = F.struct(F.col("_t"), (-F.col("_side")).alias("_s"), *[F.col(o) for o in orders])
+    per_bucket = staged.groupBy("_key", "_b").agg(F.max_by("_here", last_in_order).alias("_last"))
     carry = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select("_key", "_b", F.last("_last", ignorenulls=True).over(carry).alias("_before"))
 

@@ -1,9 +1,12 @@
 """Viewing sessions: a user's watch and click events split by gaps of inactivity.
 
 A per-user window would put a heavy user's whole history in one task.  Events
-are instead windowed per (user, hour bucket); the only facts that cross bucket
-boundaries (the previous event time and the open session's start) come from a
-small per-bucket table, windowed per user over at most one row per bucket.
+are instead ordered per (user, hour bucket) and folded into fragments: runs
+of events inside one bucket with no gap over the limit.  Fragments are then
+ordered per user and merged into sessions.  A user has at most one fragment
+per active bucket plus one per session, and consecutive sessions start more
+than the gap apart, so the per-user step is bounded by the time range, not by
+the number of events.  The events are read once and shuffled once.
 """
 
 from __future__ import annotations
@@ -27,32 +30,30 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 6
     A new session starts when the gap to the user's previous event exceeds
     ``gap_minutes``; a gap of exactly ``gap_minutes`` stays in the session.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
+    gap_us = F.lit(gap_minutes * 60 * 1_000_000)
     us = F.unix_micros(F.col("t"))
     ev = events.withColumn("_b", F.floor(us / F.lit(bucket_minutes * 60 * 1_000_000)))
 
-    # Latest event time of each earlier bucket, carried per user.
-    buckets = ev.groupBy("user_id", "_b").agg(F.max("t").alias("_bmax"))
-    by_user = Window.partitionBy("user_id").orderBy("_b")
-    buckets = buckets.select("user_id", "_b", F.lag("_bmax").over(by_user).alias("_prev_bucket_max"))
-
     in_bucket = Window.partitionBy("user_id", "_b").orderBy("t")
-    flagged = (ev.join(buckets, ["user_id", "_b"])
-               .withColumn("_prev", F.coalesce(F.lag("t").over(in_bucket), F.col("_prev_bucket_max")))
-               .withColumn("_starts", F.col("_prev").isNull()
-                           | ((F.unix_micros(F.col("t")) - F.unix_micros(F.col("_prev"))) > F.lit(gap_us))))
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_start_here", F.max(F.when(F.col("_starts"), F.col("t"))).over(upto))
-
-    # Start of the session still open at the end of each earlier bucket.
-    opened = flagged.groupBy("user_id", "_b").agg(F.max(F.when(F.col("_starts"), F.col("t"))).alias("_last_start"))
-    opened = opened.select("user_id", "_b", F.max("_last_start").over(
-        by_user.rowsBetween(Window.unboundedPreceding, -1)).alias("_open_start"))
-
-    assigned = (flagged.join(opened, ["user_id", "_b"])
-                .withColumn("session_start", F.coalesce(F.col("_start_here"), F.col("_open_start"))))
-    return assigned.groupBy("user_id", "session_start").agg(
-        (F.max("t") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("is_watch").cast("bigint").alias("watches"),
-        F.sum(1 - F.col("is_watch")).cast("bigint").alias("clicks"))
+    prev = F.lag("t").over(in_bucket)
+    opens = prev.isNotNull() & ((us - F.unix_micros(prev)) > gap_us)
+    segmented = ev.withColumn("_opens", opens).withColumn(
+        "_seg", F.max(F.when(F.col("_opens"), F.col("t"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    fragments = segmented.groupBy("user_id", "_b", "_seg").agg(
+        F.min("t").alias("_first"), F.max("t").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.sum("is_watch").alias("_w"))
+
+    # A bucket's leading fragment continues the previous fragment's session when close enough;
+    # any later fragment of a bucket opened after a long gap, so it starts a session.
+    by_user = Window.partitionBy("user_id").orderBy("_first", "_b")
+    prev_last = F.lag("_last").over(by_user)
+    starts = (F.col("_seg").isNotNull() | prev_last.isNull()
+              | ((F.unix_micros(F.col("_first")) - F.unix_micros(prev_last)) > gap_us))
+    numbered = fragments.withColumn("_sid", F.sum(starts.cast("int")).over(
+        by_user.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_sid").agg(
+        F.min("_first").alias("session_start"),
+        (F.max("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        F.sum("_n").cast("bigint").alias("events"),
+        F.sum("_w").cast("bigint").alias("watches"),
+        (F.sum("_n") - F.sum("_w")).cast("bigint").alias("clicks")).drop("_sid")
