@@ -18,6 +18,7 @@ nothing twice (stream checkpoints) and replaces only the run day's partitions.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +32,8 @@ from cinelytics.operators import profiles as pf
 from cinelytics.operators import recommender as rec
 from cinelytics.session import use_utc
 from cinelytics.sources.compaction import compact_table
-from cinelytics.sources.tables import overwrite_partitions, read_or_empty, replace_table, write_by_day
+from cinelytics.sources.tables import (overwrite_partitions, read_or_empty, replace_table, write_bucketed,
+                                       write_by_day)
 from cinelytics.streaming.ingest import ingest_all
 
 RAW_TABLES = ["watch_events", "click_events", "rating_events", "search_events"]
@@ -86,9 +88,10 @@ def refresh_all(spark: SparkSession, warehouse_root: str, messages: DataFrame, d
 
     # 2. Features and daily aggregates.
     interactions = ix.build_interactions(watch, clicks, ratings, now)
+    table = f"interactions_{hashlib.sha1(wh.root.encode()).hexdigest()[:12]}"
     counts["interactions"] = _write_counted(
         interactions, "interactions",
-        lambda df: replace_table(df.repartition(20, "user_id"), wh.path("features", "interactions")))
+        lambda df: write_bucketed(df, spark, table, wh.path("features", "interactions"), "user_id", 20))
     counts["user_profiles"] = _write_counted(
         pf.build_user_profiles(watch, ratings), "user_profiles",
         lambda df: replace_table(df, wh.path("features", "user_profiles")))
