@@ -39,7 +39,7 @@ def fit_als(train: DataFrame, seed: int = 42, **params) -> ALSModel:
     shared_dir(train.sparkSession)
     settings = {**ALS_PARAMS, **params}
     als = ALS(userCol="user_id", itemCol="content_id", ratingCol="implicit_score", implicitPrefs=True,
-              coldStartStrategy="drop", nonnegative=False, seed=seed, checkpointInterval=5, **settings)
+              coldStartStrategy="drop", nonnegative=False, seed=seed, checkpointInterval=10, **settings)
     return als.fit(train.select("user_id", "content_id", "implicit_score"))
 
 

@@ -24,11 +24,12 @@ def top_content(popularity: DataFrame, catalog: DataFrame, n: int = 10) -> DataF
 def kpi_summary(profiles: DataFrame, catalog: DataFrame, popularity: DataFrame) -> DataFrame:
     """One headline row.  Each figure is its own distributed aggregate (a scalar subquery)."""
     catalog_size = catalog.select(F.count(F.lit(1))).scalar()
-    watches = popularity.select(F.coalesce(F.sum("total_watches"), F.lit(0)).cast("bigint")).scalar()
-    mean_rating = popularity.select(F.coalesce(F.avg("avg_rating"), F.lit(0.0))).scalar()
+    day = popularity.select(F.struct(
+        F.coalesce(F.sum("total_watches"), F.lit(0)).cast("bigint").alias("watches"),
+        F.coalesce(F.avg("avg_rating"), F.lit(0.0)).alias("mean"))).scalar()
     return profiles.agg(F.count_distinct("user_id").cast("bigint").alias("users")).select(
-        "users", catalog_size.cast("bigint").alias("catalog_size"), watches.alias("total_watches"),
-        mean_rating.alias("mean_rating"))
+        "users", catalog_size.cast("bigint").alias("catalog_size"), day.getField("watches").alias("total_watches"),
+        day.getField("mean").alias("mean_rating"))
 
 
 def trending(popularity: DataFrame, n: int = 20) -> DataFrame:

@@ -6,7 +6,7 @@ rating 0.9 (mean event rating mapped from 1..5, clipped),
 duration 0.7 (minutes watched, log-scaled against the largest pair),
 click 0.4 (click events, log-scaled against the largest pair),
 search 0.3 (searches whose clicked result was the title, log-scaled).
-Absent signals count as 0.  The maxima are scalar subqueries, so the
+Absent signals count as 0.  The maxima come from one scalar subquery, so the
 normalization costs one extra aggregate, not a join.
 """
 
@@ -44,8 +44,12 @@ def five_signal_scores(watch: DataFrame, clicks: DataFrame, ratings: DataFrame,
         F.avg(F.when(k == "r", F.col("a"))).alias("_rating"),
         F.count(F.when(k == "s", F.lit(1))).alias("_searches"))
 
+    # The three maxima come from one aggregate over the pairs, inlined as a scalar subquery.
+    tops = pairs.select(F.struct(*[F.max(F.log1p(F.col(c))).alias(c) for c in ["_minutes", "_clicks", "_searches"]])
+                        ).scalar()
+
     def log_scaled(c: str) -> Column:
-        top = pairs.select(F.max(F.log1p(F.col(c)))).scalar()
+        top = tops.getField(c)
         return F.when(top > 0, F.log1p(F.coalesce(F.col(c), F.lit(0.0))) / top).otherwise(F.lit(0.0))
 
     signals = pairs.select(

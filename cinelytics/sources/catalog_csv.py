@@ -21,7 +21,13 @@ def write_catalog_csv(catalog: DataFrame, path: str) -> None:
      .option("emptyValue", "").option("nullValue", "").csv(path))
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed catalog CSV with the declared schema; empty fields read as NULL."""
-    return (spark.read.schema(CONTENT_CATALOG).options(**_CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "PERMISSIVE").csv(path))
+def read_catalog_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+    """Read a headed catalog CSV; empty fields read as NULL.
+
+    The declared schema is the default and needs no pass over the file;
+    ``infer_schema`` reads an unfamiliar file by sampling its values instead.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE")
+    if infer_schema:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(CONTENT_CATALOG).csv(path)

@@ -69,3 +69,21 @@ def test_bucketed_interactions_join_without_shuffle(spark, sf001, scratch):
     joined = stored.alias("a").join(stored.alias("b"), "user_id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_incremental_batch_is_applied_once(spark, sf001, scratch):
+    from cinelytics.operators import incremental as inc
+    t = Tables(spark, sf001)
+    cutoff = d.MERGE_CUTOFF
+    old = F.col("ingestion_time") < F.lit(cutoff)
+    base = inc.write_state(spark, ix.pair_sums(t.watch.where(old), t.clicks.where(old), t.ratings.where(old)),
+                           ["old"], f"{scratch}/v0")
+    v1 = inc.apply_batch(spark, base, f"{scratch}/v1", "new", t.watch.where(~old), t.clicks.where(~old),
+                         t.ratings.where(~old))
+    v2 = inc.apply_batch(spark, v1, f"{scratch}/v2", "new", t.watch.where(~old), t.clicks.where(~old),
+                         t.ratings.where(~old))
+    assert v2 == v1
+    merged = inc.interactions_from_state(spark, v2, d.RUN_NOW)
+    full = ix.build_interactions(t.watch, t.clicks, t.ratings, d.RUN_NOW)
+    from helpers import assert_same_rows
+    assert_same_rows(merged.collect(), full.select(*merged.columns).collect())
