@@ -1,12 +1,13 @@
 """Viewing sessions: a user's watch and click events split by gaps of inactivity.
 
-A per-user window would put a heavy user's whole history in one task.  Events
-are instead ordered per (user, hour bucket) and folded into fragments: runs
-of events inside one bucket with no gap over the limit.  Fragments are then
-ordered per user and merged into sessions.  A user has at most one fragment
-per active bucket plus one per session, and consecutive sessions start more
-than the gap apart, so the per-user step is bounded by the time range, not by
-the number of events.  The events are read once and shuffled once.
+Events are grouped per (user, time bucket) with buckets no wider than the gap,
+so two events of one bucket are never a full gap apart: every bucket is one
+piece of a single session.  Its first and last times and counts come from a
+hash aggregation with map-side combining; no event is sorted, and a user with
+a third of all events is split across buckets and combined before any
+shuffle.  The bucket pieces are then ordered per user and merged into
+sessions; a user has at most one piece per active bucket, so that step is
+bounded by the time range, not by the number of events.
 """
 
 from __future__ import annotations
@@ -24,32 +25,26 @@ def activity_events(watch: DataFrame, clicks: DataFrame) -> DataFrame:
     return w.unionByName(c).where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
 
 
-def sessionize(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+def sessionize(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int | None = None) -> DataFrame:
     """One row per session: start, end (last event plus the gap), events, watches, clicks.
 
     A new session starts when the gap to the user's previous event exceeds
     ``gap_minutes``; a gap of exactly ``gap_minutes`` stays in the session.
+    ``bucket_minutes`` (at most the gap) trades piece count against bucket size.
     """
+    bucket_minutes = bucket_minutes or gap_minutes
+    if bucket_minutes > gap_minutes:
+        raise ValueError("buckets must not be wider than the gap")
     gap_us = F.lit(gap_minutes * 60 * 1_000_000)
-    us = F.unix_micros(F.col("t"))
-    ev = events.withColumn("_b", F.floor(us / F.lit(bucket_minutes * 60 * 1_000_000)))
-
-    in_bucket = Window.partitionBy("user_id", "_b").orderBy("t")
-    prev = F.lag("t").over(in_bucket)
-    opens = prev.isNotNull() & ((us - F.unix_micros(prev)) > gap_us)
-    segmented = ev.withColumn("_opens", opens).withColumn(
-        "_seg", F.max(F.when(F.col("_opens"), F.col("t"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    fragments = segmented.groupBy("user_id", "_b", "_seg").agg(
+    bucket = F.floor(F.unix_micros(F.col("t")) / F.lit(bucket_minutes * 60 * 1_000_000))
+    pieces = events.groupBy("user_id", bucket.alias("_b")).agg(
         F.min("t").alias("_first"), F.max("t").alias("_last"), F.count(F.lit(1)).alias("_n"),
         F.sum("is_watch").alias("_w"))
 
-    # A bucket's leading fragment continues the previous fragment's session when close enough;
-    # any later fragment of a bucket opened after a long gap, so it starts a session.
-    by_user = Window.partitionBy("user_id").orderBy("_first", "_b")
+    by_user = Window.partitionBy("user_id").orderBy("_b")
     prev_last = F.lag("_last").over(by_user)
-    starts = (F.col("_seg").isNotNull() | prev_last.isNull()
-              | ((F.unix_micros(F.col("_first")) - F.unix_micros(prev_last)) > gap_us))
-    numbered = fragments.withColumn("_sid", F.sum(starts.cast("int")).over(
+    starts = prev_last.isNull() | ((F.unix_micros(F.col("_first")) - F.unix_micros(prev_last)) > gap_us)
+    numbered = pieces.withColumn("_sid", F.sum(starts.cast("int")).over(
         by_user.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("user_id", "_sid").agg(
         F.min("_first").alias("session_start"),

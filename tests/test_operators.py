@@ -4,6 +4,8 @@ NULLs, repeated rows and a key that holds most of the rows."""
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cinelytics.operators.asof import asof_latest
@@ -80,7 +82,8 @@ def _sessions_by_hand(events, gap):
     return {(u, st): (end + gap, n, w, c) for (u, st), (end, n, w, c) in out.items()}
 
 
-def test_sessionize_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_minutes", [30, 7, 1])
+def test_sessionize_matches_brute_force(spark, bucket_minutes):
     rng = random.Random(11)
     gap = dt.timedelta(minutes=30)
     events = []
@@ -92,7 +95,7 @@ def test_sessionize_matches_brute_force(spark):
     events += events[:20]  # repeated rows count every time
     df = spark.createDataFrame(events, "user_id int, t timestamp, is_watch int")
     got = {(r["user_id"], r["session_start"]): (r["session_end"], r["events"], r["watches"], r["clicks"])
-           for r in sessionize(df, 30, bucket_minutes=60).collect()}
+           for r in sessionize(df, 30, bucket_minutes=bucket_minutes).collect()}
     expected = _sessions_by_hand(events, gap)
     norm = {k: v for k, v in expected.items()}
     assert {(u, s.astimezone(UTC).replace(tzinfo=None)): (e.astimezone(UTC).replace(tzinfo=None), n, w, c)
@@ -109,6 +112,7 @@ def test_drop_redeliveries_matches_brute_force(spark):
         rows.append((rng.choice(["watch-events", "click-events"]), rng.randint(0, 3), i, t, value))
     df = spark.createDataFrame(rows, TOPIC_MESSAGES)
     got = sorted(r["msg_offset"] for r in drop_redeliveries(df, 15).collect())
+    assert got == sorted(r["msg_offset"] for r in drop_redeliveries(df, 15, bucket_minutes=15).collect())
     kept = []
     ordered = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
     for i, r in enumerate(ordered):
@@ -119,3 +123,9 @@ def test_drop_redeliveries_matches_brute_force(spark):
         if not earlier:
             kept.append(r[2])
     assert got == sorted(kept)
+
+
+def test_buckets_wider_than_the_gap_are_refused(spark):
+    df = spark.createDataFrame([(1, BASE, 1)], "user_id int, t timestamp, is_watch int")
+    with pytest.raises(ValueError):
+        sessionize(df, 30, bucket_minutes=60)
