@@ -16,11 +16,10 @@ DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (a metadata call, no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+    """Total size of the Parquet files under ``path``, from the file listing (contents are not read)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path))
+    return int(files.select(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
 
 def compact_table(spark: SparkSession, source: str, target: str, partition_col: str = "ingestion_date",
@@ -30,19 +29,25 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_col:
     Each partition value is spread over ceil(its share of the bytes / target)
     write tasks by a hash salt, so a huge day is split across tasks rather than
     written by one, and no partition ends with more files than its size needs
-    plus one.  Returns ``target`` for readers to switch to.
+    plus one.  The per-value plan has one row per partition value (days), so it
+    is collected and broadcast.  Returns ``target`` for readers to switch to.
     """
     table = spark.read.parquet(source)
     total_bytes = stored_bytes(spark, source)
-    per_value = table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows"))
-    total_rows = per_value.select(F.sum("_rows")).first()[0] or 0
+    # One small row per partition value: its row count, which sizes its share of the bytes.
+    rows = {r[partition_col]: r["_rows"] for r in
+            table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows")).collect()}
+    total_rows = sum(rows.values())
     bytes_per_row = total_bytes / total_rows if total_rows else 0.0
-    files = F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.lit(bytes_per_row) / F.lit(target_file_bytes)))
-    plan = per_value.select(partition_col, files.cast("int").alias("_files"))
-    n_tasks = max(1, int(plan.select(F.sum("_files")).first()[0] or 1))
-    salted = (table.join(F.broadcast(plan), partition_col)
+    files = {v: max(1, math.ceil(n * bytes_per_row / target_file_bytes)) for v, n in rows.items()}
+    plan = spark.createDataFrame(list(files.items()), [partition_col, "_files"]) if files else None
+    if plan is None:
+        table.write.mode("overwrite").partitionBy(partition_col).parquet(target)
+        return target
+    salted = (table.join(F.broadcast(plan), table[partition_col].eqNullSafe(plan[partition_col]))
+              .drop(plan[partition_col])
               .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in table.columns]), F.col("_files"))))
-    (salted.repartition(n_tasks, partition_col, "_salt").drop("_salt", "_files")
+    (salted.repartition(sum(files.values()), partition_col, "_salt").drop("_salt", "_files")
      .write.mode("overwrite").partitionBy(partition_col).parquet(target))
     return target
 
