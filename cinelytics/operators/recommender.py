@@ -31,16 +31,26 @@ def split_train_test(rows: DataFrame, fraction: float = 0.8, seed: int = 42) ->
     return rows.withColumn("split", F.when(u < F.lit(fraction), F.lit("train")).otherwise(F.lit("test")))
 
 
+def als_blocks(train: DataFrame) -> int:
+    """Factor blocks sized to the input: one per input partition, capped by the shuffle width."""
+    width = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(width, train.rdd.getNumPartitions()))
+
+
 def fit_als(train: DataFrame, seed: int = 42, **params) -> ALSModel:
     """Fit implicit ALS on (user_id, content_id, implicit_score) rows.
 
-    Long runs checkpoint their factor lineage to the cluster's shared folder.
+    The number of user and title blocks follows the input's partitioning
+    unless given.  Long runs checkpoint their factor lineage to the cluster's
+    shared folder.
     """
     shared_dir(train.sparkSession)
-    settings = {**ALS_PARAMS, **params}
+    rows = train.select("user_id", "content_id", "implicit_score")
+    blocks = params.pop("blocks", None) or als_blocks(rows)
+    settings = {"numUserBlocks": blocks, "numItemBlocks": blocks, **ALS_PARAMS, **params}
     als = ALS(userCol="user_id", itemCol="content_id", ratingCol="implicit_score", implicitPrefs=True,
               coldStartStrategy="drop", nonnegative=False, seed=seed, checkpointInterval=10, **settings)
-    return als.fit(train.select("user_id", "content_id", "implicit_score"))
+    return als.fit(rows)
 
 
 def save_model(model: ALSModel, path: str) -> None:

@@ -111,12 +111,12 @@ def refresh_all(spark: SparkSession, warehouse_root: str, messages: DataFrame, d
     replace_table(rec.recommend_all(rec.load_model(wh.path("models", "als")), now, 10),
                   wh.path("serving", "user_recommendations"))
 
-    # 4. Compact the raw tables last, into new locations.
+    # 4. Compact the raw tables last, into new locations.  Small files come from the stream's
+    #    micro-batches, so the landed part is packed; bulk-loaded history is already in large files.
     for table in RAW_TABLES:
-        for part in ["history", "landed"]:
-            src = wh.path("raw", table, part)
-            if read_or_empty(spark, src, schemas.TABLE_SCHEMAS[table]).take(1):
-                compact_table(spark, src, wh.path("compacted", table, part, uuid.uuid4().hex[:8]))
+        src = wh.path("raw", table, "landed")
+        if read_or_empty(spark, src, schemas.TABLE_SCHEMAS[table]).take(1):
+            compact_table(spark, src, wh.path("compacted", table, "landed", uuid.uuid4().hex[:8]))
 
     order = RAW_TABLES + ["interactions", "user_profiles", "content_popularity", "genre_trends"]
     return spark.createDataFrame([(k, counts[k]) for k in order], "output string, rows bigint")
