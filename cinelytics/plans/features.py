@@ -205,9 +205,21 @@ def interactions_history_backfill(spark: SparkSession, tables_dir: str,
     return ix.interactions_history(t.watch, t.clicks, t.ratings, refresh_times or d.REFRESH_TIMES)
 
 
-def interactions_as_of(spark: SparkSession, tables_dir: str, ts: dt.datetime = d.AS_OF) -> DataFrame:
-    """The matrix as it stood at the latest refresh not after ``ts``."""
-    return ix.interactions_as_of(interactions_history_backfill(spark, tables_dir), ts)
+def interactions_as_of(spark: SparkSession, tables_dir: str, ts: dt.datetime = d.AS_OF,
+                       refresh_times: list[dt.datetime] | None = None) -> DataFrame:
+    """The matrix as it stood at the latest refresh not after ``ts``.
+
+    The refresh is chosen from the refresh schedule, so only that one snapshot
+    is built from the raw events (a stored history table is read with
+    ``operators.interactions.interactions_as_of`` instead).  When that refresh
+    saw no rows, neither did any earlier one, so the result is empty either way.
+    """
+    times = [t for t in (refresh_times or d.REFRESH_TIMES) if t <= ts]
+    t = Tables(spark, tables_dir)
+    if not times:
+        return ix.interactions_history(t.watch, t.clicks, t.ratings,
+                                       [max(refresh_times or d.REFRESH_TIMES)]).where(F.lit(False))
+    return ix.interactions_history(t.watch, t.clicks, t.ratings, [max(times)])
 
 
 def top_interactions_as_of(spark: SparkSession, tables_dir: str, ts: dt.datetime = d.AS_OF) -> DataFrame:

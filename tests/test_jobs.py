@@ -87,3 +87,11 @@ def test_incremental_batch_is_applied_once(spark, sf001, scratch):
     full = ix.build_interactions(t.watch, t.clicks, t.ratings, d.RUN_NOW)
     from helpers import assert_same_rows
     assert_same_rows(merged.collect(), full.select(*merged.columns).collect())
+
+
+def test_as_of_before_first_refresh_is_empty(spark, sf001):
+    from cinelytics.plans import features as fe
+    early = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+    assert fe.interactions_as_of(spark, sf001, early).count() == 0
+    exact = fe.interactions_as_of(spark, sf001, d.REFRESH_TIMES[0])
+    assert {r["snapshot_ts"] for r in exact.select("snapshot_ts").distinct().collect()} == {dt.datetime(2026, 3, 10)}
