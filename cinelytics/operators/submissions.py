@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.scores import completion_pct
+from cinelytics.functions.times import ts_lit
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -152,15 +153,25 @@ def publish(encoded: DataFrame, target: str, topic: str | None = None, fmt: str
         writer.mode("append").text(target)
 
 
-def last_accepted_watch(validated: DataFrame, now, ttl_seconds: int = 3600) -> DataFrame:
-    """Per user, the last accepted watch request received at or before ``now``
-    (ordered by receipt, then request id), live for ``ttl_seconds`` after receipt."""
-    from cinelytics.functions.times import ts_lit
+def last_accepted_updates(validated: DataFrame, now) -> DataFrame:
+    """Per user, the last accepted watch request received at or before ``now`` (ordered by
+    receipt, then request id).  An aggregation, so it also runs as streaming state."""
     now_col = ts_lit(now)
     rows = validated.where(F.col("accepted") & (F.col("received_at") <= now_col))
     last = rows.groupBy("user_id").agg(F.max_by(
         F.struct("content_id", "watch_status", "request_id", "received_at"),
         F.struct("received_at", "request_id")).alias("s"))
-    expires = F.col("s.received_at") + F.expr(f"INTERVAL {ttl_seconds} SECONDS")
-    return (last.select("user_id", "s.content_id", "s.watch_status", "s.request_id", expires.alias("expires_at"))
-            .where(F.col("expires_at") > now_col))
+    return last.select("user_id", "s.content_id", "s.watch_status", "s.request_id", "s.received_at")
+
+
+def live_accepted_watch(last: DataFrame, now, ttl_seconds: int = 3600) -> DataFrame:
+    """Users whose last accepted watch is still live at ``now`` (``ttl_seconds`` after receipt)."""
+    expires = F.col("received_at") + F.expr(f"INTERVAL {ttl_seconds} SECONDS")
+    return (last.select("user_id", "content_id", "watch_status", "request_id", expires.alias("expires_at"))
+            .where(F.col("expires_at") > ts_lit(now)))
+
+
+def last_accepted_watch(validated: DataFrame, now, ttl_seconds: int = 3600) -> DataFrame:
+    """Per user, the last accepted watch request received at or before ``now``, live for
+    ``ttl_seconds`` after receipt."""
+    return live_accepted_watch(last_accepted_updates(validated, now), now, ttl_seconds)

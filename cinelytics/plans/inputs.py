@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics import schemas
 from cinelytics.session import use_utc
-from cinelytics.sources.tables import read_table
+from cinelytics.sources.tables import read_or_empty, read_table, table_path
 
 
 @dataclass
@@ -42,7 +42,8 @@ class Tables:
 
     @property
     def catalog(self) -> DataFrame:
-        return self.table("content_catalog")
+        """The title catalog; a missing catalog reads as an empty one."""
+        return read_or_empty(self.spark, table_path(self.root, "content_catalog"), schemas.CONTENT_CATALOG)
 
     @property
     def messages(self) -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelytics.operators import cleansing as cl
 from cinelytics.operators import genres as gn
@@ -21,6 +22,17 @@ from cinelytics.plans import defaults as d
 from cinelytics.plans.inputs import Tables
 from cinelytics.sources.tables import overwrite_partitions, replace_table, write_bucketed
 
+PROFILES_SCHEMA = T.StructType([
+    T.StructField("user_id", T.IntegerType()), T.StructField("total_watch_mins", T.DoubleType()),
+    T.StructField("total_content_seen", T.LongType()), T.StructField("avg_rating_given", T.DoubleType()),
+    T.StructField("favourite_genre", T.StringType()), T.StructField("favourite_device", T.StringType()),
+    T.StructField("activity_score", T.DoubleType()), T.StructField("last_active", T.TimestampType())])
+POPULARITY_SCHEMA = T.StructType([
+    T.StructField("content_id", T.IntegerType()), T.StructField("total_watches", T.LongType()),
+    T.StructField("avg_rating", T.DoubleType()), T.StructField("total_clicks", T.LongType()),
+    T.StructField("popularity_rank", T.IntegerType()), T.StructField("trend_score", T.DoubleType()),
+    T.StructField("computed_date", T.DateType())])
+
 
 def written(df: DataFrame, name: str, write) -> int:
     """Run ``write`` on ``df`` and return the number of rows it wrote."""
@@ -109,3 +121,29 @@ def store_interactions(spark: SparkSession, interactions: DataFrame, table: str,
     """Replace the interaction table, hash-bucketed by user into 20 buckets."""
     return written(interactions, "interactions",
                    lambda df: write_bucketed(df, spark, table, path, key="user_id", buckets=20))
+
+
+def kpi_from_stored(spark: SparkSession, warehouse_root: str, day: dt.date = d.RUN_DAY) -> DataFrame:
+    """The headline row from the stored profiles, popularity and catalog of a warehouse.
+
+    A table that does not exist yet reads as empty and gives zeros.
+    """
+    from cinelytics import schemas
+    from cinelytics.operators import reports as rp
+    from cinelytics.operators.popularity import POPULARITY_COLUMNS
+    from cinelytics.sources.tables import read_or_empty
+
+    root = warehouse_root.rstrip("/")
+    profiles = read_or_empty(spark, f"{root}/features/user_profiles", PROFILES_SCHEMA)
+    popularity = read_or_empty(spark, f"{root}/aggregates/content_popularity", POPULARITY_SCHEMA)
+    catalog = read_or_empty(spark, f"{root}/catalog", schemas.CONTENT_CATALOG)
+    return rp.kpi_summary(profiles, catalog, popularity.where(F.col("computed_date") == F.lit(day))
+                          .select(*POPULARITY_COLUMNS))
+
+
+def fold_cache_posts(spark: SparkSession, tables_dir: str, out_path: str, now: dt.datetime = d.CACHE_NOW) -> int:
+    """Write the serving state folded from posted lists to ``out_path`` (a new location)."""
+    from cinelytics.operators import serving as sv
+
+    state = sv.latest_posts(Tables(spark, tables_dir).table("cache_posts"), now)
+    return written(state, "cache_state", lambda df: replace_table(df, out_path))

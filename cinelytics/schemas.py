@@ -63,7 +63,12 @@ TOPIC_MESSAGES = _struct(("topic", _S), ("topic_partition", _I), ("msg_offset",
 REC_ENTRY = T.StructType([T.StructField("content_id", _I), T.StructField("score", _D)])
 REC_LIST = T.ArrayType(REC_ENTRY)
 
+API_SUBMISSIONS = T.StructType([
+    T.StructField("request_id", _L), T.StructField("endpoint", _S), T.StructField("received_at", _TS),
+    T.StructField("body", _S)])
+
 TABLE_SCHEMAS = {
+    "api_submissions": API_SUBMISSIONS,
     "watch_events": WATCH_EVENTS,
     "click_events": CLICK_EVENTS,
     "rating_events": RATING_EVENTS,

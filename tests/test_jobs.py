@@ -95,3 +95,24 @@ def test_as_of_before_first_refresh_is_empty(spark, sf001):
     assert fe.interactions_as_of(spark, sf001, early).count() == 0
     exact = fe.interactions_as_of(spark, sf001, d.REFRESH_TIMES[0])
     assert {r["snapshot_ts"] for r in exact.select("snapshot_ts").distinct().collect()} == {dt.datetime(2026, 3, 10)}
+
+
+def test_kpi_from_missing_tables_is_zeros(spark, scratch):
+    row = jobs.kpi_from_stored(spark, f"{scratch}/nowhere").first()
+    assert tuple(row) == (0, 0, 0, 0.0)
+
+
+def test_top_content_without_catalog_labels_by_id(spark, sf001, scratch):
+    import shutil
+    from cinelytics.plans import aggregates as ag
+    for name in ["watch_events", "click_events", "rating_events"]:
+        shutil.copy(f"{sf001}/{name}.parquet", f"{scratch}/{name}.parquet")
+    report = ag.top_content_report(spark, scratch).collect()
+    assert report and all(r["label"] == (str(r["content_id"]) if r["content_id"] is not None else None)
+                          for r in report)
+    assert all(r["content_name"] is None and r["genre"] is None for r in report)
+
+
+def test_cache_state_goes_to_a_new_location(spark, sf001, scratch):
+    n = jobs.fold_cache_posts(spark, sf001, f"{scratch}/cache_state")
+    assert spark.read.parquet(f"{scratch}/cache_state").count() == n > 0
