@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelytics import schemas
 from cinelytics.operators import cleansing as cl
 from cinelytics.operators import genres as gn
 from cinelytics.operators import interactions as ix
 from cinelytics.operators import messages as msg
 from cinelytics.operators import popularity as pop
+from cinelytics.operators import reports as rp
+from cinelytics.operators import serving as sv
+from cinelytics.operators.popularity import POPULARITY_COLUMNS
 from cinelytics.operators import submissions as sub
 from cinelytics.plans import defaults as d
 from cinelytics.plans.inputs import Tables
-from cinelytics.sources.tables import overwrite_partitions, replace_table, write_bucketed
+from cinelytics.sources.tables import overwrite_partitions, read_or_empty, replace_table, write_bucketed
 
 PROFILES_SCHEMA = T.StructType([
     T.StructField("user_id", T.IntegerType()), T.StructField("total_watch_mins", T.DoubleType()),
@@ -128,11 +132,6 @@ def kpi_from_stored(spark: SparkSession, warehouse_root: str, day: dt.date = d.R
 
     A table that does not exist yet reads as empty and gives zeros.
     """
-    from cinelytics import schemas
-    from cinelytics.operators import reports as rp
-    from cinelytics.operators.popularity import POPULARITY_COLUMNS
-    from cinelytics.sources.tables import read_or_empty
-
     root = warehouse_root.rstrip("/")
     profiles = read_or_empty(spark, f"{root}/features/user_profiles", PROFILES_SCHEMA)
     popularity = read_or_empty(spark, f"{root}/aggregates/content_popularity", POPULARITY_SCHEMA)
@@ -143,7 +142,5 @@ def kpi_from_stored(spark: SparkSession, warehouse_root: str, day: dt.date = d.R
 
 def fold_cache_posts(spark: SparkSession, tables_dir: str, out_path: str, now: dt.datetime = d.CACHE_NOW) -> int:
     """Write the serving state folded from posted lists to ``out_path`` (a new location)."""
-    from cinelytics.operators import serving as sv
-
     state = sv.latest_posts(Tables(spark, tables_dir).table("cache_posts"), now)
     return written(state, "cache_state", lambda df: replace_table(df, out_path))

@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelytics import schemas
 from cinelytics.operators import genres as gn
@@ -57,6 +58,20 @@ class Warehouse:
         landed = read_or_empty(self.spark, self.path("raw", table, "landed"), schema).select(*cols)
         return history.unionByName(landed)
 
+    def raw_days(self, table: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        """Rows of a raw table that arrived on UTC days ``first_day`` to ``last_day``.
+
+        The filter is on the partition column, so only those days' folders are listed and read.
+        """
+        schema = schemas.TABLE_SCHEMAS[table]
+        in_range = F.col("ingestion_date").between(F.lit(first_day), F.lit(last_day))
+        parts = []
+        for part in ["history", "landed"]:
+            path = self.path("raw", table, part)
+            stored = read_or_empty(self.spark, path, with_day(schema))
+            parts.append(stored.where(in_range).select(*schema.names))
+        return parts[0].unionByName(parts[1])
+
     def load_history(self, table: str, rows: DataFrame) -> None:
         """Append batch-loaded events to a raw table's history part."""
         write_by_day(rows.select(*schemas.TABLE_SCHEMAS[table].names), self.path("raw", table, "history"))
@@ -65,6 +80,21 @@ class Warehouse:
         return read_or_empty(self.spark, self.path("catalog"), schemas.CONTENT_CATALOG)
 
 
+def with_day(schema: T.StructType) -> T.StructType:
+    """A raw table's schema with its ``ingestion_date`` partition column."""
+    return T.StructType(list(schema.fields) + [T.StructField("ingestion_date", T.DateType())])
+
+
+def replay_interactions(spark: SparkSession, warehouse_root: str, first_day: dt.date, last_day: dt.date,
+                        now: dt.datetime) -> DataFrame:
+    """Rebuild the interaction matrix from the events that arrived on a range of ingestion days,
+    reading only those days' partitions of the raw tables."""
+    wh = Warehouse(spark, warehouse_root)
+    return ix.build_interactions(wh.raw_days("watch_events", first_day, last_day),
+                                 wh.raw_days("click_events", first_day, last_day),
+                                 wh.raw_days("rating_events", first_day, last_day), now)
+
+
 def _write_counted(df: DataFrame, name: str, write) -> int:
     obs = Observation(name)
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
