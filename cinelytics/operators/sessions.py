@@ -25,22 +25,25 @@ def activity_events(watch: DataFrame, clicks: DataFrame) -> DataFrame:
     return w.unionByName(c).where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
 
 
-def sessionize(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int | None = None) -> DataFrame:
-    """One row per session: start, end (last event plus the gap), events, watches, clicks.
+def session_pieces(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int | None = None) -> DataFrame:
+    """Per (user, time bucket): first and last event time, events and watches.
 
-    A new session starts when the gap to the user's previous event exceeds
-    ``gap_minutes``; a gap of exactly ``gap_minutes`` stays in the session.
-    ``bucket_minutes`` (at most the gap) trades piece count against bucket size.
+    Buckets are tumbling windows no wider than the gap.  The aggregation does not
+    depend on arrival order, so it also runs as streaming state (with a
+    watermark on event time, finished buckets leave the state).
     """
     bucket_minutes = bucket_minutes or gap_minutes
     if bucket_minutes > gap_minutes:
         raise ValueError("buckets must not be wider than the gap")
-    gap_us = F.lit(gap_minutes * 60 * 1_000_000)
-    bucket = F.floor(F.unix_micros(F.col("t")) / F.lit(bucket_minutes * 60 * 1_000_000))
-    pieces = events.groupBy("user_id", bucket.alias("_b")).agg(
+    return events.groupBy("user_id", F.window("t", f"{bucket_minutes} minutes").alias("_w")).agg(
         F.min("t").alias("_first"), F.max("t").alias("_last"), F.count(F.lit(1)).alias("_n"),
-        F.sum("is_watch").alias("_w"))
+        F.sum("is_watch").alias("_w_n")).select(
+        "user_id", F.col("_w.start").alias("_b"), "_first", "_last", "_n", F.col("_w_n").alias("_w"))
+
 
+def merge_pieces(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join consecutive bucket pieces of a user into sessions (a gap over the limit splits)."""
+    gap_us = F.lit(gap_minutes * 60 * 1_000_000)
     by_user = Window.partitionBy("user_id").orderBy("_b")
     prev_last = F.lag("_last").over(by_user)
     starts = prev_last.isNull() | ((F.unix_micros(F.col("_first")) - F.unix_micros(prev_last)) > gap_us)
@@ -52,3 +55,13 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int | N
         F.sum("_n").cast("bigint").alias("events"),
         F.sum("_w").cast("bigint").alias("watches"),
         (F.sum("_n") - F.sum("_w")).cast("bigint").alias("clicks")).drop("_sid")
+
+
+def sessionize(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int | None = None) -> DataFrame:
+    """One row per session: start, end (last event plus the gap), events, watches, clicks.
+
+    A new session starts when the gap to the user's previous event exceeds
+    ``gap_minutes``; a gap of exactly ``gap_minutes`` stays in the session.
+    ``bucket_minutes`` (at most the gap) trades piece count against bucket size.
+    """
+    return merge_pieces(session_pieces(events, gap_minutes, bucket_minutes), gap_minutes)
