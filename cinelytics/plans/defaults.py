@@ -31,5 +31,10 @@ def sql_ts(value: dt.datetime) -> str:
     return f"TIMESTAMPTZ '{value.astimezone(UTC).strftime('%Y-%m-%d %H:%M:%S')}+00'"
 
 
+def sql_utc(value: dt.datetime) -> str:
+    """A UTC instant as a SQL TIMESTAMP literal holding its UTC wall time (for result columns)."""
+    return f"TIMESTAMP '{value.astimezone(UTC).strftime('%Y-%m-%d %H:%M:%S')}'"
+
+
 def sql_date(value: dt.date) -> str:
     return f"DATE '{value.isoformat()}'"

@@ -32,7 +32,7 @@ FROM (SELECT lower(trim(regexp_replace(query, '\s+', ' ', 'g'))) AS query_text,
 WHERE query_text IS NOT NULL AND query_text <> '' GROUP BY query_text"""
 
 WEEKLY_RETENTION_SQL = f"""
-WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {EVENT_TIME_SQL.format(col='timestamp')} AT TIME ZONE 'UTC') AS DATE) AS week
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {EVENT_TIME_SQL.format(col='timestamp')}) AS DATE) AS week
                 FROM watch_events WHERE user_id IS NOT NULL),
 a AS (SELECT * FROM active WHERE week IS NOT NULL),
 f AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY user_id),

@@ -16,10 +16,13 @@ from cinelytics.operators.signals import five_signal_scores
 from cinelytics.plans.inputs import Tables
 from cinelytics.session import new_run_dir
 
-# Event time in SQL: an ISO-8601 date with optional time and offset, else NULL.
+# Event time in SQL: an ISO-8601 date with optional time and offset, as UTC wall time; text without
+# an offset is UTC already; anything else is NULL.
 EVENT_TIME_SQL = (r"CASE WHEN regexp_matches({col}, '^\d{{4}}-\d{{2}}-\d{{2}}"
                   r"(T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,9}})?)?(Z|[+-]\d{{2}}:?\d{{2}})?)?$') "
-                  r"THEN try_cast({col} AS TIMESTAMPTZ) END")
+                  r"THEN CASE WHEN regexp_matches({col}, '(Z|[+-]\d{{2}}:?\d{{2}})$') "
+                  r"THEN try_cast({col} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' "
+                  r"ELSE try_cast({col} AS TIMESTAMP) END END")
 
 # Per-signal aggregates joined by full outer joins: the textbook form of the matrix.
 _PAIR_SIGNALS_SQL = """
@@ -43,7 +46,7 @@ SELECT CAST(user_id AS INT) AS user_id, CAST(content_id AS INT) AS content_id,
              + coalesce(explicit_rating, 0e0) + 1e-9, 3) AS implicit_score,
        CAST(watch_count AS BIGINT) AS watch_count, avg_completion_pct,
        CAST(click_count AS BIGINT) AS click_count, explicit_rating,
-       {d.sql_ts(d.RUN_NOW)} AS last_interaction, {d.sql_ts(d.RUN_NOW)} AS processed_time
+       {d.sql_utc(d.RUN_NOW)} AS last_interaction, {d.sql_utc(d.RUN_NOW)} AS processed_time
 FROM p"""
 
 INTERACTIONS_ZERO_FILLED_SQL = f"""
@@ -53,7 +56,7 @@ SELECT CAST(user_id AS INT) AS user_id, CAST(content_id AS INT) AS content_id,
              + 0.5e0 * coalesce(click_count, 0) + coalesce(explicit_rating, 0e0) + 1e-9, 3) AS implicit_score,
        CAST(watch_count AS BIGINT) AS watch_count, avg_completion_pct,
        CAST(click_count AS BIGINT) AS click_count, explicit_rating,
-       {d.sql_ts(d.RUN_NOW)} AS last_interaction, {d.sql_ts(d.RUN_NOW)} AS processed_time
+       {d.sql_utc(d.RUN_NOW)} AS last_interaction, {d.sql_utc(d.RUN_NOW)} AS processed_time
 FROM p"""
 
 INTERACTIONS_WITH_RECENCY_SQL = f"""
@@ -68,7 +71,7 @@ SELECT CAST(p.user_id AS INT) AS user_id, CAST(p.content_id AS INT) AS content_i
              + coalesce(explicit_rating, 0e0) + 1e-9, 3) AS implicit_score,
        CAST(watch_count AS BIGINT) AS watch_count, avg_completion_pct,
        CAST(click_count AS BIGINT) AS click_count, explicit_rating,
-       t.last_interaction, {d.sql_ts(d.RUN_NOW)} AS processed_time
+       t.last_interaction, {d.sql_utc(d.RUN_NOW)} AS processed_time
 FROM p JOIN t ON p.user_id = t.user_id AND p.content_id = t.content_id"""
 
 _REPLAY_FILTER = (f"ingestion_time >= {d.sql_ts(dt.datetime.combine(d.REPLAY_FIRST_DAY, dt.time(), d.UTC))} "
@@ -128,7 +131,7 @@ def _history_sql() -> str:
                 .replace("FROM click_events WHERE", f"FROM click_events WHERE {cut} AND")
                 .replace("FROM rating_events WHERE", f"FROM rating_events WHERE {cut} AND"))
         parts.append(f"""(WITH {body}
-SELECT {d.sql_ts(t)} AS snapshot_ts, CAST(user_id AS INT) AS user_id, CAST(content_id AS INT) AS content_id,
+SELECT {d.sql_utc(t)} AS snapshot_ts, CAST(user_id AS INT) AS user_id, CAST(content_id AS INT) AS content_id,
        round(2e0 * watch_count + avg_completion_pct / 20e0 + 0.5e0 * click_count
              + coalesce(explicit_rating, 0e0) + 1e-9, 3) AS implicit_score,
        CAST(watch_count AS BIGINT) AS watch_count, avg_completion_pct,
@@ -140,7 +143,7 @@ INTERACTIONS_HISTORY_BACKFILL_SQL = _history_sql()
 
 INTERACTIONS_AS_OF_SQL = f"""
 WITH h AS ({INTERACTIONS_HISTORY_BACKFILL_SQL})
-SELECT * FROM h WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM h WHERE snapshot_ts <= {d.sql_ts(d.AS_OF)})"""
+SELECT * FROM h WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM h WHERE snapshot_ts <= {d.sql_utc(d.AS_OF)})"""
 
 TOP_INTERACTIONS_AS_OF_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY implicit_score DESC NULLS LAST, user_id, content_id) AS INT) AS rank,

@@ -19,7 +19,7 @@ _FULL_ISO_SQL = (r"coalesce(regexp_matches({col}, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{
 
 CLEANSE_WATCH_EVENTS_SQL = f"""
 SELECT event_id, user_id, content_id, watch_status, watch_duration_mins, total_duration_mins, completion_pct,
-       device, timestamp, ingestion_time, count(*) AS copies,
+       device, timestamp, ingestion_time AT TIME ZONE 'UTC' AS ingestion_time, count(*) AS copies,
        list_filter([
          CASE WHEN user_id IS NULL OR content_id IS NULL THEN 'null_key' END,
          CASE WHEN NOT coalesce(watch_status IN ('started', 'paused', 'resumed', 'completed', 'dropped'), false)
@@ -33,7 +33,8 @@ FROM watch_events
 GROUP BY ALL"""
 
 CLEANSE_RATING_EVENTS_SQL = f"""
-SELECT event_id, user_id, content_id, rating, review_text, timestamp, ingestion_time, count(*) AS copies,
+SELECT event_id, user_id, content_id, rating, review_text, timestamp, ingestion_time AT TIME ZONE 'UTC' AS ingestion_time,
+       count(*) AS copies,
        list_filter([
          CASE WHEN user_id IS NULL OR content_id IS NULL THEN 'null_key' END,
          CASE WHEN NOT coalesce(rating BETWEEN 1.0 AND 5.0 AND abs(rating * 10e0 - round(rating * 10e0)) <= 1e-9, false)
@@ -101,7 +102,7 @@ WITH v AS ({VALIDATE_WATCH_SUBMISSIONS_SQL}),
 a AS (SELECT v.*, s.received_at FROM v JOIN api_submissions s USING (request_id)
       WHERE accepted AND s.received_at <= {d.sql_ts(d.INTAKE_NOW)}),
 l AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY received_at DESC, request_id DESC) AS rn FROM a)
-SELECT user_id, content_id, watch_status, request_id, received_at + INTERVAL 1 HOUR AS expires_at
+SELECT user_id, content_id, watch_status, request_id, (received_at + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' AS expires_at
 FROM l WHERE rn = 1 AND received_at + INTERVAL 1 HOUR > {d.sql_ts(d.INTAKE_NOW)}"""
 
 

@@ -20,7 +20,8 @@ _REC_LIST_SQL = "STRUCT(content_id INTEGER, score DOUBLE)[]"
 PUBLISH_CACHED_LISTS_SQL = f"""
 WITH p AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY posted_at DESC, post_id DESC) AS rn
            FROM cache_posts WHERE posted_at <= {d.sql_ts(d.CACHE_NOW)})
-SELECT user_id, post_id, recs, posted_at, posted_at + INTERVAL 24 HOUR AS expires_at,
+SELECT user_id, post_id, recs, posted_at AT TIME ZONE 'UTC' AS posted_at,
+       (posted_at + INTERVAL 24 HOUR) AT TIME ZONE 'UTC' AS expires_at,
        CAST(len(recs) AS INTEGER) AS entries, {d.sql_ts(d.CACHE_NOW)} < posted_at + INTERVAL 24 HOUR AS live
 FROM p WHERE rn = 1"""
 

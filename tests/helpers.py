@@ -12,7 +12,8 @@ import duckdb
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A session zone other than UTC shows that the SQL does not depend on it.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for f in glob.glob(f"{folder}/*.parquet"):
         con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM '{f}'")
     return con
@@ -67,4 +68,5 @@ def assert_matches_sql(df, folder: str, sql: str, tol=1e-9):
     con = duck(folder)
     res = con.sql(sql)
     assert df.columns == res.columns, f"columns {df.columns} != {res.columns}"
+    assert not any("TIME ZONE" in str(t) for t in res.types), "timestamps must be UTC wall time"
     assert_same_rows(df.collect(), res.fetchall(), tol)
