@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.times import event_time
@@ -56,3 +56,30 @@ def weekly_retention(watch: DataFrame) -> DataFrame:
     return (offsets.join(cohorts, "cohort_week")
             .select("cohort_week", "week_offset", "active_users", "cohort_users",
                     (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
+def device_mix_daily(watch: DataFrame) -> DataFrame:
+    """Per UTC event day and device (lower-cased, trimmed; NULL kept as its own group): watch
+    events, minutes watched, and the device's share of the day's minutes."""
+    rows = watch.select(F.to_date(event_time(F.col("timestamp"))).alias("day"),
+                        F.lower(F.trim(F.col("device"))).alias("device"), "watch_duration_mins")
+    per_device = (rows.where(F.col("day").isNotNull()).groupBy("day", "device")
+                  .agg(F.count(F.lit(1)).alias("watch_events"),
+                       F.sum("watch_duration_mins").cast("bigint").alias("minutes")))
+    day_total = F.sum("minutes").over(Window.partitionBy("day"))
+    return per_device.withColumn("minute_share", F.when(day_total > 0, F.col("minutes") / day_total))
+
+
+def lookup_sources_daily(served: DataFrame, requests: DataFrame, active_users: DataFrame) -> DataFrame:
+    """Per UTC request day: look-ups, answers from the cache and from the fallback list, the
+    fallback share, and look-ups by users with no events at all."""
+    known = active_users.select("user_id").distinct().withColumn("_known", F.lit(True))
+    rows = (served.join(requests.select("request_id", "requested_at"), "request_id")
+            .join(known, "user_id", "left")
+            .select(F.to_date("requested_at").alias("day"), "source", F.col("_known").isNull().alias("_cold")))
+    out = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("source") == "cache", F.lit(1))).alias("from_cache"),
+        F.count(F.when(F.col("source") == "fallback_popular", F.lit(1))).alias("from_fallback"),
+        F.count(F.when(F.col("_cold"), F.lit(1))).alias("from_users_without_events"))
+    return out.withColumn("fallback_share", F.col("from_fallback") / F.col("requests"))

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from cinelytics.operators import engagement as en
+from cinelytics.operators import popularity as pop
+from cinelytics.operators import serving as sv
+from cinelytics.plans import defaults as d
 from cinelytics.plans.features import EVENT_TIME_SQL
 from cinelytics.plans.inputs import Tables
+from cinelytics.plans.serving import SERVE_RECOMMENDATIONS_SQL
 
 COMPLETION_FUNNEL_SQL = """
 SELECT content_id,
@@ -43,6 +51,29 @@ SELECT o.cohort_week, o.week_offset, o.active_users, c.cohort_users, o.active_us
 FROM o JOIN c USING (cohort_week)"""
 
 
+DEVICE_MIX_DAILY_SQL = f"""
+WITH r AS (SELECT CAST({EVENT_TIME_SQL.format(col='timestamp')} AS DATE) AS day, lower(trim(device)) AS device,
+                  watch_duration_mins FROM watch_events),
+p AS (SELECT day, device, count(*) AS watch_events, CAST(sum(watch_duration_mins) AS BIGINT) AS minutes
+      FROM r WHERE day IS NOT NULL GROUP BY day, device)
+SELECT day, device, watch_events, minutes,
+       CASE WHEN sum(minutes) OVER (PARTITION BY day) > 0 THEN minutes / sum(minutes) OVER (PARTITION BY day) END
+         AS minute_share
+FROM p"""
+
+LOOKUP_SOURCES_DAILY_SQL = f"""
+WITH s AS ({SERVE_RECOMMENDATIONS_SQL}),
+known AS (SELECT DISTINCT user_id FROM (SELECT user_id FROM watch_events UNION ALL SELECT user_id FROM click_events
+                                         UNION ALL SELECT user_id FROM rating_events) WHERE user_id IS NOT NULL),
+r AS (SELECT CAST(q.requested_at AT TIME ZONE 'UTC' AS DATE) AS day, s.source, k.user_id IS NULL AS cold
+      FROM s JOIN rec_requests q USING (request_id) LEFT JOIN known k ON s.user_id = k.user_id)
+SELECT day, count(*) AS requests, count(*) FILTER (WHERE source = 'cache') AS from_cache,
+       count(*) FILTER (WHERE source = 'fallback_popular') AS from_fallback,
+       count(*) FILTER (WHERE cold) AS from_users_without_events,
+       count(*) FILTER (WHERE source = 'fallback_popular') / count(*) AS fallback_share
+FROM r GROUP BY day"""
+
+
 def completion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title: playback statuses reached and the share of starts that complete."""
     return en.completion_funnel(Tables(spark, tables_dir).watch)
@@ -56,3 +87,19 @@ def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cohorts of first-time watchers and how many come back in later weeks."""
     return en.weekly_retention(Tables(spark, tables_dir).watch)
+
+
+def device_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and device: watch events, minutes and the device's share of the day's minutes."""
+    return en.device_mix_daily(Tables(spark, tables_dir).watch)
+
+
+def lookup_sources_daily(spark: SparkSession, tables_dir: str, day: dt.date = d.RUN_DAY) -> DataFrame:
+    """Per request day: how look-ups were served (cache or fallback) and how many came from users
+    with no events."""
+    t = Tables(spark, tables_dir)
+    requests, posts = t.table("rec_requests"), t.table("cache_posts")
+    served = sv.serve(requests, posts, pop.content_popularity(t.watch, t.clicks, t.ratings, day))
+    users = (t.watch.select("user_id").unionByName(t.clicks.select("user_id"))
+             .unionByName(t.ratings.select("user_id")).where(F.col("user_id").isNotNull()))
+    return en.lookup_sources_daily(served, requests, users)

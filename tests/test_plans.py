@@ -45,3 +45,15 @@ def test_replay_pushes_the_arrival_range_into_the_scan(spark, sf001):
 def test_sessions_read_each_table_once(spark, sf001):
     plan = sv.sessionize_activity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("watch_events.parquet") == 1 and plan.count("click_events.parquet") == 1
+
+
+@pytest.mark.parametrize("job", [fe.build_interactions, fe.build_user_profiles, ag.genre_trends,
+                                 it.cleanse_watch_events, sv.sessionize_activity, en.completion_funnel],
+                         ids=lambda j: j.__name__)
+def test_keys_are_combined_before_the_shuffle(spark, sf001, job):
+    # A key holding a large share of the rows is reduced on the map side before it is shuffled.
+    lines = job(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert shuffles
+    below = lines[shuffles[-1] + 1]
+    assert "HashAggregate" in below and "partial_" in below, below
