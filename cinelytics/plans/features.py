@@ -152,6 +152,33 @@ FROM ({INTERACTIONS_AS_OF_SQL}) s
 ORDER BY implicit_score DESC NULLS LAST, user_id, content_id LIMIT 20"""
 
 
+FIVE_SIGNAL_SCORE_SQL = """
+WITH x AS (
+  SELECT user_id, content_id, 'w' AS k, completion_pct AS a, CAST(watch_duration_mins AS DOUBLE) AS b
+  FROM watch_events WHERE user_id IS NOT NULL AND content_id IS NOT NULL
+  UNION ALL SELECT user_id, content_id, 'c', NULL, NULL
+  FROM click_events WHERE user_id IS NOT NULL AND content_id IS NOT NULL
+  UNION ALL SELECT user_id, content_id, 'r', rating, NULL
+  FROM rating_events WHERE user_id IS NOT NULL AND content_id IS NOT NULL
+  UNION ALL SELECT user_id, clicked_result_id, 's', NULL, NULL
+  FROM search_events WHERE user_id IS NOT NULL AND clicked_result_id IS NOT NULL),
+p AS (SELECT user_id, content_id, avg(a) FILTER (WHERE k = 'w') AS comp, sum(b) FILTER (WHERE k = 'w') AS mins,
+             count(*) FILTER (WHERE k = 'c') AS clicks, avg(a) FILTER (WHERE k = 'r') AS rating,
+             count(*) FILTER (WHERE k = 's') AS searches
+      FROM x GROUP BY user_id, content_id),
+t AS (SELECT max(ln(1 + mins)) AS tm, max(ln(1 + clicks)) AS tc, max(ln(1 + searches)) AS ts FROM p),
+s AS (SELECT user_id, content_id,
+             least(greatest(coalesce(comp, 0e0) / 100e0, 0e0), 1e0) AS completion_signal,
+             least(greatest((coalesce(rating, 1e0) - 1e0) / 4e0, 0e0), 1e0) AS rating_signal,
+             CASE WHEN tm > 0 THEN ln(1 + coalesce(mins, 0e0)) / tm ELSE 0e0 END AS duration_signal,
+             CASE WHEN tc > 0 THEN ln(1 + coalesce(clicks, 0)) / tc ELSE 0e0 END AS click_signal,
+             CASE WHEN ts > 0 THEN ln(1 + coalesce(searches, 0)) / ts ELSE 0e0 END AS search_signal
+      FROM p CROSS JOIN t)
+SELECT *, round(1.0e0 * completion_signal + 0.9e0 * rating_signal + 0.7e0 * duration_signal
+                + 0.4e0 * click_signal + 0.3e0 * search_signal, 6) AS score
+FROM s"""
+
+
 def build_interactions(spark: SparkSession, tables_dir: str, now: dt.datetime = d.RUN_NOW) -> DataFrame:
     """Score every user-title pair; NULL unless the pair has both a watch and a click."""
     t = Tables(spark, tables_dir)

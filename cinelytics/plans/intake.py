@@ -12,6 +12,7 @@ from cinelytics.operators import messages as msg
 from cinelytics.operators import submissions as sub
 from cinelytics.plans import defaults as d
 from cinelytics.plans.inputs import Tables
+from cinelytics.schemas import TOPIC_FIELDS
 
 # Strict ISO-8601 date, time and offset check in SQL.
 _FULL_ISO_SQL = (r"coalesce(regexp_matches({col}, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?"
@@ -106,6 +107,33 @@ SELECT user_id, content_id, watch_status, request_id, (received_at + INTERVAL 1
 FROM l WHERE rn = 1 AND received_at + INTERVAL 1 HOUR > {d.sql_ts(d.INTAKE_NOW)}"""
 
 
+def _reasons_sql(fields) -> str:
+    missing, wrong = [], []
+    for f in fields.fields:
+        t = f"json_type(j, '$.{f.name}')"
+        missing.append(f"CASE WHEN {t} IS NULL THEN 'missing:{f.name}' END")
+        if f.dataType.simpleString() == "int":
+            ok = (f"({t} IN ('BIGINT', 'UBIGINT') AND try_cast(json_extract_string(j, '$.{f.name}') AS HUGEINT) "
+                  f"BETWEEN -2147483648 AND 2147483647)")
+        elif f.dataType.simpleString() == "double":
+            ok = f"{t} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+        else:
+            continue
+        wrong.append(f"CASE WHEN {t} IS NOT NULL AND {t} <> 'NULL' AND NOT {ok} THEN 'wrong_type:{f.name}' END")
+    return f"list_filter([{', '.join(missing + wrong)}], lambda x: x IS NOT NULL)"
+
+
+UNDECODABLE_MESSAGES_SQL = f"""
+WITH m AS (SELECT topic, topic_partition, msg_offset, regexp_replace(value, '^\\x{{FEFF}}', '') AS v
+           FROM topic_messages WHERE topic IN ({', '.join(f"'{t}'" for t in TOPIC_FIELDS)})),
+o AS (SELECT *, CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN CAST(v AS JSON) END END AS j FROM m),
+r AS (SELECT topic, topic_partition, msg_offset,
+             CASE WHEN j IS NULL THEN ['not_json']
+                  {' '.join(f"WHEN topic = '{t}' THEN {_reasons_sql(f)}" for t, f in TOPIC_FIELDS.items())} END AS reasons
+      FROM o)
+SELECT topic, topic_partition, msg_offset, reasons FROM r WHERE len(reasons) > 0"""
+
+
 def cleanse_watch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stored watch rows with their copies and broken rules."""
     return cl.cleanse_watch_events(Tables(spark, tables_dir).watch)
