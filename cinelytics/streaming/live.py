@@ -56,6 +56,15 @@ def interaction_updates(watch: DataFrame, clicks: DataFrame, ratings: DataFrame)
     return ix.pair_signals(watch, clicks, ratings).groupBy(*ix.KEYS).agg(*ix.sum_expressions())
 
 
+# Rows the live interaction stream logs for each changed pair.
+INTERACTION_ROWS = T.StructType([
+    T.StructField("user_id", T.IntegerType()), T.StructField("content_id", T.IntegerType()),
+    T.StructField("implicit_score", T.DoubleType()), T.StructField("watch_count", T.LongType()),
+    T.StructField("avg_completion_pct", T.DoubleType()), T.StructField("click_count", T.LongType()),
+    T.StructField("explicit_rating", T.DoubleType()), T.StructField("last_interaction", T.TimestampType()),
+    T.StructField("processed_time", T.TimestampType())])
+
+
 def finish_interaction_updates(batch: DataFrame) -> DataFrame:
     """Changed pairs of one batch as interaction rows stamped with the update time."""
     stamp = F.current_timestamp()
