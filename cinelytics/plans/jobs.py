@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cinelytics import schemas
 from cinelytics.operators import cleansing as cl
 from cinelytics.operators import genres as gn
+from cinelytics.operators import incremental as inc
 from cinelytics.operators import interactions as ix
 from cinelytics.operators import messages as msg
 from cinelytics.operators import popularity as pop
@@ -144,3 +145,15 @@ def fold_cache_posts(spark: SparkSession, tables_dir: str, out_path: str, now: d
     """Write the serving state folded from posted lists to ``out_path`` (a new location)."""
     state = sv.latest_posts(Tables(spark, tables_dir).table("cache_posts"), now)
     return written(state, "cache_state", lambda df: replace_table(df, out_path))
+
+
+def merge_new_rows(spark: SparkSession, tables_dir: str, state_path: str, new_state_path: str, since: dt.datetime,
+                   interactions_path: str, now: dt.datetime = d.RUN_NOW) -> int:
+    """Upsert the rows that landed at or after ``since`` into the per-pair state and replace the
+    interaction table with the merged matrix.  A batch already applied is not counted again."""
+    t = Tables(spark, tables_dir)
+    new = F.col("ingestion_time") >= F.lit(since)
+    current = inc.apply_batch(spark, state_path, new_state_path, f"from:{since.isoformat()}",
+                              t.watch.where(new), t.clicks.where(new), t.ratings.where(new))
+    return written(inc.interactions_from_state(spark, current, now), "merged_interactions",
+                   lambda df: replace_table(df, interactions_path))

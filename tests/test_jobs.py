@@ -116,3 +116,17 @@ def test_top_content_without_catalog_labels_by_id(spark, sf001, scratch):
 def test_cache_state_goes_to_a_new_location(spark, sf001, scratch):
     n = jobs.fold_cache_posts(spark, sf001, f"{scratch}/cache_state")
     assert spark.read.parquet(f"{scratch}/cache_state").count() == n > 0
+
+
+def test_merge_new_rows_replaces_the_matrix_once(spark, sf001, scratch):
+    from cinelytics.operators import incremental as inc
+    t = Tables(spark, sf001)
+    old = F.col("ingestion_time") < F.lit(d.MERGE_CUTOFF)
+    inc.write_state(spark, ix.pair_sums(t.watch.where(old), t.clicks.where(old), t.ratings.where(old)),
+                    ["old"], f"{scratch}/v0")
+    n1 = jobs.merge_new_rows(spark, sf001, f"{scratch}/v0", f"{scratch}/v1", d.MERGE_CUTOFF, f"{scratch}/m1")
+    n2 = jobs.merge_new_rows(spark, sf001, f"{scratch}/v1", f"{scratch}/v2", d.MERGE_CUTOFF, f"{scratch}/m2")
+    full = ix.build_interactions(t.watch, t.clicks, t.ratings, d.RUN_NOW)
+    assert n1 == n2 == full.count()
+    from helpers import assert_same_rows
+    assert_same_rows(spark.read.parquet(f"{scratch}/m2").collect(), full.collect())
