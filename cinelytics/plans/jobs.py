@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelytics import schemas
+from cinelytics.functions.times import ts_lit
 from cinelytics.operators import cleansing as cl
 from cinelytics.operators import genres as gn
 from cinelytics.operators import incremental as inc
 from cinelytics.operators import interactions as ix
 from cinelytics.operators import messages as msg
 from cinelytics.operators import popularity as pop
+from cinelytics.operators import recommender as rec
 from cinelytics.operators import reports as rp
 from cinelytics.operators import serving as sv
 from cinelytics.operators.popularity import POPULARITY_COLUMNS
@@ -152,8 +154,30 @@ def merge_new_rows(spark: SparkSession, tables_dir: str, state_path: str, new_st
     """Upsert the rows that landed at or after ``since`` into the per-pair state and replace the
     interaction table with the merged matrix.  A batch already applied is not counted again."""
     t = Tables(spark, tables_dir)
-    new = F.col("ingestion_time") >= F.lit(since)
+    new = F.col("ingestion_time") >= ts_lit(since)
     current = inc.apply_batch(spark, state_path, new_state_path, f"from:{since.isoformat()}",
                               t.watch.where(new), t.clicks.where(new), t.ratings.where(new))
     return written(inc.interactions_from_state(spark, current, now), "merged_interactions",
                    lambda df: replace_table(df, interactions_path))
+
+
+def train_and_save(spark: SparkSession, tables_dir: str, model_path: str, seed: int = d.SEED) -> DataFrame:
+    """Fit the recommender on the 'train' part, save it at ``model_path`` (replacing an earlier
+    model), and report part sizes and the hold-out error of the saved model."""
+    t = Tables(spark, tables_dir)
+    split = rec.split_train_test(ix.training_rows(ix.build_interactions(t.watch, t.clicks, t.ratings, d.RUN_NOW)),
+                                 0.8, seed)
+    rec.save_model(rec.fit_als(split.where(F.col("split") == "train"), seed=seed), model_path)
+    test = split.where(F.col("split") == "test").select("user_id", "content_id", "implicit_score")
+    scored = rec.rmse(rec.score_pairs(rec.load_model(model_path), test))
+    sizes = split.agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
+                      F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"))
+    return sizes.select("train_rows", "test_rows", scored.select("pairs").scalar().alias("scored_rows"),
+                        scored.select("rmse").scalar().alias("rmse"))
+
+
+def store_recommendations(spark: SparkSession, model_path: str, table_path: str,
+                          now: dt.datetime = d.RUN_NOW, n: int = 10) -> int:
+    """Replace the recommendation table with every trained user's top ``n`` list from the saved model."""
+    return written(rec.recommend_all(rec.load_model(model_path), now, n), "recommendations",
+                   lambda df: replace_table(df, table_path))

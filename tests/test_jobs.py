@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cinelytics.operators import cleansing as cl
@@ -130,3 +132,24 @@ def test_merge_new_rows_replaces_the_matrix_once(spark, sf001, scratch):
     assert n1 == n2 == full.count()
     from helpers import assert_same_rows
     assert_same_rows(spark.read.parquet(f"{scratch}/m2").collect(), full.collect())
+
+
+def test_model_saved_at_callers_path_and_lists_replaced(spark, sf01, scratch):
+    path = f"{scratch}/model"
+    first = jobs.train_and_save(spark, sf01, path).first()
+    again = jobs.train_and_save(spark, sf01, path).first()
+    assert first["train_rows"] + first["test_rows"] == fe_training_count(spark, sf01)
+    assert first["rmse"] == pytest.approx(again["rmse"])
+    n = jobs.store_recommendations(spark, path, f"{scratch}/recs")
+    assert n == spark.read.parquet(f"{scratch}/recs").count() == first_train_users(spark, sf01)
+
+
+def fe_training_count(spark, folder):
+    from cinelytics.plans import features as fe
+    return fe.training_rows(spark, folder).count()
+
+
+def first_train_users(spark, folder):
+    from cinelytics.plans import model
+    split = model.split_train_test(spark, folder)
+    return split.where(F.col("split") == "train").select("user_id").distinct().count()
