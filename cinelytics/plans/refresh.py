@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,13 +33,18 @@ from cinelytics.operators import popularity as pop
 from cinelytics.operators import profiles as pf
 from cinelytics.operators import recommender as rec
 from cinelytics.session import use_utc
-from cinelytics.sources.compaction import compact_table
-from cinelytics.sources.tables import (overwrite_partitions, read_or_empty, replace_table, write_bucketed,
-                                       write_by_day)
+from cinelytics.sources.compaction import compact_rows, stored_bytes
+from cinelytics.sources.tables import (overwrite_partitions, read_or_empty, replace_table, with_ingestion_date,
+                                       write_bucketed, write_by_day)
 from cinelytics.streaming.ingest import ingest_all
 
 RAW_TABLES = ["watch_events", "click_events", "rating_events", "search_events"]
 
+# Where readers find a raw table's compacted history, and the newest landed arrival it holds.
+POINTER = T.StructType([T.StructField("history_path", T.StringType()),
+                        T.StructField("landed_after", T.TimestampType()),
+                        T.StructField("version", T.LongType())])
+
 
 class Warehouse:
     """Paths and readers of one warehouse folder."""
@@ -50,14 +56,62 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def pointer(self, table: str) -> tuple[str, int | None] | None:
+        """The newest compaction pointer of a raw table: (history path, newest folded arrival in
+        epoch microseconds, or None when no landed row was folded yet), or None before any compaction."""
+        latest = (read_or_empty(self.spark, self.path("pointers", table), POINTER)
+                  .orderBy(F.col("version").desc())
+                  .select("history_path", F.unix_micros("landed_after").alias("after")).take(1))
+        return (latest[0]["history_path"], latest[0]["after"]) if latest else None
+
+    def _parts(self, table: str) -> tuple[str, DataFrame, int | None]:
+        """(history path readers use, landed rows not folded into it, the fold cutoff in microseconds)."""
+        schema = schemas.TABLE_SCHEMAS[table]
+        landed = read_or_empty(self.spark, self.path("raw", table, "landed"), schema).select(*schema.names)
+        ptr = self.pointer(table)
+        if ptr is None:
+            return self.path("raw", table, "history"), landed, None
+        history_path, after = ptr
+        if after is not None:
+            landed = landed.where(F.unix_micros("ingestion_time") > F.lit(after))
+        return history_path, landed, after
+
     def raw(self, table: str) -> DataFrame:
-        """History plus landed rows of a raw table (either part may not exist yet)."""
+        """All rows of a raw table: its (possibly compacted) history plus the rows landed since.
+
+        Either part may not exist yet.
+        """
         schema = schemas.TABLE_SCHEMAS[table]
-        cols = schema.names
-        history = read_or_empty(self.spark, self.path("raw", table, "history"), schema).select(*cols)
-        landed = read_or_empty(self.spark, self.path("raw", table, "landed"), schema).select(*cols)
+        history_path, landed, _ = self._parts(table)
+        history = read_or_empty(self.spark, history_path, schema).select(*schema.names)
         return history.unionByName(landed)
 
+    def compact_raw(self, table: str) -> str:
+        """Pack a raw table's history and its newly landed rows into a new history location, then
+        switch readers to it by appending a new pointer version.
+
+        The stream sink's folder is only read.  The cutoff (the newest landed arrival folded in) is
+        fixed once, so rows landing meanwhile stay with the sink for readers; rows are unchanged and
+        each is read from exactly one place.
+        """
+        schema = schemas.TABLE_SCHEMAS[table]
+        history_path, landed, previous = self._parts(table)
+        newest = landed.select(F.max(F.unix_micros("ingestion_time"))).first()[0]
+        cutoff = newest if newest is not None else previous
+        folded = (landed.where(F.unix_micros("ingestion_time") <= F.lit(newest)) if newest is not None
+                  else landed.where(F.lit(False)))
+        history = read_or_empty(self.spark, history_path, schema).select(*schema.names)
+        size = sum(stored_bytes(self.spark, p) for p in [history_path, self.path("raw", table, "landed")]
+                   if read_or_empty(self.spark, p, schema).take(1))
+        target = self.path("compacted", table, uuid.uuid4().hex[:12])
+        compact_rows(self.spark, with_ingestion_date(history.unionByName(folded)), size, target)
+        pointer = self.spark.range(1).select(
+            F.lit(target).alias("history_path"),
+            F.timestamp_micros(F.lit(cutoff).cast("bigint")).alias("landed_after"),
+            F.lit(time.time_ns()).cast("bigint").alias("version"))
+        pointer.write.mode("append").parquet(self.path("pointers", table))
+        return target
+
     def raw_days(self, table: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
         """Rows of a raw table that arrived on UTC days ``first_day`` to ``last_day``.
 
@@ -65,12 +119,12 @@ class Warehouse:
         """
         schema = schemas.TABLE_SCHEMAS[table]
         in_range = F.col("ingestion_date").between(F.lit(first_day), F.lit(last_day))
-        parts = []
-        for part in ["history", "landed"]:
-            path = self.path("raw", table, part)
-            stored = read_or_empty(self.spark, path, with_day(schema))
-            parts.append(stored.where(in_range).select(*schema.names))
-        return parts[0].unionByName(parts[1])
+        history_path, _, after = self._parts(table)
+        history = read_or_empty(self.spark, history_path, with_day(schema)).where(in_range)
+        landed = read_or_empty(self.spark, self.path("raw", table, "landed"), with_day(schema)).where(in_range)
+        if after is not None:
+            landed = landed.where(F.unix_micros("ingestion_time") > F.lit(after))
+        return history.select(*schema.names).unionByName(landed.select(*schema.names))
 
     def load_history(self, table: str, rows: DataFrame) -> None:
         """Append batch-loaded events to a raw table's history part."""
@@ -141,12 +195,10 @@ def refresh_all(spark: SparkSession, warehouse_root: str, messages: DataFrame, d
     replace_table(rec.recommend_all(rec.load_model(wh.path("models", "als")), now, 10),
                   wh.path("serving", "user_recommendations"))
 
-    # 4. Compact the raw tables last, into new locations.  Small files come from the stream's
-    #    micro-batches, so the landed part is packed; bulk-loaded history is already in large files.
+    # 4. Compact the raw tables last: each is packed into a new history location and readers
+    #    switch to it through the table's pointer; the stream sinks' folders are never rewritten.
     for table in RAW_TABLES:
-        src = wh.path("raw", table, "landed")
-        if read_or_empty(spark, src, schemas.TABLE_SCHEMAS[table]).take(1):
-            compact_table(spark, src, wh.path("compacted", table, "landed", uuid.uuid4().hex[:8]))
+        wh.compact_raw(table)
 
     order = RAW_TABLES + ["interactions", "user_profiles", "content_popularity", "genre_trends"]
     return spark.createDataFrame([(k, counts[k]) for k in order], "output string, rows bigint")

@@ -32,8 +32,14 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_col:
     plus one.  The per-value plan has one row per partition value (days), so it
     is collected and broadcast.  Returns ``target`` for readers to switch to.
     """
-    table = spark.read.parquet(source)
-    total_bytes = stored_bytes(spark, source)
+    return compact_rows(spark, spark.read.parquet(source), stored_bytes(spark, source), target,
+                        partition_col, target_file_bytes)
+
+
+def compact_rows(spark: SparkSession, table: DataFrame, total_bytes: int, target: str,
+                 partition_col: str = "ingestion_date", target_file_bytes: int = DEFAULT_TARGET_BYTES) -> str:
+    """Write ``table`` (whose stored size is ``total_bytes``) at ``target`` in files of about
+    ``target_file_bytes``, partitioned by ``partition_col``; see ``compact_table``."""
     # One small row per partition value: its row count, which sizes its share of the bytes.
     rows = {r[partition_col]: r["_rows"] for r in
             table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows")).collect()}
