@@ -1,14 +1,14 @@
 """Write-side jobs: each computes a result and stores it where later jobs and readers expect it.
 
-Every function returns the row counts it wrote, measured during the write
-(``DataFrame.observe``), so no output is computed twice just to be counted.
+Every function returns the row counts it wrote, read back from what was stored (Parquet answers
+a count from file footers), so no output is computed twice just to be counted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,10 @@ POPULARITY_SCHEMA = T.StructType([
     T.StructField("computed_date", T.DateType())])
 
 
-def written(df: DataFrame, name: str, write) -> int:
-    """Run ``write`` on ``df`` and return the number of rows it wrote."""
-    obs = Observation(name)
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+def written(df: DataFrame, write, stored) -> int:
+    """Run ``write(df)``, then count the rows ``stored()`` reads back from where they were written."""
+    write(df)
+    return stored().count()
 
 
 def cleanse_events(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, int]:
@@ -57,10 +56,11 @@ def cleanse_events(spark: SparkSession, tables_dir: str, out_root: str) -> dict[
                           ("rating_events", cl.cleanse_rating_events(t.ratings))]:
         checked = checked.persist()
         clean, quarantined = cl.split_clean(checked)
-        counts[f"clean_{name}"] = written(clean, f"clean_{name}",
-                                          lambda df, n=name: replace_table(df, f"{out_root}/clean/{n}"))
-        counts[f"quarantine_{name}"] = written(quarantined, f"quarantine_{name}",
-                                               lambda df, n=name: replace_table(df, f"{out_root}/quarantine/{n}"))
+        clean_path, quarantine_path = f"{out_root}/clean/{name}", f"{out_root}/quarantine/{name}"
+        counts[f"clean_{name}"] = written(clean, lambda df: replace_table(df, clean_path),
+                                          lambda: spark.read.parquet(clean_path))
+        counts[f"quarantine_{name}"] = written(quarantined, lambda df: replace_table(df, quarantine_path),
+                                               lambda: spark.read.parquet(quarantine_path))
         checked.unpersist()
     return counts
 
@@ -68,7 +68,7 @@ def cleanse_events(spark: SparkSession, tables_dir: str, out_root: str) -> dict[
 def quarantine_messages(spark: SparkSession, tables_dir: str, out_path: str) -> int:
     """Store the backlog messages that do not decode cleanly, with their reasons."""
     bad = msg.undecodable_messages(Tables(spark, tables_dir).messages)
-    return written(bad, "undecodable", lambda df: replace_table(df, out_path))
+    return written(bad, lambda df: replace_table(df, out_path), lambda: spark.read.parquet(out_path))
 
 
 def accept_submissions(spark: SparkSession, tables_dir: str, out_root: str) -> dict[str, int]:
@@ -78,12 +78,13 @@ def accept_submissions(spark: SparkSession, tables_dir: str, out_root: str) -> d
     for kind, validate, encode in [("watch", sub.validate_watch_submissions, sub.encode_watch_submissions),
                                    ("rating", sub.validate_rating_submissions, sub.encode_rating_submissions)]:
         validated = validate(requests).persist()
+        rejected_path = f"{out_root}/quarantine/{kind}_submissions"
         counts[f"rejected_{kind}"] = written(
-            validated.where(~F.col("accepted")).select("request_id", "received_at", "errors"), f"rejected_{kind}",
-            lambda df, k=kind: replace_table(df, f"{out_root}/quarantine/{k}_submissions"))
+            validated.where(~F.col("accepted")).select("request_id", "received_at", "errors"),
+            lambda df: replace_table(df, rejected_path), lambda: spark.read.parquet(rejected_path))
+        encoded = encode(validated)
         counts[f"published_{kind}"] = written(
-            encode(validated), f"published_{kind}",
-            lambda df, k=kind: sub.publish(df, f"{out_root}/topics/{k}-events"))
+            encoded, lambda df, k=kind: sub.publish(df, f"{out_root}/topics/{k}-events"), lambda: encoded)
         validated.unpersist()
     return counts
 
@@ -91,13 +92,13 @@ def accept_submissions(spark: SparkSession, tables_dir: str, out_root: str) -> d
 def daily_aggregates(spark: SparkSession, tables_dir: str, out_root: str, day: dt.date = d.RUN_DAY) -> dict[str, int]:
     """Write the day's popularity and genre partitions, replacing only that day."""
     t = Tables(spark, tables_dir)
-    return {
-        "content_popularity": written(pop.content_popularity(t.watch, t.clicks, t.ratings, day), "popularity",
-                                      lambda df: overwrite_partitions(df, f"{out_root}/content_popularity",
-                                                                      "computed_date")),
-        "genre_trends": written(gn.genre_trends(t.watch, t.ratings, t.catalog, day), "genres",
-                                lambda df: overwrite_partitions(df, f"{out_root}/genre_trends", "computed_date")),
-    }
+    counts = {}
+    for name, df in [("content_popularity", pop.content_popularity(t.watch, t.clicks, t.ratings, day)),
+                     ("genre_trends", gn.genre_trends(t.watch, t.ratings, t.catalog, day))]:
+        path = f"{out_root}/{name}"
+        counts[name] = written(df, lambda frame, p=path: overwrite_partitions(frame, p, "computed_date"),
+                               lambda p=path: spark.read.parquet(p).where(F.col("computed_date") == F.lit(day)))
+    return counts
 
 
 def backfill_daily_aggregates(spark: SparkSession, tables_dir: str, out_root: str,
@@ -105,29 +106,30 @@ def backfill_daily_aggregates(spark: SparkSession, tables_dir: str, out_root: st
                               last_day: dt.date = d.HISTORY_LAST_DAY) -> dict[str, int]:
     """Rebuild every day's popularity and genre partitions in the range, in one pass each."""
     t = Tables(spark, tables_dir)
-    return {
-        "content_popularity": written(pop.popularity_history(t.watch, t.clicks, t.ratings, first_day, last_day),
-                                      "popularity_history",
-                                      lambda df: overwrite_partitions(df, f"{out_root}/content_popularity",
-                                                                      "computed_date")),
-        "genre_trends": written(gn.genre_history(t.watch, t.ratings, t.catalog, first_day, last_day),
-                                "genre_history",
-                                lambda df: overwrite_partitions(df, f"{out_root}/genre_trends", "computed_date")),
-    }
+    in_range = F.col("computed_date").between(F.lit(first_day), F.lit(last_day))
+    counts = {}
+    for name, df in [("content_popularity", pop.popularity_history(t.watch, t.clicks, t.ratings, first_day, last_day)),
+                     ("genre_trends", gn.genre_history(t.watch, t.ratings, t.catalog, first_day, last_day))]:
+        path = f"{out_root}/{name}"
+        counts[name] = written(df, lambda frame, p=path: overwrite_partitions(frame, p, "computed_date"),
+                               lambda p=path: spark.read.parquet(p).where(in_range))
+    return counts
 
 
 def append_interaction_history(spark: SparkSession, tables_dir: str, history_path: str,
                                refresh_times: list[dt.datetime] | None = None) -> int:
     """Store the matrix of each refresh as its own ``snapshot_ts`` partition of the history table."""
     t = Tables(spark, tables_dir)
-    history = ix.interactions_history(t.watch, t.clicks, t.ratings, refresh_times or d.REFRESH_TIMES)
-    return written(history, "history", lambda df: overwrite_partitions(df, history_path, "snapshot_ts"))
+    times = refresh_times or d.REFRESH_TIMES
+    history = ix.interactions_history(t.watch, t.clicks, t.ratings, times)
+    return written(history, lambda df: overwrite_partitions(df, history_path, "snapshot_ts"),
+                   lambda: spark.read.parquet(history_path).where(F.col("snapshot_ts").isin([ts_lit(x) for x in times])))
 
 
 def store_interactions(spark: SparkSession, interactions: DataFrame, table: str, path: str) -> int:
     """Replace the interaction table, hash-bucketed by user into 20 buckets."""
-    return written(interactions, "interactions",
-                   lambda df: write_bucketed(df, spark, table, path, key="user_id", buckets=20))
+    return written(interactions, lambda df: write_bucketed(df, spark, table, path, key="user_id", buckets=20),
+                   lambda: spark.table(table))
 
 
 def kpi_from_stored(spark: SparkSession, warehouse_root: str, day: dt.date = d.RUN_DAY) -> DataFrame:
@@ -146,7 +148,7 @@ def kpi_from_stored(spark: SparkSession, warehouse_root: str, day: dt.date = d.R
 def fold_cache_posts(spark: SparkSession, tables_dir: str, out_path: str, now: dt.datetime = d.CACHE_NOW) -> int:
     """Write the serving state folded from posted lists to ``out_path`` (a new location)."""
     state = sv.latest_posts(Tables(spark, tables_dir).table("cache_posts"), now)
-    return written(state, "cache_state", lambda df: replace_table(df, out_path))
+    return written(state, lambda df: replace_table(df, out_path), lambda: spark.read.parquet(out_path))
 
 
 def merge_new_rows(spark: SparkSession, tables_dir: str, state_path: str, new_state_path: str, since: dt.datetime,
@@ -157,8 +159,8 @@ def merge_new_rows(spark: SparkSession, tables_dir: str, state_path: str, new_st
     new = F.col("ingestion_time") >= ts_lit(since)
     current = inc.apply_batch(spark, state_path, new_state_path, f"from:{since.isoformat()}",
                               t.watch.where(new), t.clicks.where(new), t.ratings.where(new))
-    return written(inc.interactions_from_state(spark, current, now), "merged_interactions",
-                   lambda df: replace_table(df, interactions_path))
+    return written(inc.interactions_from_state(spark, current, now), lambda df: replace_table(df, interactions_path),
+                   lambda: spark.read.parquet(interactions_path))
 
 
 def train_and_save(spark: SparkSession, tables_dir: str, model_path: str, seed: int = d.SEED) -> DataFrame:
@@ -179,5 +181,5 @@ def train_and_save(spark: SparkSession, tables_dir: str, model_path: str, seed:
 def store_recommendations(spark: SparkSession, model_path: str, table_path: str,
                           now: dt.datetime = d.RUN_NOW, n: int = 10) -> int:
     """Replace the recommendation table with every trained user's top ``n`` list from the saved model."""
-    return written(rec.recommend_all(rec.load_model(model_path), now, n), "recommendations",
-                   lambda df: replace_table(df, table_path))
+    return written(rec.recommend_all(rec.load_model(model_path), now, n), lambda df: replace_table(df, table_path),
+                   lambda: spark.read.parquet(table_path))

@@ -22,7 +22,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,17 +33,17 @@ from cinelytics.operators import popularity as pop
 from cinelytics.operators import profiles as pf
 from cinelytics.operators import recommender as rec
 from cinelytics.session import use_utc
-from cinelytics.sources.compaction import compact_rows, stored_bytes
+from cinelytics.sources.compaction import DEFAULT_TARGET_BYTES, compact_rows, stored_bytes
 from cinelytics.sources.tables import (overwrite_partitions, read_or_empty, replace_table, with_ingestion_date,
                                        write_bucketed, write_by_day)
 from cinelytics.streaming.ingest import ingest_all
 
 RAW_TABLES = ["watch_events", "click_events", "rating_events", "search_events"]
 
-# Where readers find a raw table's compacted history, and the newest landed arrival it holds.
-POINTER = T.StructType([T.StructField("history_path", T.StringType()),
-                        T.StructField("landed_after", T.TimestampType()),
-                        T.StructField("version", T.LongType())])
+# Pointer versions of a raw table: where each day moved out of the bulk history is packed, and the
+# newest landed arrival (epoch microseconds) folded into the history.
+POINTER = T.StructType([T.StructField("version", T.LongType()), T.StructField("ingestion_date", T.DateType()),
+                        T.StructField("location", T.StringType()), T.StructField("landed_after_us", T.LongType())])
 
 
 class Warehouse:
@@ -56,75 +56,92 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def pointer(self, table: str) -> tuple[str, int | None] | None:
-        """The newest compaction pointer of a raw table: (history path, newest folded arrival in
-        epoch microseconds, or None when no landed row was folded yet), or None before any compaction."""
-        latest = (read_or_empty(self.spark, self.path("pointers", table), POINTER)
-                  .orderBy(F.col("version").desc())
-                  .select("history_path", F.unix_micros("landed_after").alias("after")).take(1))
-        return (latest[0]["history_path"], latest[0]["after"]) if latest else None
+    def pointer(self, table: str) -> tuple[dict[dt.date, str], int | None]:
+        """The newest compaction pointer of a raw table: the packed location of every day moved
+        out of the bulk history, and the newest landed arrival folded in (epoch microseconds).
 
-    def _parts(self, table: str) -> tuple[str, DataFrame, int | None]:
-        """(history path readers use, landed rows not folded into it, the fold cutoff in microseconds)."""
+        One row per moved day, so it is collected; ({}, None) before any compaction.
+        """
+        versions = read_or_empty(self.spark, self.path("pointers", table), POINTER)
+        latest = versions.select(F.max("version")).first()[0]
+        if latest is None:
+            return {}, None
+        rows = versions.where(F.col("version") == latest).collect()
+        return {r["ingestion_date"]: r["location"] for r in rows}, rows[0]["landed_after_us"]
+
+    def _history(self, table: str, days: list[dt.date] | None = None) -> DataFrame:
+        """History rows (with ``ingestion_date``): bulk-loaded days not moved, plus moved days read
+        from their packed locations.  ``days`` restricts both to those days."""
+        schema = schemas.TABLE_SCHEMAS[table]
+        moved, _ = self.pointer(table)
+        bulk = read_or_empty(self.spark, self.path("raw", table, "history"), with_day(schema))
+        if moved:
+            bulk = bulk.where(~F.col("ingestion_date").isin(list(moved)))
+        if days is not None:
+            bulk = bulk.where(F.col("ingestion_date").isin(days))
+        wanted = [loc for day, loc in moved.items() if days is None or day in days]
+        if not wanted:
+            return bulk.select(*schema.names, "ingestion_date")
+        packed = with_ingestion_date(self.spark.read.schema(schema).parquet(*wanted).select(*schema.names))
+        return bulk.select(*schema.names, "ingestion_date").unionByName(packed)
+
+    def _landed(self, table: str) -> DataFrame:
+        """Landed rows (with ``ingestion_date``) not yet folded into the history."""
         schema = schemas.TABLE_SCHEMAS[table]
-        landed = read_or_empty(self.spark, self.path("raw", table, "landed"), schema).select(*schema.names)
-        ptr = self.pointer(table)
-        if ptr is None:
-            return self.path("raw", table, "history"), landed, None
-        history_path, after = ptr
+        landed = read_or_empty(self.spark, self.path("raw", table, "landed"), with_day(schema))
+        _, after = self.pointer(table)
         if after is not None:
             landed = landed.where(F.unix_micros("ingestion_time") > F.lit(after))
-        return history_path, landed, after
+        return landed.select(*schema.names, "ingestion_date")
 
     def raw(self, table: str) -> DataFrame:
-        """All rows of a raw table: its (possibly compacted) history plus the rows landed since.
+        """All rows of a raw table: its history (bulk or packed by day) plus the rows landed since."""
+        names = schemas.TABLE_SCHEMAS[table].names
+        return self._history(table).select(*names).unionByName(self._landed(table).select(*names))
+
+    def raw_days(self, table: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        """Rows of a raw table that arrived on UTC days ``first_day`` to ``last_day``.
 
-        Either part may not exist yet.
+        Bulk history and the sink are filtered on their partition column and packed days are
+        chosen by the pointer, so only those days' files are listed and read.
         """
-        schema = schemas.TABLE_SCHEMAS[table]
-        history_path, landed, _ = self._parts(table)
-        history = read_or_empty(self.spark, history_path, schema).select(*schema.names)
-        return history.unionByName(landed)
+        names = schemas.TABLE_SCHEMAS[table].names
+        days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+        in_range = F.col("ingestion_date").between(F.lit(first_day), F.lit(last_day))
+        return (self._history(table, days).where(in_range).select(*names)
+                .unionByName(self._landed(table).where(in_range).select(*names)))
 
-    def compact_raw(self, table: str) -> str:
-        """Pack a raw table's history and its newly landed rows into a new history location, then
-        switch readers to it by appending a new pointer version.
+    def compact_raw(self, table: str, target_file_bytes: int = DEFAULT_TARGET_BYTES) -> list[dt.date]:
+        """Fold newly landed rows into the history, rewriting only the days they arrived on.
 
-        The stream sink's folder is only read.  The cutoff (the newest landed arrival folded in) is
-        fixed once, so rows landing meanwhile stay with the sink for readers; rows are unchanged and
-        each is read from exactly one place.
+        Each touched day (its earlier history rows plus its new landed rows) is packed into a new
+        location, and a new pointer version switches readers to it; other days are not touched and
+        the stream sink's folder is only read.  The cutoff (newest landed arrival folded) is fixed
+        once, so rows landing meanwhile stay with the sink.  Returns the rewritten days.
         """
-        schema = schemas.TABLE_SCHEMAS[table]
-        history_path, landed, previous = self._parts(table)
+        moved, after = self.pointer(table)
+        landed = self._landed(table)
         newest = landed.select(F.max(F.unix_micros("ingestion_time"))).first()[0]
-        cutoff = newest if newest is not None else previous
-        folded = (landed.where(F.unix_micros("ingestion_time") <= F.lit(newest)) if newest is not None
-                  else landed.where(F.lit(False)))
-        history = read_or_empty(self.spark, history_path, schema).select(*schema.names)
-        size = sum(stored_bytes(self.spark, p) for p in [history_path, self.path("raw", table, "landed")]
-                   if read_or_empty(self.spark, p, schema).take(1))
+        if newest is None:
+            return []
+        fresh = landed.where(F.unix_micros("ingestion_time") <= F.lit(newest))
+        days = sorted(r[0] for r in fresh.select("ingestion_date").distinct().collect())
+        rows = self._history(table, days).unionByName(fresh)
         target = self.path("compacted", table, uuid.uuid4().hex[:12])
-        compact_rows(self.spark, with_ingestion_date(history.unionByName(folded)), size, target)
-        pointer = self.spark.range(1).select(
-            F.lit(target).alias("history_path"),
-            F.timestamp_micros(F.lit(cutoff).cast("bigint")).alias("landed_after"),
-            F.lit(time.time_ns()).cast("bigint").alias("version"))
-        pointer.write.mode("append").parquet(self.path("pointers", table))
-        return target
-
-    def raw_days(self, table: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
-        """Rows of a raw table that arrived on UTC days ``first_day`` to ``last_day``.
-
-        The filter is on the partition column, so only those days' folders are listed and read.
-        """
-        schema = schemas.TABLE_SCHEMAS[table]
-        in_range = F.col("ingestion_date").between(F.lit(first_day), F.lit(last_day))
-        history_path, _, after = self._parts(table)
-        history = read_or_empty(self.spark, history_path, with_day(schema)).where(in_range)
-        landed = read_or_empty(self.spark, self.path("raw", table, "landed"), with_day(schema)).where(in_range)
-        if after is not None:
-            landed = landed.where(F.unix_micros("ingestion_time") > F.lit(after))
-        return history.select(*schema.names).unionByName(landed.select(*schema.names))
+        compact_rows(self.spark, rows, target, bytes_per_row=self._bytes_per_row(table),
+                     target_file_bytes=target_file_bytes)
+        moved.update({day: f"{target}/ingestion_date={day.isoformat()}" for day in days})
+        version = time.time_ns()
+        self.spark.createDataFrame([(version, day, loc, newest) for day, loc in moved.items()], POINTER) \
+            .write.mode("append").parquet(self.path("pointers", table))
+        return days
+
+    def _bytes_per_row(self, table: str) -> float:
+        """Average stored bytes of a landed row (the sink's file listing and row count); small
+        sink files compress less well, so this errs toward more, smaller packed files."""
+        landed = self.path("raw", table, "landed")
+        rows = read_or_empty(self.spark, landed, with_day(schemas.TABLE_SCHEMAS[table])).count()
+        return stored_bytes(self.spark, landed) / rows if rows else 0.0
 
     def load_history(self, table: str, rows: DataFrame) -> None:
         """Append batch-loaded events to a raw table's history part."""
@@ -149,12 +166,6 @@ def replay_interactions(spark: SparkSession, warehouse_root: str, first_day: dt.
                                  wh.raw_days("rating_events", first_day, last_day), now)
 
 
-def _write_counted(df: DataFrame, name: str, write) -> int:
-    obs = Observation(name)
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
-
-
 def refresh_all(spark: SparkSession, warehouse_root: str, messages: DataFrame, day: dt.date,
                 now: dt.datetime, seed: int = 42) -> DataFrame:
     """Run every step of the refresh and report the row count of each written table."""
@@ -173,16 +184,15 @@ def refresh_all(spark: SparkSession, warehouse_root: str, messages: DataFrame, d
     # 2. Features and daily aggregates.
     interactions = ix.build_interactions(watch, clicks, ratings, now)
     table = f"interactions_{hashlib.sha1(wh.root.encode()).hexdigest()[:12]}"
-    counts["interactions"] = _write_counted(
-        interactions, "interactions",
-        lambda df: write_bucketed(df, spark, table, wh.path("features", "interactions"), "user_id", 20))
-    counts["user_profiles"] = _write_counted(
-        pf.build_user_profiles(watch, ratings), "user_profiles",
-        lambda df: replace_table(df, wh.path("features", "user_profiles")))
-    _write_counted(pop.content_popularity(watch, clicks, ratings, day), "content_popularity",
-                   lambda df: overwrite_partitions(df, wh.path("aggregates", "content_popularity"), "computed_date"))
-    _write_counted(gn.genre_trends(watch, ratings, catalog, day), "genre_trends",
-                   lambda df: overwrite_partitions(df, wh.path("aggregates", "genre_trends"), "computed_date"))
+    write_bucketed(interactions, spark, table, wh.path("features", "interactions"), "user_id", 20)
+    replace_table(pf.build_user_profiles(watch, ratings), wh.path("features", "user_profiles"))
+    overwrite_partitions(pop.content_popularity(watch, clicks, ratings, day),
+                         wh.path("aggregates", "content_popularity"), "computed_date")
+    overwrite_partitions(gn.genre_trends(watch, ratings, catalog, day), wh.path("aggregates", "genre_trends"),
+                         "computed_date")
+    # Row counts are read back from the stored tables (Parquet footers), not recomputed.
+    counts["interactions"] = spark.read.parquet(wh.path("features", "interactions")).count()
+    counts["user_profiles"] = spark.read.parquet(wh.path("features", "user_profiles")).count()
     for name in ["content_popularity", "genre_trends"]:
         stored = spark.read.option("mergeSchema", "true").parquet(wh.path("aggregates", name))
         counts[name] = int(stored.select(F.count(F.lit(1))).first()[0])

@@ -32,19 +32,21 @@ def compact_table(spark: SparkSession, source: str, target: str, partition_col:
     plus one.  The per-value plan has one row per partition value (days), so it
     is collected and broadcast.  Returns ``target`` for readers to switch to.
     """
-    return compact_rows(spark, spark.read.parquet(source), stored_bytes(spark, source), target,
-                        partition_col, target_file_bytes)
+    return compact_rows(spark, spark.read.parquet(source), target, total_bytes=stored_bytes(spark, source),
+                        partition_col=partition_col, target_file_bytes=target_file_bytes)
 
 
-def compact_rows(spark: SparkSession, table: DataFrame, total_bytes: int, target: str,
-                 partition_col: str = "ingestion_date", target_file_bytes: int = DEFAULT_TARGET_BYTES) -> str:
-    """Write ``table`` (whose stored size is ``total_bytes``) at ``target`` in files of about
-    ``target_file_bytes``, partitioned by ``partition_col``; see ``compact_table``."""
+def compact_rows(spark: SparkSession, table: DataFrame, target: str, total_bytes: int | None = None,
+                 bytes_per_row: float | None = None, partition_col: str = "ingestion_date",
+                 target_file_bytes: int = DEFAULT_TARGET_BYTES) -> str:
+    """Write ``table`` at ``target`` in files of about ``target_file_bytes``, partitioned by
+    ``partition_col``; the size comes from ``bytes_per_row`` or from the stored ``total_bytes``."""
     # One small row per partition value: its row count, which sizes its share of the bytes.
     rows = {r[partition_col]: r["_rows"] for r in
             table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows")).collect()}
     total_rows = sum(rows.values())
-    bytes_per_row = total_bytes / total_rows if total_rows else 0.0
+    if bytes_per_row is None:
+        bytes_per_row = (total_bytes or 0) / total_rows if total_rows else 0.0
     files = {v: max(1, math.ceil(n * bytes_per_row / target_file_bytes)) for v, n in rows.items()}
     plan = spark.createDataFrame(list(files.items()), [partition_col, "_files"]) if files else None
     if plan is None:
