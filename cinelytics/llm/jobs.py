@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import bpe, embeddings, exact, language, mixing, sharding, simhash
+from cinelytics.llm import bpe, embeddings, exact, language, mixing, scoring, sharding, simhash, toxicity
 from cinelytics.llm.texts import fold
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import read_table
@@ -70,3 +70,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     known = language.fit_dictionaries(docs.where(fold() % 5 != 0))
     found = docs.select("doc_id", (fold() % 5 == 0).alias("held_out"), language.identify(F.col("text"), known).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    index = toxicity.fit_examples(docs, labels.where(fold() % 5 != 0))
+    scored = toxicity.score_toxicity(docs, index)
+    return scored.select("doc_id", (fold() % 5 == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, root, "documents")
+    scored = scoring.score_documents(docs, docs.where(fold() % 7 != 2))
+    return scored.select("doc_id", (fold() % 7 == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
