@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import bpe, embeddings, exact, language, mixing, scoring, sharding, simhash, toxicity
+from cinelytics.llm import bpe, embeddings, exact, language, mixing, passages, scoring, sharding, simhash, toxicity
 from cinelytics.llm.texts import fold
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import read_table
@@ -85,3 +85,9 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     scored = scoring.score_documents(docs, docs.where(fold() % 7 != 2))
     return scored.select("doc_id", (fold() % 7 == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words or more that an earlier one holds."""
+    cut = passages.remove_repeated_passages(read_table(spark, root, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

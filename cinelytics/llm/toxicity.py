@@ -20,7 +20,7 @@ from cinelytics.session import shared_dir
 
 STEM = 4
 EDGES = b".,;:!?\"'()[]<>*#%&$|-"
-BLOCK = 64
+BLOCK = 256
 
 
 def terms(text: bytes) -> Counter:
@@ -42,11 +42,13 @@ class ExampleIndex:
                  class_weight: tuple[float, float], rate: float, neighbours: int = 15):
         self.number = {term: k for k, term in enumerate(vocabulary)}
         self.idf, self.class_weight, self.rate, self.neighbours = idf, class_weight, rate, neighbours
-        self.ids = np.array([e[0] for e in examples], dtype=np.int64)
-        self.toxic = np.array([e[1] for e in examples], dtype=np.int64)
+        weighed = [(*self.weigh(counts), doc_id, toxic) for doc_id, toxic, counts in examples]
+        # Examples with the same strongest term lie together, so few blocks have high maxima for a query.
+        weighed.sort(key=lambda e: (e[0][int(np.argmax(e[1]))] if e[0] else len(vocabulary), e[2]))
+        self.ids = np.array([e[2] for e in weighed], dtype=np.int64)
+        self.toxic = np.array([e[3] for e in weighed], dtype=np.int64)
         lists: list[list[tuple[int, float]]] = [[] for _ in vocabulary]
-        for place, (_, _, counts) in enumerate(examples):
-            numbers, weights = self.weigh(counts)
+        for place, (numbers, weights, _, _) in enumerate(weighed):
             for number, weight in zip(numbers, weights):
                 lists[number].append((place, weight))
         self.blocks = -(-len(examples) // BLOCK)
@@ -70,18 +72,17 @@ class ExampleIndex:
         for number, weight in zip(numbers, weights):
             bounds[self.postings[number][2]] += weight * self.postings[number][4]
         best_at, best = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
+        lists = [(weight, *self.postings[number]) for number, weight in zip(numbers, weights)]
+        for block in np.argsort(-bounds, kind="stable").tolist():
             if bounds[block] <= 0 or len(best) == self.neighbours and best[-1] > bounds[block] + 1e-12:
                 break
             cosine = np.zeros(BLOCK)
-            for number, weight in zip(numbers, weights):
-                at, own, blocks, first, _ = self.postings[number]
-                k = np.searchsorted(blocks, block)
+            for weight, at, own, blocks, first, _ in lists:
+                k = blocks.searchsorted(block)
                 if k < len(blocks) and blocks[k] == block:
-                    part = slice(first[k], first[k + 1])
-                    cosine[at[part] - block * BLOCK] += weight * own[part]
-            hit = np.flatnonzero(cosine)
-            best_at, best = np.append(best_at, hit + block * BLOCK), np.append(best, cosine[hit])
+                    cosine[at[first[k]:first[k + 1]] - block * BLOCK] += weight * own[first[k]:first[k + 1]]
+            hit = cosine.nonzero()[0]
+            best_at, best = np.concatenate([best_at, hit + block * BLOCK]), np.concatenate([best, cosine[hit]])
             order = np.lexsort((best_at, -best))[:self.neighbours]
             best_at, best = best_at[order], best[order]
         return best_at, best
