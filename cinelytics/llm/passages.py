@@ -62,7 +62,7 @@ def selected_phrases(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nda
 
 
 def phrase_places(window: int):
-    """Every selected phrase of every document of ``window`` words or more."""
+    """The selected phrases of every document of ``window`` words or more, each with one place where it stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, phrases, places = [], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
@@ -71,6 +71,7 @@ def phrase_places(window: int):
                 if len(words) >= window:
                     found, chosen = selected_phrases(word_hashes(words), window)
                     at = np.unique(chosen)
+                    at = at[np.unique(found[at], return_index=True)[1]]  # the automaton finds the other places
                     ids.append(np.full(len(at), doc_id))
                     phrases.append(found[at].view(np.int64))
                     places.append(at.astype(np.int32))
