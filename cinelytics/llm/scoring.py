@@ -59,8 +59,9 @@ def score_documents(docs: DataFrame, training: DataFrame, listed_words: int = 65
     others = total - frequent + distinct - len(number) + 1
     model.start_from_counts(np.array([*[listed[w] for w in number], *[0] * (model.other - len(number)), others], dtype=float))
     start = number.get(END, model.other)
-    draw = F.xxhash64(F.lit("fit"), "doc_id")
-    rows = training.select("doc_id", text_bytes().alias("text")).orderBy(draw, "doc_id").limit(fit_texts)
+    draw = F.xxhash64(F.lit("fit"), "doc_id") / F.lit(2.0 ** 64) + F.lit(0.5)
+    drawn = training.where(draw * listed.get(END, 0) < 2 * fit_texts)  # about twice as many as needed are ordered
+    rows = drawn.select("doc_id", text_bytes().alias("text")).orderBy(draw, "doc_id").limit(fit_texts)
     stream, fresh = [], []
     for row in rows.select(F.substring("text", 1, 20000).alias("text")).toLocalIterator():
         words = [number.get(w, model.other) for w in [*bytes(row["text"]).lower().split(), END]]
