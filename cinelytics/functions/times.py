@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 # ISO-8601 shapes accepted as event time: a date, an optional time, an optional offset.
 ISO_DATE_OPTIONAL_TIME = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 )
 # The full shape a stored event must have: date, time and offset.
-ISO_DATE_TIME_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_DATE_TIME_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def event_time(text: Column) -> Column:

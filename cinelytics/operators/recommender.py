@@ -18,6 +18,9 @@ from cinelytics.functions.times import ts_lit
 from cinelytics.session import shared_dir
 
 ALS_PARAMS = {"rank": 20, "maxIter": 15, "regParam": 0.1, "alpha": 1.0}
+# Factor blocks of users and of titles.  The block count enters the random start of the factors, so it is fixed: the
+# same rows and seed then give the same model on any cluster.  Raise it for models of billions of pairs.
+ALS_BLOCKS = 8
 
 
 def split_train_test(rows: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
@@ -31,22 +34,15 @@ def split_train_test(rows: DataFrame, fraction: float = 0.8, seed: int = 42) ->
     return rows.withColumn("split", F.when(u < F.lit(fraction), F.lit("train")).otherwise(F.lit("test")))
 
 
-def als_blocks(train: DataFrame) -> int:
-    """Factor blocks sized to the input: one per input partition, capped by the shuffle width."""
-    width = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(width, train.rdd.getNumPartitions()))
-
-
 def fit_als(train: DataFrame, seed: int = 42, **params) -> ALSModel:
     """Fit implicit ALS on (user_id, content_id, implicit_score) rows.
 
-    The number of user and title blocks follows the input's partitioning
-    unless given.  Long runs checkpoint their factor lineage to the cluster's
-    shared folder.
+    ``blocks`` sets the number of user and title blocks.  Long runs checkpoint
+    their factor lineage to the cluster's shared folder.
     """
     shared_dir(train.sparkSession)
     rows = train.select("user_id", "content_id", "implicit_score")
-    blocks = params.pop("blocks", None) or als_blocks(rows)
+    blocks = params.pop("blocks", ALS_BLOCKS)
     settings = {"numUserBlocks": blocks, "numItemBlocks": blocks, **ALS_PARAMS, **params}
     als = ALS(userCol="user_id", itemCol="content_id", ratingCol="implicit_score", implicitPrefs=True,
               coldStartStrategy="drop", nonnegative=False, seed=seed, checkpointInterval=10, **settings)

@@ -14,8 +14,9 @@ from cinelytics.functions.times import ts_lit
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_DIGITS = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DIGITS = r"^[+-]?[0-9]+\z"
+_WHOLE = r"^-?[0-9]+(\.0*)?\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 WATCH_ENDPOINT = "/events/watch"
 RATING_ENDPOINT = "/events/rating"
@@ -37,10 +38,9 @@ def _is_number(value: Column) -> Column:
 def _integer(value: Column) -> Column:
     """INT value of a JSON integer, a number with zero fraction, or a string of digits
     with an optional sign; NULL when it is none of these or does not fit INT."""
-    as_dec = F.try_variant_get(value, "$", "decimal(38,6)")
-    from_number = F.when(_is_number(value) & (as_dec == F.floor(as_dec))
-                         & as_dec.between(INT_MIN, INT_MAX), as_dec.cast("int"))
     text = F.try_variant_get(value, "$", "string")
+    number = F.try_variant_get(value, "$", "double")
+    from_number = F.when(_is_number(value) & text.rlike(_WHOLE) & number.between(INT_MIN, INT_MAX), number.cast("int"))
     from_text = F.when((_type(value) == "STRING") & text.rlike(_DIGITS), text.try_cast("int"))
     return F.coalesce(from_number, from_text)
 
@@ -65,7 +65,8 @@ def _validate(requests: DataFrame, endpoint: str, spec: list[tuple[str, str, str
     or null gives NULL) or optional_default:<value> (absent gives the value,
     JSON null gives NULL).
     """
-    body = F.try_parse_json(F.col("body"))
+    bodies = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))  # text after the object is no JSON array
+    body = F.when(F.try_variant_get(bodies, "$[1]", "variant").isNull(), F.try_variant_get(bodies, "$[0]", "variant"))
     is_object = F.coalesce(_type(body).startswith("OBJECT"), F.lit(False))
     parsed, errors = [], []
     for name, kind, presence in spec:

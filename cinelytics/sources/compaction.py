@@ -22,32 +22,39 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(files.select(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
 
+def stored_bytes_by_partition(spark: SparkSession, path: str, partition_col: str) -> dict[str, int]:
+    """Size of the Parquet files of each partition value, as its folder names it, from the file listing."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path))
+    value = F.regexp_extract("path", f"/{partition_col}=([^/]+)/", 1).alias("value")
+    return {r["value"]: r["bytes"] for r in files.groupBy(value).agg(F.sum("length").alias("bytes")).collect()}
+
+
 def compact_table(spark: SparkSession, source: str, target: str, partition_col: str = "ingestion_date",
                   target_file_bytes: int = DEFAULT_TARGET_BYTES) -> str:
     """Rewrite ``source`` at ``target`` with about ``target_file_bytes`` per file.
 
-    Each partition value is spread over ceil(its share of the bytes / target)
+    Each partition value is spread over ceil(its own bytes / target)
     write tasks by a hash salt, so a huge day is split across tasks rather than
     written by one, and no partition ends with more files than its size needs
     plus one.  The per-value plan has one row per partition value (days), so it
     is collected and broadcast.  Returns ``target`` for readers to switch to.
     """
-    return compact_rows(spark, spark.read.parquet(source), target, total_bytes=stored_bytes(spark, source),
+    return compact_rows(spark, spark.read.parquet(source), target, bytes_of=stored_bytes_by_partition(spark, source, partition_col),
                         partition_col=partition_col, target_file_bytes=target_file_bytes)
 
 
-def compact_rows(spark: SparkSession, table: DataFrame, target: str, total_bytes: int | None = None,
+def compact_rows(spark: SparkSession, table: DataFrame, target: str, bytes_of: dict[str, int] | None = None,
                  bytes_per_row: float | None = None, partition_col: str = "ingestion_date",
                  target_file_bytes: int = DEFAULT_TARGET_BYTES) -> str:
     """Write ``table`` at ``target`` in files of about ``target_file_bytes``, partitioned by
-    ``partition_col``; the size comes from ``bytes_per_row`` or from the stored ``total_bytes``."""
+    ``partition_col``; a partition's size comes from ``bytes_of`` (by folder name) or from ``bytes_per_row``."""
     # One small row per partition value: its row count, which sizes its share of the bytes.
     rows = {r[partition_col]: r["_rows"] for r in
             table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_rows")).collect()}
-    total_rows = sum(rows.values())
-    if bytes_per_row is None:
-        bytes_per_row = (total_bytes or 0) / total_rows if total_rows else 0.0
-    files = {v: max(1, math.ceil(n * bytes_per_row / target_file_bytes)) for v, n in rows.items()}
+    sizes = {v: (bytes_of or {}).get("__HIVE_DEFAULT_PARTITION__" if v is None else str(v), n * (bytes_per_row or 0.0))
+             for v, n in rows.items()}
+    files = {v: max(1, math.ceil(size / target_file_bytes)) for v, size in sizes.items()}
     plan = spark.createDataFrame(list(files.items()), [partition_col, "_files"]) if files else None
     if plan is None:
         table.write.mode("overwrite").partitionBy(partition_col).parquet(target)

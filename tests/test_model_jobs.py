@@ -35,12 +35,10 @@ def test_approximate_audiences_are_within_error(spark, request, folder):
 
 
 def test_full_refit_covers_exactly_the_training_ids(spark, sf001):
-    model._MODELS.clear()
     factors = model.train_recommender_full(spark, sf001).collect()
     rows = fe.training_rows(spark, sf001).collect()
     assert {r["id"] for r in factors if r["kind"] == "user"} == {r["user_id"] for r in rows}
     assert {r["id"] for r in factors if r["kind"] == "title"} == {r["content_id"] for r in rows}
-    model._MODELS.clear()
     again = {(r["kind"], r["id"]): r["features"] for r in model.train_recommender_full(spark, sf001).collect()}
     assert again == {(r["kind"], r["id"]): r["features"] for r in factors}
 

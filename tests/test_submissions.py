@@ -83,3 +83,15 @@ def test_published_messages_keep_nulls(spark, scratch):
     sub.publish(encoded, f"{scratch}/watch-events")
     text = spark.read.text(f"{scratch}/watch-events").first()["value"]
     assert '"device":null' in text and "request_id" not in text
+
+
+def test_only_whole_numbers_and_single_objects_pass(spark):
+    # Made-up bodies around the edges of an integer field.
+    body = '{"user_id": %s, "content_id": 1, "watch_status": "started", "watch_duration_mins": 1, ' \
+           '"total_duration_mins": 2, "timestamp": "2026-03-01T10:00:00+00:00"}'
+    cases = {"5": 5, "5.0": 5, "5.0000001": None, "0.0000001": None, '"42"': 42, '"42\\n"': None, "1e2": 100}
+    bodies = [body % text for text in cases] + [body % 5 + " xyz", body % 5 + body % 5, body % 5 + "," + body % 5]
+    rows = spark.createDataFrame([(k, sub.WATCH_ENDPOINT, None, b) for k, b in enumerate(bodies)],
+                                 "request_id long, endpoint string, received_at timestamp, body string")
+    got = [(r["user_id"], r["errors"]) for r in sub.validate_watch_submissions(rows).orderBy("request_id").collect()]
+    assert got == [(v, [] if v is not None else ["user_id"]) for v in cases.values()] + [(None, ["body"])] * 3

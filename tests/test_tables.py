@@ -71,3 +71,17 @@ def test_compaction_keeps_rows_and_cuts_files(spark, sf01, scratch):
     day_bytes = stored_bytes(spark, src) / max(1, len(before))
     assert sum(after.values()) < sum(before.values())
     assert all(n <= expected_max_files(int(day_bytes * 3), target_bytes) for n in after.values())
+
+
+def test_compaction_sizes_each_day_by_its_own_bytes(spark, scratch):
+    narrow, wide = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    rows = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, F.lit(narrow)).otherwise(F.lit(wide)).alias("day"),
+                                    F.when(F.col("id") % 2 == 1, F.concat(F.sha2(F.col("id").cast("string"), 512), F.sha2(F.hex("id"), 512))).alias("pad"))
+    rows.repartition(6).write.partitionBy("day").parquet(f"{scratch}/source")
+    target = 256 * 1024
+    from cinelytics.sources.compaction import stored_bytes_by_partition
+    sizes = stored_bytes_by_partition(spark, f"{scratch}/source", "day")
+    compact_table(spark, f"{scratch}/source", f"{scratch}/packed", "day", target)
+    counts = {str(r["day"]): r["files"] for r in file_counts(spark, f"{scratch}/packed", "day").collect()}
+    assert all(counts[day] <= expected_max_files(sizes[day], target) for day in sizes)
+    assert counts[str(narrow)] == 1 and counts[str(wide)] > 1
