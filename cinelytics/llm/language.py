@@ -17,19 +17,23 @@ from cinelytics.llm.texts import sample_per_group
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 4096
-LEVEL = 3
+LEVEL = 6
+# Capitals, digits and ASCII punctuation say little about the language and would cost matches with the dictionaries.
+DELETED = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalpha())
 
 
-def fit_dictionaries(rows: DataFrame, texts: int = 64, text_bytes: int = 2048) -> tuple[tuple[str, bytes], ...]:
+def fit_dictionaries(rows: DataFrame, texts: int = 128, text_bytes: int = 1024) -> tuple[tuple[str, bytes], ...]:
     """Sample ``texts`` training texts of each ``lang`` and join ``text_bytes`` of each into a dictionary.
 
-    Rows without text or lang are passed over.  The sample bounds the dictionaries at texts x text_bytes bytes.
+    Rows without doc_id, text or lang are passed over.  The sample bounds the dictionaries at texts x text_bytes bytes.
     """
-    known = rows.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
-    part = F.substring(F.col("text").cast("binary"), 1, text_bytes).alias("part")
+    known = rows.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
+    chosen = sample_per_group(known.select("doc_id", "lang"), "lang", texts).withColumnRenamed("lang", "of")
+    part = F.substring(F.lower("text").cast("binary"), 1, text_bytes).alias("part")
+    sample = known.select("doc_id", part).join(F.broadcast(chosen), "doc_id")  # texts x languages rows
     found: dict[str, list[bytes]] = {}
-    for row in sample_per_group(known, "lang", texts).select("lang", "doc_id", part).orderBy("lang", "doc_id").collect():
-        found.setdefault(row["lang"], []).append(bytes(row["part"]))
+    for row in sample.orderBy("of", "doc_id").collect():
+        found.setdefault(row["of"], []).append(bytes(row["part"]).translate(None, DELETED))
     return tuple((lang, b"\n".join(parts)) for lang, parts in found.items())
 
 
@@ -39,7 +43,7 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.Z
     for _, content in dictionaries:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=LEVEL)
-        made.append(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_checksum=False))
+        made.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False, write_checksum=False))
     return made
 
 
@@ -50,7 +54,7 @@ def compressed_sizes(text: bytes, dictionaries: tuple[tuple[str, bytes], ...]) -
     return [sum([len(c.compress(block)) for block in blocks]) for c in compressors(dictionaries)]
 
 
-def identify(text: Column, dictionaries: tuple[tuple[str, bytes], ...], least_margin: float = 0.02) -> Column:
+def identify(text: Column, dictionaries: tuple[tuple[str, bytes], ...], least_margin: float = 0.005) -> Column:
     """Language of each text as a struct of ``lang``, ``score`` and ``accepted``.
 
     ``score`` (0 to 1) grows with the margin, the part by which the best dictionary beats the second.  A text is
@@ -64,10 +68,10 @@ def identify(text: Column, dictionaries: tuple[tuple[str, bytes], ...], least_ma
             if not (text.is_valid and dictionaries):
                 out.append({"lang": UNDETERMINED, "score": 0.0, "accepted": False})
                 continue
-            sizes = compressed_sizes(text.as_py(), dictionaries)
+            sizes = compressed_sizes(text.as_py().translate(None, DELETED), dictionaries)
             first, second = (sorted(sizes) * 2)[:2] if len(sizes) > 1 else (sizes[0], 2 * sizes[0])
             margin = (second - first) / second
             out.append({"lang": dictionaries[sizes.index(first)][0], "score": margin / (margin + least_margin),
                         "accepted": margin >= least_margin})
         return pa.array(out, type=pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())]))
-    return best(F.when(text.rlike(r"\p{L}"), text.cast("binary")))
+    return best(F.when(text.rlike(r"\p{L}"), F.lower(text).cast("binary")))
