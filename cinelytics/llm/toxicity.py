@@ -20,7 +20,7 @@ from cinelytics.session import shared_dir
 
 STEM = 4
 EDGES = b".,;:!?\"'()[]<>*#%&$|-"
-BLOCK = 256
+BLOCK = 2048
 
 
 def terms(text: bytes) -> Counter:
