@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.bpe import in_pieces
 from cinelytics.llm.texts import sample_per_group, text_bytes
 from cinelytics.session import shared_dir
 
@@ -35,13 +37,37 @@ def terms(text: bytes) -> Counter:
     return found
 
 
+def count_known(texts: pa.Array, vocabulary: list[bytes]) -> Iterator[dict[int, int]]:
+    """For each text, how often it has each term of the vocabulary, by place in it.
+
+    Gives what ``terms`` would, for a whole column at once and without building the terms that are not wanted.
+    """
+    def places(words: pa.Array, wanted: list[bytes]) -> np.ndarray:
+        return pc.fill_null(pc.index_in(words, value_set=pa.array(wanted, type=pa.binary())), -1).to_numpy()
+
+    whole = [None if term.endswith(b"*") else term for term in vocabulary]
+    begun = [term[:-1] if term.endswith(b"*") else None for term in vocabulary]
+    for piece in in_pieces(texts):
+        words = pc.ascii_split_whitespace(pc.ascii_lower(piece.view(pa.string())))
+        text = pc.list_parent_indices(words).to_numpy()
+        words = pc.ascii_trim(words.flatten(), characters=EDGES.decode()).view(pa.binary())
+        long = pc.greater(pc.binary_length(words), STEM).to_numpy(zero_copy_only=False)
+        found = np.concatenate([places(words, whole), np.where(long, places(pc.binary_slice(words, 0, STEM), begun), -1)])
+        hit = found >= 0
+        keys, counts = np.unique(np.concatenate([text, text])[hit] * len(vocabulary) + found[hit], return_counts=True)
+        starts = keys.searchsorted(np.arange(len(piece) + 1) * len(vocabulary)).tolist()
+        numbers, counts = (keys % max(len(vocabulary), 1)).tolist(), counts.tolist()
+        for start, end in zip(starts, starts[1:]):
+            yield dict(zip(numbers[start:end], counts[start:end]))
+
+
 class ExampleIndex:
     """Labelled examples as an inverted index with block maxima."""
 
     def __init__(self, vocabulary: list[bytes], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]],
                  class_weight: tuple[float, float], rate: float, neighbours: int = 15):
-        self.number = {term: k for k, term in enumerate(vocabulary)}
-        self.idf, self.class_weight, self.rate, self.neighbours = idf, class_weight, rate, neighbours
+        self.vocabulary = vocabulary
+        self.idf, self.class_weight, self.rate, self.neighbours = idf, np.array(class_weight), rate, neighbours
         weighed = [(*self.weigh(counts), doc_id, toxic) for doc_id, toxic, counts in examples]
         # Examples with the same strongest term lie together, so few blocks have high maxima for a query.
         weighed.sort(key=lambda e: (e[0][int(np.argmax(e[1]))] if e[0] else len(vocabulary), e[2]))
@@ -51,14 +77,14 @@ class ExampleIndex:
         for place, (numbers, weights, _, _) in enumerate(weighed):
             for number, weight in zip(numbers, weights):
                 lists[number].append((place, weight))
-        self.blocks = -(-len(examples) // BLOCK)
-        self.postings = []  # per term: example, weight, its blocks, where each block starts, highest weight in each
-        for entries in lists:
+        blocks = -(-len(examples) // BLOCK)
+        self.highest = np.zeros((len(vocabulary), blocks))  # of each term in each block
+        self.postings = []  # per term: places in the block, weights, and where each block starts
+        for number, entries in enumerate(lists):
             at = np.array([e[0] for e in entries], dtype=np.int64)
-            weight = np.array([e[1] for e in entries])
-            blocks, first = np.unique(at // BLOCK, return_index=True)
-            highest = np.maximum.reduceat(weight, first) if len(at) else weight
-            self.postings.append((at, weight, blocks, np.append(first, len(at)), highest))
+            weight = np.array([e[1] for e in entries], dtype=np.float64)
+            np.maximum.at(self.highest[number], at // BLOCK, weight)
+            self.postings.append((at % BLOCK, weight, at.searchsorted(np.arange(blocks + 1) * BLOCK).tolist()))
 
     def weigh(self, counts: dict[int, int]) -> tuple[list[int], np.ndarray]:
         numbers = sorted(counts)
@@ -67,38 +93,41 @@ class ExampleIndex:
 
     def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples with a cosine above 0 and their cosines; of equal ones the first in the index."""
-        numbers, weights = self.weigh(counts)
-        bounds = np.zeros(self.blocks)
-        for number, weight in zip(numbers, weights):
-            bounds[self.postings[number][2]] += weight * self.postings[number][4]
         best_at, best = np.empty(0, dtype=np.int64), np.empty(0)
-        lists = [(weight, *self.postings[number]) for number, weight in zip(numbers, weights)]
+        if not counts:
+            return best_at, best
+        numbers, weights = self.weigh(counts)
+        bounds = weights @ self.highest[numbers]
+        lists = [(weight, *self.postings[number]) for number, weight in zip(numbers, weights.tolist())]
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == self.neighbours and best[-1] > bounds[block] + 1e-12:
+            full = len(best) == self.neighbours
+            if bounds[block] <= 0 or full and best[-1] > bounds[block] + 1e-12:
                 break
             cosine = np.zeros(BLOCK)
-            for weight, at, own, blocks, first, _ in lists:
-                k = blocks.searchsorted(block)
-                if k < len(blocks) and blocks[k] == block:
-                    cosine[at[first[k]:first[k + 1]] - block * BLOCK] += weight * own[first[k]:first[k + 1]]
-            hit = cosine.nonzero()[0]
+            for weight, at, own, first in lists:
+                start, end = first[block], first[block + 1]
+                if start < end:
+                    cosine[at[start:end]] += weight * own[start:end]
+            least = best[-1] if full else 0.0
+            if self.neighbours < BLOCK:
+                least = max(least, np.partition(cosine, -self.neighbours)[-self.neighbours])
+            hit = np.flatnonzero(cosine > least)
+            if least > 0:  # of the examples that tie for the last places, the first ones are enough
+                hit = np.concatenate([hit, np.flatnonzero(cosine == least)[:self.neighbours]])
             best_at, best = np.concatenate([best_at, hit + block * BLOCK]), np.concatenate([best, cosine[hit]])
             order = np.lexsort((best_at, -best))[:self.neighbours]
             best_at, best = best_at[order], best[order]
         return best_at, best
 
-    def known(self, text: bytes) -> dict[int, int]:
-        return {self.number[t]: c for t, c in terms(text).items() if t in self.number}
-
-    def score(self, text: bytes) -> tuple[float, list[dict]]:
+    def score(self, counts: dict[int, int]) -> tuple[float, np.ndarray, np.ndarray]:
         """Share of toxic votes, each weighted by its cosine and by how many labelled rows an example stands for;
-        one tenth of a vote at the overall rate decides texts without neighbours.  Also returns the evidence."""
-        counts = self.known(text)
-        at, cosine = self.nearest(counts) if counts else (np.empty(0, dtype=np.int64), np.empty(0))
-        votes = cosine * np.take(self.class_weight, self.toxic[at])
-        prior = 0.1
-        score = (votes @ self.toxic[at] + prior * self.rate) / (votes.sum() + prior)
-        return float(score), [{"doc_id": int(self.ids[k]), "cosine": float(c)} for k, c in zip(at, cosine)]
+        one tenth of a vote at the overall rate decides texts without neighbours.  Also returns the evidence: the
+        ids of the nearest examples and their cosines."""
+        at, cosine = self.nearest(counts)
+        toxic, prior = self.toxic[at], 0.1
+        votes = cosine * self.class_weight[toxic]
+        score = (votes @ toxic + prior * self.rate) / (votes.sum() + prior)
+        return float(score), self.ids[at], cosine
 
 
 def document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,26 +159,25 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = 4000, most
              .agg(F.sum("toxic").alias("toxic_docs"), F.sum(1 - F.col("toxic")).alias("clean_docs"))
              .select("term", errors.alias("errors")).where("errors >= 4").orderBy(F.desc("errors"), "term").limit(most_terms))
     vocabulary = sorted(bytes(r["term"]) for r in clear.collect())
-    number = {term: k for k, term in enumerate(vocabulary)}
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(number) + 1, dtype=np.int64)
+        counts = np.zeros(len(vocabulary) + 1, dtype=np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                counts[[number[t] for t in terms(text.as_py()) if t in number]] += 1
-                counts[-1] += 1
+            for known in count_known(batch.column("text"), vocabulary):
+                counts[list(known)] += 1
+            counts[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["term", "docs"])
 
     found = (docs.select(text_bytes().alias("text")).mapInArrow(document_counts, "term long, docs long")
              .groupBy("term").agg(F.sum("docs").alias("docs")).collect())
-    frequency = np.zeros(len(number) + 1)
+    frequency = np.zeros(len(vocabulary) + 1)
     for r in found:
         frequency[r["term"]] = r["docs"]
     idf = np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 1e-3
 
     def example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [{number[t]: c for t, c in terms(text.as_py()).items() if t in number} for text in batch.column("text")]
+            counts = list(count_known(batch.column("text"), vocabulary))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic"), pa.array([list(c) for c in counts], type=pa.list_(pa.int32())),
                  pa.array([list(c.values()) for c in counts], type=pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms", "counts"])
@@ -166,12 +194,14 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
     Texts that are null, empty or share no term with the examples get the overall toxic rate and no evidence.
     """
-    kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [index.score(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s for s, _ in scored], type=pa.float64()),
-                                              pa.array([e for _, e in scored], type=kind)], names=["doc_id", "score", "evidence"])
+            if not batch.num_rows:
+                continue
+            scores, ids, cosines = zip(*map(index.score, count_known(batch.column("text"), index.vocabulary)))
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            evidence = pa.StructArray.from_arrays([np.concatenate(ids), np.concatenate(cosines)], names=["doc_id", "cosine"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.ListArray.from_arrays(ends, evidence)],
+                                             names=["doc_id", "score", "evidence"])
     return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(
         run, "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double>>")
