@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelytics.functions.times import event_time
+from cinelytics.functions.times import event_time, utc_day
 from cinelytics.operators.cleansing import WATCH_STATUSES
 
 
@@ -22,6 +22,32 @@ def completion_funnel(watch: DataFrame) -> DataFrame:
                           F.when(F.col("started") > 0, F.col("completed") / F.col("started")))
 
 
+def completion_funnel_by_day(watch: DataFrame) -> DataFrame:
+    """Per title and UTC day of event time: the funnel's counts, and how many of the viewers who started that day
+    completed the title at or after their first start, on whatever day.
+
+    Rows are summed per viewer and day first, so one very active viewer or title is a few rows afterwards.
+    """
+    status, at = F.col("watch_status"), F.col("event_ts")
+    per_viewer = (watch.withColumn("event_ts", event_time(F.col("timestamp")))
+                  .where("content_id IS NOT NULL AND event_ts IS NOT NULL")
+                  .groupBy("content_id", "user_id", utc_day(at).alias("event_day")).agg(
+                      F.count(F.lit(1)).alias("events"),
+                      *[F.count(F.when(status == s, F.lit(1))).alias(s) for s in WATCH_STATUSES],
+                      F.sum("completion_pct").alias("pct"), F.count("completion_pct").alias("pct_rows"),
+                      F.min(F.when(status == "started", at)).alias("first_start"),
+                      F.max(F.when(status == "completed", at)).alias("last_end")))
+    ended = F.max("last_end").over(Window.partitionBy("content_id", "user_id"))
+    known = F.col("user_id").isNotNull()
+    return (per_viewer.withColumn("ended", ended).groupBy("content_id", "event_day").agg(
+                *[F.sum(c).alias(c) for c in ("events", *WATCH_STATUSES)],
+                F.count("user_id").alias("viewers"),
+                F.try_divide(F.sum("pct"), F.sum("pct_rows")).alias("avg_completion_pct"),
+                F.count_if(known & F.col("first_start").isNotNull()).alias("starters"),
+                F.count_if(known & (F.col("ended") >= F.col("first_start"))).alias("finishers"))
+            .withColumn("completion_share", F.try_divide("finishers", "starters")))
+
+
 def normalized_query(query) -> F.Column:
     """Search text lower-cased, trimmed, with inner runs of white space collapsed."""
     return F.lower(F.trim(F.regexp_replace(query, r"\s+", " ")))

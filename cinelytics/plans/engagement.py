@@ -31,6 +31,27 @@ SELECT content_id,
                  / count(*) FILTER (WHERE watch_status = 'started') END AS completion_rate
 FROM watch_events WHERE content_id IS NOT NULL GROUP BY content_id"""
 
+COMPLETION_FUNNEL_BY_DAY_SQL = f"""
+WITH r AS (SELECT *, {EVENT_TIME_SQL.format(col='timestamp')} AS event_ts FROM watch_events WHERE content_id IS NOT NULL),
+w AS (SELECT *, CAST(event_ts AS DATE) AS event_day FROM r WHERE event_ts IS NOT NULL),
+s AS (SELECT content_id, event_day, user_id, min(event_ts) AS first_start FROM w
+      WHERE watch_status = 'started' AND user_id IS NOT NULL GROUP BY ALL),
+f AS (SELECT content_id, event_day, count(*) AS starters,
+             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.content_id = s.content_id AND w.user_id = s.user_id
+                                            AND w.watch_status = 'completed' AND w.event_ts >= s.first_start)) AS finishers
+      FROM s GROUP BY ALL),
+d AS (SELECT content_id, event_day, count(*) AS events,
+             count(*) FILTER (WHERE watch_status = 'started') AS started,
+             count(*) FILTER (WHERE watch_status = 'paused') AS paused,
+             count(*) FILTER (WHERE watch_status = 'resumed') AS resumed,
+             count(*) FILTER (WHERE watch_status = 'completed') AS completed,
+             count(*) FILTER (WHERE watch_status = 'dropped') AS dropped,
+             count(DISTINCT user_id) AS viewers, avg(completion_pct) AS avg_completion_pct
+      FROM w GROUP BY ALL)
+SELECT d.*, coalesce(starters, 0) AS starters, coalesce(finishers, 0) AS finishers,
+       finishers / starters AS completion_share
+FROM d LEFT JOIN f USING (content_id, event_day)"""
+
 SEARCH_CLICK_THROUGH_SQL = r"""
 SELECT query_text, count(*) AS searches, count(clicked_result_id) AS clicks,
        count(*) FILTER (WHERE results_count = 0) AS zero_result_searches, avg(results_count) AS avg_results,
@@ -79,6 +100,13 @@ def completion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return en.completion_funnel(Tables(spark, tables_dir).watch)
 
 
+def completion_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title and day: playback statuses reached and the share of starting viewers who complete."""
+    return en.completion_funnel_by_day(Tables(spark, tables_dir).watch).select(
+        "content_id", "event_day", "events", "started", "paused", "resumed", "completed", "dropped", "viewers",
+        "avg_completion_pct", "starters", "finishers", "completion_share")
+
+
 def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search text: how often searching leads to a click on a result."""
     return en.search_click_through(Tables(spark, tables_dir).searches)
