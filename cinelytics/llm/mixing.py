@@ -49,12 +49,12 @@ aggregate(slice(members, 2, size(members)), named_struct('open', members[0], 'do
   (s, b) -> transform(transform(transform(array(named_struct(
         'up', least((1 - s.open.part) * s.open.size, b.part * b.size),
         'down', least(s.open.part * s.open.size, (1 - b.part) * b.size),
-        'draw', xxhash64({seed}, s.open.draw, b.draw, s.open.doc_id, b.doc_id) / power(2D, 64) + 0.5D)),
+        'draw', xxhash64({seed}, s.open.draw, b.draw, s.open.doc.doc_id, b.doc.doc_id) / power(2D, 64) + 0.5D)),
       m -> if(m.draw * (m.up + m.down) < m.down, m.up, -m.down)),
     shift -> named_struct(
-        'a', named_struct('draw', s.open.draw, 'doc_id', s.open.doc_id, 'size', s.open.size, 'copies', s.open.copies,
+        'a', named_struct('draw', s.open.draw, 'doc', s.open.doc, 'size', s.open.size, 'copies', s.open.copies,
                           'part', s.open.part + shift / s.open.size),
-        'b', named_struct('draw', b.draw, 'doc_id', b.doc_id, 'size', b.size, 'copies', b.copies,
+        'b', named_struct('draw', b.draw, 'doc', b.doc, 'size', b.size, 'copies', b.copies,
                           'part', b.part - shift / b.size))),
     p -> if(p.a.part < {nearly} OR p.a.part > 1 - {nearly},
             named_struct('open', p.b, 'done', concat(s.done, array(p.a))),
@@ -63,32 +63,33 @@ aggregate(slice(members, 2, size(members)), named_struct('open', members[0], 'do
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, carry: tuple[str, ...] = ()) -> DataFrame:
     """Choose how many times each document enters a mix in which sources have the wanted weights.
 
     Reads ``doc_id``, ``text`` and ``source``; returns one row per document: ``doc_id``, ``size`` (words),
     ``source_size``, ``target`` (words wanted of its source), ``copies`` and ``taken`` (size x copies).  A null
-    text has no words and is not taken; a null source is a source of its own.  Equal rows are rounded one by one.
+    text has no words and is not taken; a null source is a source of its own.  Equal rows are rounded one by one; columns
+    named in ``carry`` come along after ``doc_id``, to tell such rows apart.
     The random draws are hashes of ids and texts, so a rerun gives the same mix.
     """
     shared_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "source", word_count().alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")).checkpoint()
+    rows = docs.select(F.struct("doc_id", *carry).alias("doc"), "source", word_count().alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")).checkpoint()
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
     most_rows = sizes.agg(F.max("rows")).first()[0] or 0
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + NEARLY)
     planned = (rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
-               .select("source", "source_size", "target", "doc_id", "size", "draw", whole.alias("copies"),
+               .select("source", "source_size", "target", "doc", "size", "draw", whole.alias("copies"),
                        F.when(rate - whole > NEARLY, rate - whole).otherwise(0.0).alias("part")))
-    result = ["doc_id", "size", "source_size", "target", "copies"]
+    result = ["doc.*", "size", "source_size", "target", "copies"]
     settled = planned.where("size = 0 OR part = 0").select(*result)
 
     groups = 1
     while groups * GROUP < most_rows:
         groups *= GROUP
     keys = ["source", "source_size", "target", "node"]
-    member = F.struct("draw", "doc_id", F.col("size").cast("double").alias("size"), "copies", "part")
+    member = F.struct("draw", "doc", F.col("size").cast("double").alias("size"), "copies", "part")
     level = planned.where("size > 0 AND part > 0").select(
         "source", "source_size", "target", F.pmod("draw", F.lit(groups)).alias("node"), member.alias("member"))
     out = [settled]
@@ -97,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         level = level.groupBy(*keys).agg(members).select(
             *keys, F.expr(ROUND_GROUP.format(seed=seed, nearly=f"{NEARLY}D")).alias("state"))
         done = level.select("source_size", "target", F.explode("state.done").alias("d"))
-        out.append(done.select("d.doc_id", F.col("d.size").cast("long").alias("size"), "source_size", "target",
+        out.append(done.select("d.doc.*", F.col("d.size").cast("long").alias("size"), "source_size", "target",
                                (F.col("d.copies") + F.round("d.part")).cast("long").alias("copies")))
         if groups == 1:
             break
@@ -105,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         level = level.select("source", "source_size", "target", F.floor(F.col("node") / GROUP).alias("node"),
                              F.col("state.open").alias("member"))
     last = F.xxhash64(F.lit(seed), "state.open.draw") / F.lit(2.0 ** 64) + F.lit(0.5) < F.col("state.open.part")
-    out.append(level.select("state.open.doc_id", F.col("state.open.size").cast("long").alias("size"), "source_size",
+    out.append(level.select("state.open.doc.*", F.col("state.open.size").cast("long").alias("size"), "source_size",
                             "target", (F.col("state.open.copies") + last.cast("int")).cast("long").alias("copies")))
     mixed = out[0]
     for part in out[1:]:

@@ -190,3 +190,15 @@ def test_pipeline_keeps_columns(spark, sf001):
         assert 0 < kept.count() <= 2 * docs.count()
     assert pipeline.run(spark, sf001).where("size(ids) > 0").count() > 150
     assert os.path.exists(jobs.rank_file()) and zlib.crc32(b"1") % 5 == docs.where("doc_id = 1").select(jobs.fold() % 5).first()[0]
+
+
+def test_pipeline_stages_with_missing_and_repeated_ids(spark):
+    import corpus_pipeline as pipeline
+    texts = lambda docs: sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect())
+    rows = documents(spark, [(None, "a b"), (None, "c d"), (1, "e f"), (1, "e f"), (1, "g h"), (2, "g h"), (3, "i j"), (None, "i j")])
+    assert texts(pipeline.drop_exact_copies(spark, rows, "")) == [(0, "a b"), (0, "c d"), (1, "e f"), (2, "g h"), (3, "i j")]
+    assert texts(pipeline.drop_near_copies(spark, rows, "")) == [(0, "a b"), (0, "c d"), (1, "e f"), (1, "g h"), (3, "i j")]
+    same = documents(spark, [(7, "one two", "en", "s")] * 40 + [(None, f"no id{k}", "en", "s") for k in range(40)])
+    mixed = texts(pipeline.mix(spark, same, ""))
+    assert abs(len(mixed) - 1.5 * 80) <= 1 and {i for i, _ in mixed} == {0, 7}
+    assert len({t for i, t in mixed if i == 0}) == 40
