@@ -114,7 +114,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     directly), ``component_id`` (smallest vec_id reachable, itself included), ``kept`` (it is that one).  Vectors that
     are null, empty or zero, or hold a null, NaN or infinite component, link with nothing; vectors of different
     length do not either.  Equal vectors are compared once and counted with their copies.  A row without vec_id is
-    returned with the links of its vector and never names a group.
+    returned with the links of its vector and never names a group; a group without any vec_id has no component_id.
 
     The comparison is exact and takes time with the square of the number of different vectors: blocks of
     ``TILE_ROWS`` rows meet pair by pair, each pair in a task of its own.
@@ -125,10 +125,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     sound = (F.col("size") > 0) & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < infinite, F.lit(False)))
     usable = rows.where(F.coalesce(sound & F.exists("embedding", lambda x: x != 0), F.lit(False)))
     different = usable.groupBy("size", "mark", "embedding").agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
+        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).withColumn(
+        "node", F.monotonically_increasing_id()).checkpoint()  # ids may be missing or repeat
     basis = principal_axes(different)
     counts = different.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("blocks"))
-    member = F.struct(F.coalesce("node", F.lit(-1)).alias("node"), "copies", "embedding")
+    member = F.struct("node", "copies", "embedding")
     blocks = (different.join(F.broadcast(counts), "size")
               .groupBy("size", "blocks", F.pmod(F.xxhash64("mark"), "blocks").alias("block"))
               .agg(F.collect_list(member).alias("members")))
@@ -138,10 +139,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
              .agg(F.array_sort(F.collect_list(F.struct("block", "members"))).alias("blocks")).select("size", "blocks"))
     found = tiles.mapInArrow(compare_tiles(basis, threshold), "a long, links long, b long").checkpoint()
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    groups = (different.select("embedding", "mark", "size", "node", "copies").join(links, "node", "left")
-              .join(connected_components(found), "node", "left"))
-    named = groups.select("mark", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                          F.coalesce("component", "node").alias("component_id"))
+    groups = (different.select("embedding", "mark", "first", "node", "copies").join(links, "node", "left")
+              .join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = groups.join(names, "component").select(
+        "mark", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     component = F.coalesce("component_id", "vec_id")
     return rows.join(named, ["mark", "embedding"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

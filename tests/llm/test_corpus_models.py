@@ -107,6 +107,14 @@ def test_vectors_against_all_cosines(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_without_id_keep_groups_apart(spark):
+    rows = [(None, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (3, [1.0, 0.0, 0.1]), (None, [0.0, 1.0, 0.0]), (8, [0.1, 1.0, 0.0]),
+            (None, [0.0, 0.0, 1.0]), (None, [0.0, 0.1, 1.0])]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0, r["kept"]) for r in got) == [
+        (0, 1, 0, True), (0, 1, 0, True), (0, 1, 8, False), (0, 2, 3, False), (3, 2, 3, True), (5, 2, 3, False), (8, 1, 8, True)]
+
+
 def test_language_of_held_out_texts(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     got = jobs.document_languages(spark, sf01).join(docs, "doc_id").where("held_out")
