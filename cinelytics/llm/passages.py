@@ -4,7 +4,7 @@ Any two equal windows of ``window`` words select the same short phrase in them,
 enough to count selected phrases: those that occur in several documents recur.  Documents with such phrases stream
 through Aho-Corasick automata over word numbers.  An automaton holds the recurring phrases of the documents it reads and
 no others, so automata stay small and every document is read by one of them, however many phrases recur in the corpus.
-The windows around the phrases located are then compared in order of document id.
+Of each window around the phrases located, the document with the smallest id keeps its words.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def phrase_places(window: int):
 
 
 def located_windows(window: int):
-    """Windows around recurring phrases: per phrase located, the hashes of the windows that select it."""
+    """Windows around recurring phrases: per phrase located, the hashes of the windows that select it, from ``first`` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -97,72 +97,55 @@ def located_windows(window: int):
                     for at in places.as_py():
                         automaton.add_word(tuple(words[at:at + PHRASE]), PHRASE)
                 automaton.make_automaton()
-                out: tuple[list, list, list, list] = ([], [], [], [])
+                out: tuple[list, list, list] = ([], [], [])
                 for doc_id, words, number in zip(ids, texts, numbers):
                     located = np.zeros(len(words), dtype=bool)
                     located[[end - length + 1 for end, length in automaton.iter(tuple(number))]] = True
-                    phrases, chosen = selected_phrases(words, window)
+                    chosen = selected_phrases(words, window)[1]
                     hashes = run_hashes(words, window).view(np.int64)
                     edges = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
                     for first, last in zip(edges[:-1], edges[1:]):
                         if located[chosen[first]]:
-                            for column, value in zip(out, (phrases[chosen[first]].view(np.int64), doc_id, first, hashes[first:last])):
+                            for column, value in zip(out, (doc_id, first, hashes[first:last])):
                                 column.append(value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[0], type=pa.int64()), pa.array(out[1], type=pa.int64()), pa.array(out[2], type=pa.int32()),
-                     pa.array(out[3], type=pa.list_(pa.int64()))], names=["phrase", "doc_id", "first", "windows"])
+                    [pa.array(out[0], type=pa.int64()), pa.array(out[1], type=pa.int32()),
+                     pa.array(out[2], type=pa.list_(pa.int64()))], names=["doc_id", "first", "windows"])
     return run
 
 
-def repeated_ranges(window: int):
-    """Ranges of words under windows that a smaller document id had before.
-
-    Rows come sorted by phrase and document, so one pass with the windows of one phrase in memory is enough.
-    """
+def keep_first(window: int):
+    """Cut the repeated windows, given by the words they start at, out of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, owner = None, {}
         for batch in batches:
-            out: tuple[list, list, list] = ([], [], [])
-            for phrase, doc_id, first, windows in zip(*(c.to_pylist() for c in batch.columns)):
-                if phrase != current:
-                    current, owner = phrase, {}
-                start = None
-                for at, key in enumerate([*windows, None], first):
-                    if key is not None and owner.setdefault(key, doc_id) < doc_id:
-                        start = at if start is None else start
-                    elif start is not None:
-                        for column, value in zip(out, (doc_id, start, at - 1 + window)):
-                            column.append(value)
-                        start = None
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], type=pa.int64()), pa.array(out[1], type=pa.int32()),
-                                              pa.array(out[2], type=pa.int32())], names=["doc_id", "start", "stop"])
+            total, removed, kept, ranges = [], [], [], []
+            for text, starts in zip(batch.column("text"), batch.column("starts")):
+                words, cut = text.as_py().split(), None
+                total.append(len(words))
+                if starts.is_valid:
+                    at = np.sort(starts.values.to_numpy())
+                    gaps = np.flatnonzero(np.diff(at) > window)
+                    cut = [{"start": start, "stop": stop} for start, stop in zip(
+                        at[np.append(0, gaps + 1)].tolist(), (at[np.append(gaps, -1)] + window).tolist())]
+                    keep = np.ones(len(words), dtype=bool)
+                    for r in cut:
+                        keep[r["start"]:r["stop"]] = False
+                    words = [words[k] for k in np.flatnonzero(keep)]
+                ranges.append(cut)
+                removed.append(total[-1] - len(words))
+                kept.append(b" ".join(words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(total, type=pa.int64()), pa.array(removed, type=pa.int64()), pa.array(kept, type=pa.binary()),
+                 pa.array(ranges, type=pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))],
+                names=["doc_id", "n_words", "n_removed", "kept", "ranges"])
     return run
 
 
-def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the ranges out of the texts."""
-    for batch in batches:
-        total, removed, kept = [], [], []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges")):
-            words = text.as_py().split()
-            total.append(len(words))
-            if ranges.is_valid:
-                keep = np.ones(len(words), dtype=bool)
-                for r in ranges.as_py():
-                    keep[r["start"]:r["stop"]] = False
-                words = [words[k] for k in np.flatnonzero(keep)]
-            removed.append(total[-1] - len(words))
-            kept.append(b" ".join(words))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total, type=pa.int64()), pa.array(removed, type=pa.int64()),
-                                          pa.array(kept, type=pa.binary()), batch.column("ranges")],
-                                         names=["doc_id", "n_words", "n_removed", "kept", "ranges"])
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove words inside any run of ``window`` words that a document with a smaller id also holds.
 
     Reads ``doc_id`` and ``text``; returns one row per document: ``doc_id``, ``n_words``, ``n_removed``, ``kept`` (the words left,
-    joined by one space, as UTF-8 bytes) and ``ranges`` (removed words as ``start``, ``stop``; they may overlap; null if none).
+    joined by one space, as UTF-8 bytes) and ``ranges`` (removed words as ``start``, ``stop``; null if none).
     Windows are judged on the input.  A null text has no words.  Rows without doc_id neither lose words nor take any from
     others; rows that share an id never take words from each other.
     """
@@ -173,9 +156,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                  .where("low < high").select("phrase"))
     by_document = places.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     windows = texts.join(by_document, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        located_windows(window), "phrase long, doc_id long, first int, windows array<long>")
-    ranges = (windows.repartition("phrase").sortWithinPartitions("phrase", "doc_id")
-              .mapInArrow(repeated_ranges(window), "doc_id long, start int, stop int")
-              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")))
-    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
-        keep_first, "doc_id long, n_words long, n_removed long, kept binary, ranges array<struct<start: int, stop: int>>")
+        located_windows(window), "doc_id long, first int, windows array<long>").checkpoint()
+    single = windows.select("doc_id", "first", F.posexplode("windows").alias("at", "hash"))
+    owners = (single.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+              .where("owner < last").select("hash", "owner"))
+    repeated = (single.join(owners, "hash").where("owner < doc_id")
+                .groupBy("doc_id").agg(F.collect_list(F.col("first") + F.col("at")).alias("starts")))
+    return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+        keep_first(window), "doc_id long, n_words long, n_removed long, kept binary, ranges array<struct<start: int, stop: int>>")

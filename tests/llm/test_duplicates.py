@@ -110,6 +110,15 @@ def test_repeated_passages(spark):
     assert {r["doc_id"]: (r["n_words"], bytes(r["kept"])) for r in rows} == expected
 
 
+def test_no_task_gathers_the_windows_of_a_phrase(spark):
+    # Made-up texts: all hold one short line, each between words of its own.
+    line = " ".join("line%d" % k for k in range(8))
+    texts = [" ".join([*(f"a{k}x{n}" for n in range(45)), line, *(f"b{k}x{n}" for n in range(45))]) for k in range(50)]
+    cut = passages.remove_repeated_passages(documents(spark, enumerate([*texts, texts[0]])))
+    assert {r["doc_id"]: r["n_removed"] for r in cut.collect()} == {**dict.fromkeys(range(50), 0), 50: 98}
+    assert "hashpartitioning(phrase" not in cut._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables_without_rows_and_rows_without_id(spark):
     for operator in (exact.duplicate_groups, simhash.near_duplicate_groups, passages.remove_repeated_passages):
         assert operator(documents(spark, [])).count() == 0
