@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import bpe, embeddings, exact, language, mixing, passages, scoring, sharding, simhash, toxicity
+from cinelytics.llm import (bpe, embeddings, exact, language, mixing, negatives, passages, prefixes, quality, scoring, sharding, simhash, toxicity)
 from cinelytics.llm.texts import fold
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import read_table
@@ -91,3 +91,24 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 50 words or more that an earlier one holds."""
     cut = passages.remove_repeated_passages(read_table(spark, root, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = quality.fit_quality(docs, labels.where(fold() % 5 != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (fold() % 5 == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with every seventh vector's label moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, root, "embeddings").select(
+        "vec_id", moved.alias("label"), negatives.whole_vector(F.col("embedding"), 256).alias("vector"))
+    return negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of all conversations, rebuilt from the heads that families of twenty share."""
+    return prefixes.conversation_trie(read_table(spark, root, "conversations"), family=20, most_shared=4)
