@@ -7,6 +7,7 @@ decoding reverses that table.  A rank file holds one base64 token and its rank p
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -20,7 +21,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cinelytics.llm.texts import text_bytes
 
-CACHED_SPANS = 300_000
+CACHED_SPANS = 100_000
+PART = 100_000  # characters of a text encoded together
 # A space between two characters that are not white space always starts a new piece of the split pattern.
 INNER_SPACE = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
 
@@ -32,63 +34,85 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
 
 
-class Codec:
-    """Encoder and decoder of one rank file.
+def written(rank_file: bytes) -> dict[str, int]:
+    """The tokens of a rank file in the byte-level alphabet, with their ranks."""
+    shown = byte_characters()
+    return {"".join([shown[b] for b in base64.b64decode(token)]): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+class Encoder:
+    """Encoder of one rank file.
 
     Texts are encoded span by span, cut at single spaces between words, where no token can cross.  Spans seen
-    before come from a bounded cache, so the tokenizer library only meets the new ones of a batch.
+    before come from a bounded cache, so the tokenizer library only meets the new ones.  Long texts are taken part by
+    part, so their spans are never held together.
     """
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines())}
-        shown = byte_characters()
-        write = lambda token: "".join(shown[b] for b in token)
-        merges = [(write(token[:cut]), write(token[cut:]))
+        ranks = written(rank_file)
+        merges = [(token[:cut], token[cut:])
                   for token, rank in sorted(ranks.items(), key=lambda item: item[1]) for cut in range(1, len(token))
                   if max(ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)) < rank]
-        vocabulary = {write(token): rank for token, rank in ranks.items()}
-        self.tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
+        self.tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        byte_of = {c: b for b, c in enumerate(shown)}
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in vocabulary.items():
-            self.tokens[rank] = bytes(byte_of[c] for c in token)
-        self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        """Token ids of each text, special tokens read as plain text."""
-        if len(self.cache) > CACHED_SPANS:
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text, special tokens read as plain text."""
+        return np.frombuffer(b"".join([found for part in self.parts(text) for found in self.encode_part(part)]), dtype=np.int32)
+
+    def encode_part(self, part: str) -> list[bytes]:
+        first, *rest = INNER_SPACE.split(part)
+        spans = [first, *[" " + span for span in rest]]
+        new = list({span for span in spans if span not in self.cache})
+        if len(self.cache) + len(new) > CACHED_SPANS:
             self.cache.clear()
-        cut = [self.spans(text) for text in texts]
-        new = list({span for spans in cut for span in spans if span not in self.cache})
+            new = list(set(spans))
         for span, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.cache[span] = got.ids
-        for spans in cut:
-            yield [i for span in spans for i in self.cache[span]]
+            self.cache[span] = array("i", got.ids).tobytes()
+        return [self.cache[span] for span in spans]
 
     @staticmethod
-    def spans(text: str) -> list[str]:
-        if not text:
-            return []
-        first, *rest = INNER_SPACE.split(text)
-        return [first, *[" " + span for span in rest]]
+    def parts(text: str) -> Iterator[str]:
+        """Cut a text at inner spaces into parts of about ``PART`` characters."""
+        start = 0
+        while cut := INNER_SPACE.search(text, start + PART):
+            yield text[start:cut.start()]
+            start = cut.start()
+        yield text[start:]
+
 
-    def decode(self, ids: list[int]) -> bytes:
+class Decoder:
+    """The bytes of each token of a rank file, read back from the byte-level alphabet."""
+
+    def __init__(self, rank_file: bytes):
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        ranks = written(rank_file)
+        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = bytes([byte_of[c] for c in token])
+        self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
+
+    def decode(self, ids: np.ndarray) -> bytes:
         """The exact bytes of a token sequence; characters split over tokens come together again."""
-        return b"".join([self.tokens[i] for i in ids])
+        return b"".join([self.tokens[i] for i in ids.tolist()])
 
-    def offsets(self, text: bytes, ids: list[int]) -> np.ndarray:
+    def offsets(self, text: bytes, ids: np.ndarray) -> np.ndarray:
         """For each token, the character of the text in which its first byte lies."""
         starts = np.cumsum(np.concatenate([[0], self.lengths[ids]]))[:-1].astype(np.int64)
         character = np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80) - 1
         return character[starts].astype(np.int32)
 
 
-@lru_cache(maxsize=2)
-def codec(rank_file: bytes) -> Codec:
-    """One codec per worker process and vocabulary: building it takes over a second."""
-    return Codec(rank_file)
+@lru_cache(maxsize=1)
+def encoder(rank_file: bytes) -> Encoder:
+    """One encoder per worker process: building it takes over a second."""
+    return Encoder(rank_file)
+
+
+@lru_cache(maxsize=1)
+def decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
 
 
 def in_pieces(column: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
@@ -102,8 +126,9 @@ def in_pieces(column: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
         start = stop
 
 
-def encode(docs: DataFrame, rank_file: str, with_offsets: bool = False) -> DataFrame:
-    """Encode whole texts; returns ``doc_id``, ``ids`` and, if asked for, ``offsets`` (a token's first character).
+def encode(docs: DataFrame, rank_file: str, with_offsets: bool = False, with_decoded: bool = False) -> DataFrame:
+    """Encode whole texts; returns ``doc_id``, ``ids`` and, if asked for, ``offsets`` (a token's first character) and ``decoded``
+    (the bytes that the ids stand for, to compare with the text).
 
     ``rank_file`` is read where the job is started and sent to the tasks.  Null and empty texts have no ids; bytes
     that are no UTF-8 are read as U+FFFD.  Every row is encoded by itself, so repeated rows give repeated results.
@@ -111,22 +136,28 @@ def encode(docs: DataFrame, rank_file: str, with_offsets: bool = False) -> DataF
     vocabulary = Path(rank_file).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = codec(vocabulary)
+        made, back = encoder(vocabulary), decoder(vocabulary) if with_offsets or with_decoded else None
         for batch in batches:
             done = 0
-            for piece in in_pieces(batch.column("text")):
+            for piece in in_pieces(batch.column("text"), most=2_000_000):
                 texts = [t.as_py().decode("utf-8", "replace") for t in piece]
-                ids = list(made.encode(texts))
-                columns = [batch.column("doc_id")[done:done + len(piece)], pa.array(ids, type=pa.list_(pa.int32()))]
+                ids = [made.encode(t) for t in texts]
+                columns = {"doc_id": batch.column("doc_id")[done:done + len(piece)], "ids": number_lists(ids)}
                 if with_offsets:
-                    starts = [made.offsets(t.encode(), i) for t, i in zip(texts, ids)]
-                    columns.append(pa.array(starts, type=pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "offsets"][:len(columns)])
+                    columns["offsets"] = number_lists([back.offsets(t.encode(), i) for t, i in zip(texts, ids)])
+                if with_decoded:
+                    columns["decoded"] = pa.array([back.decode(i) for i in ids], type=pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
                 done += len(piece)
 
     rows = docs.select("doc_id", text_bytes().alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>" + ", offsets array<int>" * with_offsets)
+    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>" + ", offsets array<int>" * with_offsets + ", decoded binary" * with_decoded)
+
+
+def number_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(rows))
 
 
 def decode(ids: Column, rank_file: str) -> Column:
@@ -135,6 +166,6 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        made = codec(vocabulary)
-        return pa.array([made.decode(r.values.to_pylist()) if r.is_valid else None for r in rows], type=pa.binary())
+        made = decoder(vocabulary)
+        return pa.array([made.decode(r.values.to_numpy()) if r.is_valid else None for r in rows], type=pa.binary())
     return decoded(ids)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.llm import (bpe, embeddings, exact, language, mixing, negatives, passages, prefixes, quality, scoring, sharding, simhash, toxicity)
-from cinelytics.llm.texts import fold
+from cinelytics.llm.texts import fold, text_bytes
 from cinelytics.session import new_run_dir
 from cinelytics.sources.tables import read_table
 
@@ -34,23 +34,20 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     ids = F.col("ids")
-    return bpe.encode(read_table(spark, root, "documents"), rank_file()).select(
+    return bpe.encode(read_table(spark, root, "documents"), rank_file(), with_decoded=True).select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, rank_file()), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Grow a layout of six shards to eight of equal bytes; reads the result back from the written shards."""
+    """Grow a layout of six shards to eight of equal bytes; returns every document with its place in the new layout."""
     docs = read_table(spark, root, "documents").select(
         "doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(6)).alias("shard"))
     folder = new_run_dir(spark, "shards")
-    sharding.reshard(docs, folder, shards=8)
-    written = spark.read.parquet(folder).select(
-        "doc_id", "size", F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("text_crc32"), "old", "block",
-        "slot_base", "shard")
-    return sharding.shard_slots(written).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    placed = sharding.whole_layout(docs, sharding.reshard(docs, folder, shards=8), folder)
+    return placed.select(
+        "doc_id", "size", F.crc32(text_bytes()).alias("text_crc32"), F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
+        "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:

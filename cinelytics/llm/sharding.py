@@ -75,21 +75,26 @@ def place_blocks(blocks: list[tuple[int, int, int]], shards: int) -> dict[tuple[
     return placed
 
 
+def in_blocks(rows: DataFrame, old_shard: str) -> DataFrame:
+    """Rows with their size, old shard and block."""
+    return rows.select("doc_id", "text", F.coalesce(F.col(old_shard).cast("int"), F.lit(0)).alias("old"),
+                       F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(BLOCKS)).cast("int").alias("block"),
+                       (F.octet_length(text_bytes()) + 1).cast("long").alias("size"))
+
+
 def reshard(rows: DataFrame, folder: str, shards: int, old_shard: str = "shard") -> DataFrame:
     """Move ``rows`` from their ``old_shard`` to ``shards`` shards of nearly equal bytes and write those that change.
 
     Reads ``doc_id``, ``text`` and the integer column ``old_shard``; a row's size is its UTF-8 bytes plus 1, and a null
-    text has none.  Rows without an old shard count as shard 0, those without doc_id share one block.  Writes ``doc_id``,
-    ``text``, ``size``, ``block`` and ``slot_base`` below ``folder`` as ``shard=N/``, for the shards that gain or lose a
+    text has none.  Rows without an old shard count as shard 0, those without doc_id share one block, as do repeated rows.
+    An empty table gives an empty placement.  Writes ``doc_id``, ``text``, ``size``, ``block`` and ``slot_base`` below ``folder`` as ``shard=N/``, for the shards that gain or lose a
     block; returns the placement: ``old``, ``block``, ``shard``, ``changed``, ``slot_base``.  ``slot_base`` is the number of
     rows in the blocks before this one in its shard.
 
     Only the sums of the blocks, at most ``BLOCKS`` rows per old shard, leave the cluster, whatever the size of the data.
     """
     spark = rows.sparkSession
-    sized = rows.select("doc_id", "text", F.coalesce(F.col(old_shard).cast("int"), F.lit(0)).alias("old"),
-                        F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(BLOCKS)).cast("int").alias("block"),
-                        (F.octet_length(text_bytes()) + 1).cast("long").alias("size"))
+    sized = in_blocks(rows, old_shard)
     found = sized.groupBy("old", "block").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     placed = place_blocks([(r["old"], r["block"], r["size"]) for r in found], shards)
     changed = {s for (old, _), new in placed.items() if old != new for s in (old, new)}
@@ -106,7 +111,12 @@ def reshard(rows: DataFrame, folder: str, shards: int, old_shard: str = "shard")
     return moves
 
 
-def shard_slots(written: DataFrame) -> DataFrame:
-    """Number the rows of written shards without gaps: a place in the block after the rows of the blocks before."""
+def whole_layout(rows: DataFrame, moves: DataFrame, folder: str, old_shard: str = "shard") -> DataFrame:
+    """All rows after ``reshard(rows, folder)``: those written below ``folder``, and those of shards that did not change,
+    which stay where ``rows`` has them.  Adds ``slot``, a row's number in its shard without gaps."""
+    written = rows.sparkSession.read.schema(
+        "doc_id long, text string, size long, old int, block int, slot_base long, shard int").parquet(folder)
+    stayed = in_blocks(rows, old_shard).join(F.broadcast(moves.where("NOT changed")), ["old", "block"])
     inside = Window.partitionBy("old", "block").orderBy("doc_id")
-    return written.withColumn("slot", F.col("slot_base") + F.row_number().over(inside) - 1)
+    return (written.unionByName(stayed.select(*written.columns))
+            .withColumn("slot", F.col("slot_base") + F.row_number().over(inside) - 1))

@@ -33,6 +33,24 @@ def test_tokens_equal_another_library_and_decode_exactly(spark):
     assert bpe.encode(odd_documents(spark), path).count() == len(ODD_TEXTS) + 2
 
 
+def test_tokens_of_long_texts_in_bounded_memory(spark, monkeypatch):
+    path = jobs.rank_file()
+    draw = np.random.default_rng(1)
+    words = ["".join(map(chr, draw.integers(97, 123, 6))) for _ in range(4000)]
+    text = " ".join(words) + "  \n " + "z" * 3000 + " end"
+    with open(path, "rb") as file:
+        vocabulary = file.read()
+    whole = bpe.Encoder(vocabulary)
+    monkeypatch.setattr(bpe, "PART", 500)
+    monkeypatch.setattr(bpe, "CACHED_SPANS", 300)
+    small = bpe.Encoder(vocabulary)
+    assert len(list(small.parts(text))) > 20
+    assert small.encode(text).tolist() == whole.encode(text).tolist() and len(small.cache) <= 300
+    assert bpe.Decoder(vocabulary).decode(small.encode(text)) == text.encode()
+    got = bpe.encode(documents(spark, [(1, text), (2, None)]), path, with_decoded=True).collect()
+    assert {r["doc_id"]: bytes(r["decoded"]) for r in got} == {1: text.encode(), 2: b""}
+
+
 def test_mix_meets_targets(spark):
     sources = ["a", "b", "c", "d", None]
     rows = [(k, "w " * (k % 17), "en", sources[min(k % 9, 4)]) for k in range(900)]
@@ -75,8 +93,7 @@ def test_flow_moves_the_fewest_bytes():
 def test_reshard_writes_only_changed_shards(spark, scratch):
     rows = documents(spark, [(k, "é" * (k % 50)) for k in range(2000)] + [(None, None)])
     rows = rows.withColumn("shard", F.when(F.col("doc_id") % 2 == 0, 0).when(F.col("doc_id") % 4 == 1, 1))
-    sharding.reshard(rows, scratch + "/a", shards=4)
-    got = sharding.shard_slots(spark.read.parquet(scratch + "/a")).toPandas()
+    got = sharding.whole_layout(rows, sharding.reshard(rows, scratch + "/a", shards=4), scratch + "/a").toPandas()
     assert len(got) == 2001 and sorted(got.doc_id.dropna()) == list(range(2000))
     assert got.groupby("shard")["size"].sum().agg(lambda s: s.max() - s.min()) <= 101
     for _, shard in got.groupby("shard"):
@@ -86,6 +103,22 @@ def test_reshard_writes_only_changed_shards(spark, scratch):
     assert moves.where("changed").count() < moves.count() or moves.where("old <> shard").count() <= 8
 
 
+@pytest.mark.parametrize("count", [0, 1, 8, 5000])
+def test_every_document_has_a_place(spark, tmp_path, count):
+    texts = {k: None if k % 50 == 3 else "é" * (k % 40) for k in range(count)}
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.resharded_documents(spark, str(tmp_path)).collect()
+    size = {k: len((t or "").encode()) + 1 for k, t in texts.items()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in got} == {k: (size[k], zlib.crc32((t or "").encode())) for k, t in texts.items()}
+    assert len(got) == count and all(r["law"] == "bytes" and 0 <= r["shard"] < 8 for r in got)
+    shards = {}
+    for r in got:
+        shards.setdefault(r["shard"], []).append((r["slot"], r["size"]))
+    assert all(sorted(slot for slot, _ in held) == list(range(len(held))) for held in shards.values())
+    loads = [sum(s for _, s in shards.get(k, [])) for k in range(8)]
+    assert max(loads) - min(loads) <= 2 * max(size.values(), default=0)
+
+
 def test_vectors_against_all_cosines(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE_ROWS", 40)
     draw = np.random.default_rng(5)
