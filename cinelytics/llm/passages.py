@@ -4,7 +4,8 @@ Any two equal windows of ``window`` words select the same short phrase in them,
 enough to count selected phrases: those that occur in several documents recur.  Documents with such phrases stream
 through Aho-Corasick automata over word numbers.  An automaton holds the recurring phrases of the documents it reads and
 no others, so automata stay small and every document is read by one of them, however many phrases recur in the corpus.
-Of each window around the phrases located, the document with the smallest id keeps its words.
+Of each window around the phrases located, the document with the smallest id keeps its words.  Windows count as equal when
+the hashes of the phrase and of the whole window both are.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.llm.bpe import in_pieces
 from cinelytics.llm.texts import text_bytes
-from cinelytics.session import shared_dir
+from cinelytics.session import new_run_dir
 
 PHRASE = 8
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -81,49 +83,63 @@ def phrase_places(window: int):
     return run
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress every text, as whole texts are what a shuffle mostly carries."""
+    small = zstandard.ZstdCompressor(level=3, write_checksum=False)
+    for batch in batches:
+        texts = pa.array([small.compress(t.as_buffer()) for t in batch.column("text")], type=pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], names=["doc_id", "packed"])
+
+
+def unpacked_words(packed: pa.Array) -> Iterator[list[bytes]]:
+    whole = zstandard.ZstdDecompressor()
+    for text in packed:
+        yield whole.decompress(text.as_buffer()).split()
+
+
 def located_windows(window: int):
     """Windows around recurring phrases: per phrase located, the hashes of the windows that select it, from ``first`` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for piece in in_pieces(batch.column("text")):
+            for piece in in_pieces(batch.column("packed"), most=2_000_000):
                 ids = batch.column("doc_id")[done:done + len(piece)].to_pylist()
                 recurring = batch.column("places")[done:done + len(piece)]
                 done += len(piece)
-                texts = [word_hashes(t.as_py().split()) for t in piece]
+                texts = [word_hashes(words) for words in unpacked_words(piece)]
                 numbers = [(t & np.uint64(0xFFFFFFFF)).tolist() for t in texts]
                 automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
                 for words, places in zip(numbers, recurring):
                     for at in places.as_py():
                         automaton.add_word(tuple(words[at:at + PHRASE]), PHRASE)
                 automaton.make_automaton()
-                out: tuple[list, list, list] = ([], [], [])
+                out: tuple[list, ...] = ([], [], [], [])
                 for doc_id, words, number in zip(ids, texts, numbers):
                     located = np.zeros(len(words), dtype=bool)
                     located[[end - length + 1 for end, length in automaton.iter(tuple(number))]] = True
-                    chosen = selected_phrases(words, window)[1]
+                    phrases, chosen = selected_phrases(words, window)
                     hashes = run_hashes(words, window).view(np.int64)
                     edges = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
                     for first, last in zip(edges[:-1], edges[1:]):
                         if located[chosen[first]]:
-                            for column, value in zip(out, (doc_id, first, hashes[first:last])):
+                            for column, value in zip(out, (doc_id, phrases.view(np.int64)[chosen[first]], first, hashes[first:last])):
                                 column.append(value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[0], type=pa.int64()), pa.array(out[1], type=pa.int32()),
-                     pa.array(out[2], type=pa.list_(pa.int64()))], names=["doc_id", "first", "windows"])
+                    [pa.array(c, type=t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())))],
+                    names=["doc_id", "phrase", "first", "windows"])
     return run
 
 
 def keep_first(window: int):
-    """Cut the repeated windows, given by the words they start at, out of the texts."""
+    """Cut the repeated windows, given as runs of words that they start at, out of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept, ranges = [], [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
-                words, cut = text.as_py().split(), None
+            for words, starts in zip(unpacked_words(batch.column("packed")), batch.column("starts")):
+                cut = None
                 total.append(len(words))
                 if starts.is_valid:
-                    at = np.sort(starts.values.to_numpy())
+                    at = np.unique(np.concatenate([np.arange(run["first"], run["first"] + run["count"]) for run in starts.as_py()]))
                     gaps = np.flatnonzero(np.diff(at) > window)
                     cut = [{"start": start, "stop": stop} for start, stop in zip(
                         at[np.append(0, gaps + 1)].tolist(), (at[np.append(gaps, -1)] + window).tolist())]
@@ -149,18 +165,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Windows are judged on the input.  A null text has no words.  Rows without doc_id neither lose words nor take any from
     others; rows that share an id never take words from each other.
     """
-    shared_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "passages")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = docs.select("doc_id", text_bytes().alias("text"))
-    places = texts.where("doc_id IS NOT NULL").mapInArrow(phrase_places(window), "doc_id long, phrase long, place int").checkpoint()
+    places = stored(texts.where("doc_id IS NOT NULL").mapInArrow(phrase_places(window), "doc_id long, phrase long, place int"), "places")
     recurring = (places.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                  .where("low < high").select("phrase"))
     by_document = places.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    windows = texts.join(by_document, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        located_windows(window), "doc_id long, first int, windows array<long>").checkpoint()
-    single = windows.select("doc_id", "first", F.posexplode("windows").alias("at", "hash"))
-    owners = (single.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner < last").select("hash", "owner"))
-    repeated = (single.join(owners, "hash").where("owner < doc_id")
-                .groupBy("doc_id").agg(F.collect_list(F.col("first") + F.col("at")).alias("starts")))
-    return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    # Dealt by id and kept so, the texts are shuffled once for both joins.
+    dealt = (texts.mapInArrow(pack, "doc_id long, packed binary")
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id").checkpoint())
+    regions = stored(dealt.join(by_document, "doc_id").select("doc_id", "packed", "places").mapInArrow(
+        located_windows(window), "doc_id long, phrase long, first int, windows array<long>").withColumn("content", F.xxhash64("windows")), "regions")
+
+    # All windows around a phrase are often shared at once: then one row stands for them.
+    contents = stored(regions.groupBy("phrase", "content").agg(F.min("doc_id").alias("owner")), "contents")
+    held = regions.join(contents, ["phrase", "content"])
+    copied = held.where("owner < doc_id").select("doc_id", F.struct("first", F.size("windows").alias("count")).alias("run"))
+    # Where a phrase stands in different surroundings, single windows are compared between the first holders of each.
+    several = contents.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
+    single = held.where("owner = doc_id").join(several, "phrase").select("doc_id", "phrase", "first", F.posexplode("windows").alias("at", "hash"))
+    owners = (single.groupBy("phrase", "hash").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last"))
+              .where("before < last").select("phrase", "hash", "before"))
+    shared = single.join(owners, ["phrase", "hash"]).where("before < doc_id").select(
+        "doc_id", F.struct((F.col("first") + F.col("at")).alias("first"), F.lit(1).alias("count")).alias("run"))
+    repeated = copied.unionByName(shared).groupBy("doc_id").agg(F.collect_list("run").alias("starts"))
+    return dealt.join(repeated, "doc_id", "left").select("doc_id", "packed", "starts").mapInArrow(
         keep_first(window), "doc_id long, n_words long, n_removed long, kept binary, ranges array<struct<start: int, stop: int>>")
