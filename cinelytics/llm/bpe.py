@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cinelytics.llm.texts import text_bytes
 
-CACHED_SPANS = 100_000
+CACHED_SPANS = 400_000
 PART = 100_000  # characters of a text encoded together
 # A space between two characters that are not white space always starts a new piece of the split pattern.
 INNER_SPACE = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")

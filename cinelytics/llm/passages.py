@@ -176,23 +176,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     recurring = (places.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                  .where("low < high").select("phrase"))
     by_document = places.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    # Dealt by id and kept so, the texts are shuffled once for both joins.
-    dealt = (texts.mapInArrow(pack, "doc_id long, packed binary")
-             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id").checkpoint())
-    regions = stored(dealt.join(by_document, "doc_id").select("doc_id", "packed", "places").mapInArrow(
-        located_windows(window), "doc_id long, phrase long, first int, windows array<long>").withColumn("content", F.xxhash64("windows")), "regions")
+    packed = texts.mapInArrow(pack, "doc_id long, packed binary")
+    regions = stored(packed.join(by_document, "doc_id").select("doc_id", "packed", "places").mapInArrow(
+        located_windows(window), "doc_id long, phrase long, first int, windows array<long>").select("*", F.size("windows").alias("count"), F.xxhash64("windows").alias("content")), "regions")
 
     # All windows around a phrase are often shared at once: then one row stands for them.
     contents = stored(regions.groupBy("phrase", "content").agg(F.min("doc_id").alias("owner")), "contents")
     held = regions.join(contents, ["phrase", "content"])
-    copied = held.where("owner < doc_id").select("doc_id", F.struct("first", F.size("windows").alias("count")).alias("run"))
+    copied = held.where("owner < doc_id").select("doc_id", F.struct("first", "count").alias("run"))
     # Where a phrase stands in different surroundings, single windows are compared between the first holders of each.
     several = contents.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
-    single = held.where("owner = doc_id").join(several, "phrase").select("doc_id", "phrase", "first", F.posexplode("windows").alias("at", "hash"))
+    single = stored(held.where("owner = doc_id").join(several, "phrase").select(
+        "doc_id", "phrase", "first", F.posexplode("windows").alias("at", "hash")), "windows")
     owners = (single.groupBy("phrase", "hash").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last"))
               .where("before < last").select("phrase", "hash", "before"))
     shared = single.join(owners, ["phrase", "hash"]).where("before < doc_id").select(
         "doc_id", F.struct((F.col("first") + F.col("at")).alias("first"), F.lit(1).alias("count")).alias("run"))
     repeated = copied.unionByName(shared).groupBy("doc_id").agg(F.collect_list("run").alias("starts"))
-    return dealt.join(repeated, "doc_id", "left").select("doc_id", "packed", "starts").mapInArrow(
+    return packed.join(repeated, "doc_id", "left").select("doc_id", "packed", "starts").mapInArrow(
         keep_first(window), "doc_id long, n_words long, n_removed long, kept binary, ranges array<struct<start: int, stop: int>>")
