@@ -2,6 +2,8 @@
 
     spark-submit -m cinelytics content_popularity /data/tables /data/out/popularity --format parquet
     python -m cinelytics --list
+
+``fill_warehouse`` takes a warehouse folder as its output and fills the declared tables there.
 """
 
 from __future__ import annotations
@@ -9,10 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cinelytics.plans import aggregates, engagement, features, intake, maintenance, model, serving, streams
+from cinelytics.plans import aggregates, engagement, features, intake, maintenance, model, serving, streams, warehouse
 from cinelytics.session import build_session
 
-JOB_MODULES = [aggregates, features, intake, serving, model, streams, engagement, maintenance]
+JOB_MODULES = [aggregates, features, intake, serving, model, streams, engagement, maintenance, warehouse]
 
 
 def available_jobs() -> dict:
@@ -42,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables and args.output) or args.job not in jobs:
         parser.error("give a known job, a tables folder and an output path (see --list)")
     spark = build_session(app_name=f"cinelytics-{args.job}")
+    if args.job == "fill_warehouse":
+        warehouse.fill_warehouse(spark, args.tables, args.output).show(truncate=False)
+        return 0
     result = jobs[args.job](spark, args.tables)
     result.write.mode("overwrite").format(args.format).option("header", "true").save(args.output)
     return 0

@@ -63,6 +63,20 @@ TOPIC_MESSAGES = _struct(("topic", _S), ("topic_partition", _I), ("msg_offset",
 REC_ENTRY = T.StructType([T.StructField("content_id", _I), T.StructField("score", _D)])
 REC_LIST = T.ArrayType(REC_ENTRY)
 
+# Stored results of the feature, aggregate and recommendation jobs.
+INTERACTIONS = _struct(
+    ("user_id", _I), ("content_id", _I), ("implicit_score", _D), ("watch_count", _L), ("avg_completion_pct", _D),
+    ("click_count", _L), ("explicit_rating", _D), ("last_interaction", _TS), ("processed_time", _TS))
+USER_PROFILES = _struct(
+    ("user_id", _I), ("total_watch_mins", _D), ("total_content_seen", _L), ("avg_rating_given", _D),
+    ("favourite_genre", _S), ("favourite_device", _S), ("activity_score", _D), ("last_active", _TS))
+USER_RECOMMENDATIONS = _struct(("user_id", _I), ("recommendations", REC_LIST), ("generated_at", _TS))
+CONTENT_POPULARITY = _struct(
+    ("content_id", _I), ("total_watches", _L), ("avg_rating", _D), ("total_clicks", _L), ("popularity_rank", _I),
+    ("trend_score", _D), ("computed_date", T.DateType()))
+GENRE_TRENDS = _struct(
+    ("genre", _S), ("total_watches", _L), ("avg_rating", _D), ("unique_users", _L), ("computed_date", T.DateType()))
+
 API_SUBMISSIONS = T.StructType([
     T.StructField("request_id", _L), T.StructField("endpoint", _S), T.StructField("received_at", _TS),
     T.StructField("body", _S)])

@@ -82,50 +82,3 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 def count_rows(df: DataFrame) -> int:
     """Row count as one aggregate job (no rows are brought to the driver)."""
     return int(df.select(F.count(F.lit(1)).alias("n")).first()["n"])
-
-
-# Declared tables of a warehouse: name -> (DDL columns, partition column or None).
-TABLE_DDL = {
-    "raw.watch_events": ("event_id STRING, user_id INT, content_id INT, watch_status STRING, "
-                         "watch_duration_mins INT, total_duration_mins INT, completion_pct DOUBLE, device STRING, "
-                         "timestamp STRING, ingestion_time TIMESTAMP, ingestion_date DATE", "ingestion_date"),
-    "raw.click_events": ("event_id STRING, user_id INT, content_id INT, action STRING, source_page STRING, "
-                         "session_id STRING, timestamp STRING, ingestion_time TIMESTAMP, ingestion_date DATE",
-                         "ingestion_date"),
-    "raw.rating_events": ("event_id STRING, user_id INT, content_id INT, rating DOUBLE, review_text STRING, "
-                          "timestamp STRING, ingestion_time TIMESTAMP, ingestion_date DATE", "ingestion_date"),
-    "raw.search_events": ("event_id STRING, user_id INT, query STRING, results_count INT, clicked_result_id INT, "
-                          "timestamp STRING, ingestion_time TIMESTAMP, ingestion_date DATE", "ingestion_date"),
-    "features.user_content_interactions": (
-        "user_id INT, content_id INT, implicit_score DOUBLE, watch_count BIGINT, avg_completion_pct DOUBLE, "
-        "click_count BIGINT, explicit_rating DOUBLE, last_interaction TIMESTAMP, processed_time TIMESTAMP", None),
-    "features.user_profiles": (
-        "user_id INT, total_watch_mins DOUBLE, total_content_seen BIGINT, avg_rating_given DOUBLE, "
-        "favourite_genre STRING, favourite_device STRING, activity_score DOUBLE, last_active TIMESTAMP", None),
-    "aggregates.user_recommendations": (
-        "user_id INT, recommendations ARRAY<STRUCT<content_id: INT, score: DOUBLE>>, generated_at TIMESTAMP", None),
-    "aggregates.content_popularity": (
-        "content_id INT, total_watches BIGINT, avg_rating DOUBLE, total_clicks BIGINT, popularity_rank INT, "
-        "trend_score DOUBLE, computed_date DATE", "computed_date"),
-    "aggregates.genre_trends": (
-        "genre STRING, total_watches BIGINT, avg_rating DOUBLE, unique_users BIGINT, computed_date DATE",
-        "computed_date"),
-}
-
-
-def create_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
-    """Declare the three namespaces and nine tables of a warehouse, idempotently.
-
-    Each table is a Parquet table at ``root/<namespace>/<table>``; running this
-    again changes nothing.  Returns the qualified table names.
-    """
-    names = []
-    for qualified, (columns, partition) in TABLE_DDL.items():
-        namespace, table = qualified.split(".")
-        db = f"{prefix}{namespace}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root.rstrip('/')}/{namespace}'")
-        partitioned = f" PARTITIONED BY ({partition})" if partition else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({columns}) USING parquet{partitioned} "
-                  f"LOCATION '{root.rstrip('/')}/{namespace}/{table}'")
-        names.append(f"{db}.{table}")
-    return names
