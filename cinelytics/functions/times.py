@@ -22,7 +22,8 @@ def event_time(text: Column) -> Column:
     Text without an offset is read as UTC (the session time zone must be UTC).
     Shapes Spark would also accept, such as a bare year, are rejected first.
     """
-    return F.when(text.rlike(ISO_DATE_OPTIONAL_TIME), F.try_to_timestamp(text))
+    with_seconds = F.regexp_replace(text, r"^(.{16})(Z|[+-].*)$", "$1:00$2")  # Spark wants seconds before an offset
+    return F.when(text.rlike(ISO_DATE_OPTIONAL_TIME), F.try_to_timestamp(with_seconds))
 
 
 def is_full_iso_timestamp(text: Column) -> Column:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.times import event_time, utc_day
+from cinelytics.operators.asof import asof_latest
 from cinelytics.operators.cleansing import WATCH_STATUSES
+from cinelytics.operators.serving import DAY_TTL_SECONDS, cut_list, live_posts
 
 
 def completion_funnel(watch: DataFrame) -> DataFrame:
@@ -96,6 +98,52 @@ def device_mix_daily(watch: DataFrame) -> DataFrame:
     return per_device.withColumn("minute_share", F.when(day_total > 0, F.col("minutes") / day_total))
 
 
+def device_families(watch: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The daily device mix by family: a device text takes the family that the register gives its spelling.
+
+    Texts are compared in lower case without padding.  Of several entries for a spelling the one with the smallest alias_id
+    counts; a text that is not registered is its own family, and NULL devices are one group.
+    """
+    told = lambda column: F.lower(F.trim(F.col(column)))
+    families = aliases.groupBy(told("spelling").alias("device")).agg(F.min_by("family", "alias_id").alias("_family"))
+    rows = watch.select(F.to_date(event_time(F.col("timestamp"))).alias("event_day"), told("device").alias("device"), "watch_duration_mins")
+    # Reduced per day and device text first, so the register meets few rows.
+    per_text = rows.where(F.col("event_day").isNotNull()).groupBy("event_day", "device").agg(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("watch_duration_mins"), F.lit(0)).alias("minutes"))
+    mix = (per_text.join(families, "device", "left").groupBy("event_day", F.coalesce("_family", "device").alias("family"))
+           .agg(F.sum("events").alias("events"), F.sum("minutes").alias("minutes")))
+    day = F.sum("minutes").over(Window.partitionBy("event_day"))
+    return mix.withColumn("share", F.when(day != 0, F.col("minutes") / day))
+
+
+def recommendation_conversion(requests: DataFrame, posts: DataFrame, watch: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per day of request: served lists, titles shown, and how many of them the user went on to click or watch.
+
+    An entry is shown from the request until its list expires.  The latest event before that end tells whether one fell
+    in between, so an entry counts once however many events match, and no entry is paired with all of a user's events.
+    """
+    found = live_posts(requests, posts)
+    end = F.col("post.posted_at") + F.expr(f"INTERVAL {DAY_TTL_SECONDS} SECONDS")
+    served = found.select("request_id", "user_id", "requested_at", "live", end.alias("ends_at"),
+                          F.when(F.col("live"), cut_list(F.col("post.recs"), F.col("top_n"))).alias("shown"))
+    entries = served.select("user_id", "requested_at", F.explode("shown").alias("entry"),
+                            (F.col("ends_at") - F.expr("INTERVAL 1 MICROSECOND")).alias("last_moment"))
+    pair = lambda title: F.when(title.isNotNull(), F.struct(F.col("user_id").cast("int").alias("user_id"), title.cast("int").alias("content_id")))
+    followed = entries.select("requested_at", "last_moment", pair(F.col("entry.content_id")).alias("pair"))
+    for name, events in (("clicked", clicks), ("watched", watch)):
+        times = events.where("user_id IS NOT NULL AND content_id IS NOT NULL").select(
+            pair(F.col("content_id")).alias("pair"), event_time(F.col("timestamp")).alias("happened_at")).distinct()
+        followed = asof_latest(followed, times, key="pair", left_time="last_moment", right_time="happened_at",
+                               right_value=F.col("happened_at"), value_name=name)
+    day = F.to_date("requested_at").alias("request_day")
+    hit = lambda name: F.count(F.when(F.col(name) >= F.col("requested_at"), 1)).alias(name)
+    shown = followed.groupBy(day).agg(F.count(F.lit(1)).alias("shown"), hit("clicked"), hit("watched"))
+    asked = served.groupBy(day).agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("live"), 1)).alias("served"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (asked.join(shown, "request_day", "left").select("request_day", "requests", "served", count("shown"), count("clicked"), count("watched"))
+            .withColumn("watch_rate", F.when(F.col("shown") > 0, F.col("watched") / F.col("shown"))))
+
+
 def lookup_sources_daily(served: DataFrame, requests: DataFrame, active_users: DataFrame) -> DataFrame:
     """Per UTC request day: look-ups, answers from the cache and from the fallback list, the
     fallback share, and look-ups by users with no events at all."""

@@ -45,8 +45,3 @@ def row_counts(outputs: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("output"), "rows")
              for name, df in outputs.items()]
     return reduce(DataFrame.unionByName, parts)
-
-
-def preview(recommendations: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` recommendation rows by user id, for a quick look at a run's output."""
-    return recommendations.orderBy(F.col("user_id").asc_nulls_last()).limit(n)

@@ -69,6 +69,12 @@ def _post_as_of(requests: DataFrame, posts: DataFrame) -> DataFrame:
                        right_value=F.struct("recs", "posted_at"), right_order=["post_id"], value_name="post")
 
 
+def live_posts(requests: DataFrame, posts: DataFrame, ttl_seconds: int = DAY_TTL_SECONDS) -> DataFrame:
+    """Each request with the user's latest ``post`` at or before it, and whether that is still ``live``."""
+    expires = _ttl(F.col("post.posted_at"), ttl_seconds)
+    return _post_as_of(requests, posts).withColumn("live", F.col("post").isNotNull() & (F.col("requested_at") < expires))
+
+
 def lookup(requests: DataFrame, posts: DataFrame) -> DataFrame:
     """Each request answered from the user's latest post at or before it, cut to ``top_n``,
     scores to four places (halves to even); expiry is ignored."""
@@ -90,8 +96,7 @@ def popular_fallback(popularity: DataFrame, max_n: Column) -> Column:
 def serve(requests: DataFrame, posts: DataFrame, popularity: DataFrame,
           ttl_seconds: int = DAY_TTL_SECONDS) -> DataFrame:
     """Serve each request from the live cached list, else from the popular-titles fallback."""
-    found = _post_as_of(requests, posts)
-    live = F.col("post").isNotNull() & (F.col("requested_at") < _ttl(F.col("post.posted_at"), ttl_seconds))
+    found, live = live_posts(requests, posts, ttl_seconds), F.col("live")
     fallback = popular_fallback(popularity, requests.select(F.max("top_n")).scalar())
     return found.select(
         "request_id", "user_id",
@@ -109,3 +114,14 @@ def enrich_lists(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     return (flat.join(names, flat["content_id"] == names["_cid"], "left")
             .select("post_id", "user_id", "position", "content_id", "score", "content_name", "genre",
                     "catalog_rating"))
+
+
+def review_lists(lists: DataFrame, catalog: DataFrame, known: DataFrame) -> DataFrame:
+    """Generated lists laid out for a look before publishing: one row per entry with the title's name and genre, and whether
+    the user has already watched, clicked or rated it (the pairs in ``known``)."""
+    flat = lists.select("user_id", F.posexplode("recommendations").alias("pos", "e")).select(
+        "user_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("e.content_id").alias("content_id"), F.col("e.score").alias("score"))
+    names = catalog.select(F.col("content_id").cast("int").alias("content_id"), "content_name", "genre")
+    pairs = known.select("user_id", "content_id").distinct().withColumn("_known", F.lit(True))
+    return (flat.join(pairs, ["user_id", "content_id"], "left").join(names, "content_id", "left").select(
+        "user_id", "position", "content_id", "score", "content_name", "genre", F.col("_known").isNotNull().alias("already_seen")))

@@ -40,7 +40,8 @@ def _integer(value: Column) -> Column:
     with an optional sign; NULL when it is none of these or does not fit INT."""
     text = F.try_variant_get(value, "$", "string")
     number = F.try_variant_get(value, "$", "double")
-    from_number = F.when(_is_number(value) & text.rlike(_WHOLE) & number.between(INT_MIN, INT_MAX), number.cast("int"))
+    whole = F.when(_type(value).isin("DOUBLE", "FLOAT"), number == F.floor(number)).otherwise(text.rlike(_WHOLE))
+    from_number = F.when(_is_number(value) & number.between(INT_MIN, INT_MAX) & whole, number.cast("int"))
     from_text = F.when((_type(value) == "STRING") & text.rlike(_DIGITS), text.try_cast("int"))
     return F.coalesce(from_number, from_text)
 
@@ -66,7 +67,8 @@ def _validate(requests: DataFrame, endpoint: str, spec: list[tuple[str, str, str
     JSON null gives NULL).
     """
     bodies = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))  # text after the object is no JSON array
-    body = F.when(F.try_variant_get(bodies, "$[1]", "variant").isNull(), F.try_variant_get(bodies, "$[0]", "variant"))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}"))).isNotNull()  # nor text that closes the array itself
+    body = F.when(F.try_variant_get(bodies, "$[1]", "variant").isNull() & alone, F.try_variant_get(bodies, "$[0]", "variant"))
     is_object = F.coalesce(_type(body).startswith("OBJECT"), F.lit(False))
     parsed, errors = [], []
     for name, kind, presence in spec:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cinelytics.operators import engagement as en
 from cinelytics.operators import popularity as pop
 from cinelytics.operators import serving as sv
+from cinelytics.operators import similarity as sm
 from cinelytics.plans import defaults as d
 from cinelytics.plans.features import EVENT_TIME_SQL
 from cinelytics.plans.inputs import Tables
-from cinelytics.plans.serving import SERVE_RECOMMENDATIONS_SQL
+from cinelytics.plans.serving import MATCHED_POSTS_SQL, SERVE_RECOMMENDATIONS_SQL
 
 COMPLETION_FUNNEL_SQL = """
 SELECT content_id,
@@ -95,6 +96,60 @@ SELECT day, count(*) AS requests, count(*) FILTER (WHERE source = 'cache') AS fr
 FROM r GROUP BY day"""
 
 
+DEVICE_FAMILIES_SQL = f"""
+WITH a AS (SELECT lower(trim(spelling)) AS device, arg_min(family, alias_id) AS family FROM device_aliases GROUP BY 1),
+r AS (SELECT CAST({EVENT_TIME_SQL.format(col='timestamp')} AS DATE) AS event_day, lower(trim(device)) AS device, watch_duration_mins
+      FROM watch_events),
+p AS (SELECT event_day, coalesce(a.family, r.device) AS family, count(*) AS events,
+             CAST(coalesce(sum(watch_duration_mins), 0) AS BIGINT) AS minutes
+      FROM r LEFT JOIN a USING (device) WHERE event_day IS NOT NULL GROUP BY ALL)
+SELECT event_day, family, events, minutes, minutes / nullif(sum(minutes) OVER (PARTITION BY event_day), 0) AS share FROM p"""
+
+SIMILAR_TITLES_SQL = """
+WITH v AS (SELECT DISTINCT user_id, content_id FROM watch_events WHERE user_id IS NOT NULL AND content_id IS NOT NULL),
+n AS (SELECT content_id, count(*) AS viewers FROM v GROUP BY 1),
+p AS (SELECT a.content_id, b.content_id AS similar_id, count(*) AS common_viewers
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.content_id <> b.content_id GROUP BY 1, 2),
+s AS (SELECT p.*, common_viewers / (x.viewers + y.viewers - common_viewers) AS similarity
+      FROM p JOIN n x ON x.content_id = p.content_id JOIN n y ON y.content_id = p.similar_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY content_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank FROM s)
+SELECT content_id, rank, similar_id, common_viewers, similarity FROM r WHERE rank <= 10"""
+
+_FOLLOWED_SQL = """EXISTS (SELECT 1 FROM {events} x WHERE x.user_id = e.user_id AND x.content_id = e.content_id
+                           AND {time} >= e.requested_at AND {time} < e.ends_at)"""
+RECOMMENDATION_CONVERSION_SQL = f"""
+WITH {MATCHED_POSTS_SQL},
+q AS (SELECT user_id, top_n, recs, requested_at AT TIME ZONE 'UTC' AS requested_at, (posted_at + INTERVAL 24 HOUR) AT TIME ZONE 'UTC' AS ends_at,
+             coalesce(requested_at < posted_at + INTERVAL 24 HOUR, false) AS live FROM m WHERE rn = 1),
+l AS (SELECT user_id, requested_at, ends_at, unnest(recs[1:top_n]) AS entry FROM q WHERE live AND top_n > 0),
+e AS (SELECT user_id, requested_at, ends_at, entry.content_id AS content_id FROM l),
+h AS (SELECT CAST(requested_at AS DATE) AS request_day, count(*) AS shown,
+             count(*) FILTER (WHERE {_FOLLOWED_SQL.format(events='click_events', time=EVENT_TIME_SQL.format(col='timestamp'))}) AS clicked,
+             count(*) FILTER (WHERE {_FOLLOWED_SQL.format(events='watch_events', time=EVENT_TIME_SQL.format(col='timestamp'))}) AS watched
+      FROM e GROUP BY 1),
+d AS (SELECT CAST(requested_at AS DATE) AS request_day, count(*) AS requests, count(*) FILTER (WHERE live) AS served FROM q GROUP BY 1)
+SELECT request_day, requests, served, coalesce(shown, 0) AS shown, coalesce(clicked, 0) AS clicked, coalesce(watched, 0) AS watched,
+       watched / nullif(shown, 0) AS watch_rate
+FROM d LEFT JOIN h USING (request_day)"""
+
+
+def device_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and device family: watch events, minutes and the family's share of the day's minutes."""
+    t = Tables(spark, tables_dir)
+    return en.device_families(t.watch, t.table("device_aliases"))
+
+
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each watched title the ten titles that share most of its viewers."""
+    return sm.similar_titles(Tables(spark, tables_dir).watch, 10)
+
+
+def recommendation_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: how many of the recommended titles shown to users they went on to click or watch."""
+    t = Tables(spark, tables_dir)
+    return en.recommendation_conversion(t.table("rec_requests"), t.table("cache_posts"), t.watch, t.clicks)
+
+
 def completion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title: playback statuses reached and the share of starts that complete."""
     return en.completion_funnel(Tables(spark, tables_dir).watch)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.times import ts_lit
 from cinelytics.operators import incremental as inc
+from cinelytics.operators import history as hs
 from cinelytics.operators import interactions as ix
 from cinelytics.operators import profiles as pf
 from cinelytics.plans import defaults as d
@@ -179,6 +180,28 @@ SELECT *, round(1.0e0 * completion_signal + 0.9e0 * rating_signal + 0.7e0 * dura
 FROM s"""
 
 
+RANKING_FEATURES_SQL = """
+WITH e AS (SELECT 'watch' AS kind, event_id, user_id, content_id, ingestion_time, completion_pct, NULL AS rating FROM watch_events
+           UNION ALL SELECT 'click', NULL, user_id, content_id, ingestion_time, NULL, NULL FROM click_events
+           UNION ALL SELECT 'rating', NULL, user_id, content_id, ingestion_time, NULL, rating FROM rating_events),
+f AS (SELECT *, count(*) FILTER (WHERE kind = 'watch') OVER u AS user_watches, avg(completion_pct) OVER u AS user_completion,
+             count(*) FILTER (WHERE kind = 'watch') OVER t AS title_watches, avg(completion_pct) OVER t AS title_completion,
+             avg(rating) OVER t AS title_rating, count(*) FILTER (WHERE kind = 'click') OVER p AS pair_clicks
+      FROM e
+      WINDOW u AS (PARTITION BY user_id ORDER BY epoch_us(ingestion_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+             t AS (PARTITION BY content_id ORDER BY epoch_us(ingestion_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+             p AS (PARTITION BY user_id, content_id ORDER BY epoch_us(ingestion_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT event_id, user_id, content_id, ingestion_time AT TIME ZONE 'UTC' AS ingestion_time, completion_pct, user_watches, user_completion,
+       title_watches, title_completion, title_rating, pair_clicks
+FROM f WHERE kind = 'watch' AND user_id IS NOT NULL AND content_id IS NOT NULL"""
+
+
+def ranking_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of each watch from what had arrived before it, to train a ranking model without a look at the future."""
+    t = Tables(spark, tables_dir)
+    return hs.ranking_features(t.watch, t.clicks, t.ratings)
+
+
 def build_interactions(spark: SparkSession, tables_dir: str, now: dt.datetime = d.RUN_NOW) -> DataFrame:
     """Score every user-title pair; NULL unless the pair has both a watch and a click."""
     t = Tables(spark, tables_dir)

@@ -90,6 +90,15 @@ def generate_recommendations(spark: SparkSession, tables_dir: str, now: dt.datet
     return rec.recommend_all(model, now, 10)
 
 
+def recommendation_review(spark: SparkSession, tables_dir: str, now: dt.datetime = d.RUN_NOW,
+                          model_path: str | None = None) -> DataFrame:
+    """The generated lists with names, genres and what each user already knows, for a look before they are published."""
+    t = Tables(spark, tables_dir)
+    known = t.watch.select("user_id", "content_id").unionByName(t.clicks.select("user_id", "content_id")).unionByName(
+        t.ratings.select("user_id", "content_id"))
+    return sv.review_lists(generate_recommendations(spark, tables_dir, now, model_path), t.catalog, known)
+
+
 def recommend_unseen(spark: SparkSession, tables_dir: str, now: dt.datetime = d.RUN_NOW,
                      model_path: str | None = None) -> DataFrame:
     """Each trained user's ten best titles among those the user never watched, clicked or rated."""

@@ -25,13 +25,13 @@ SELECT user_id, post_id, recs, posted_at AT TIME ZONE 'UTC' AS posted_at,
        CAST(len(recs) AS INTEGER) AS entries, {d.sql_ts(d.CACHE_NOW)} < posted_at + INTERVAL 24 HOUR AS live
 FROM p WHERE rn = 1"""
 
-_MATCHED_POSTS_SQL = """
+MATCHED_POSTS_SQL = """
 m AS (SELECT r.request_id, r.user_id, r.top_n, r.requested_at, p.recs, p.posted_at,
              row_number() OVER (PARTITION BY r.request_id ORDER BY p.posted_at DESC NULLS LAST, p.post_id DESC) AS rn
       FROM rec_requests r LEFT JOIN cache_posts p ON p.user_id = r.user_id AND p.posted_at <= r.requested_at)"""
 
 LOOKUP_RECOMMENDATIONS_SQL = f"""
-WITH {_MATCHED_POSTS_SQL}
+WITH {MATCHED_POSTS_SQL}
 SELECT request_id, user_id,
        CASE WHEN recs IS NULL OR top_n <= 0 THEN CAST([] AS {_REC_LIST_SQL})
             ELSE list_transform(recs[1:top_n], lambda e: CASE WHEN e IS NULL THEN NULL
@@ -43,7 +43,7 @@ SERVE_RECOMMENDATIONS_SQL = f"""
 WITH pop AS ({CONTENT_POPULARITY_SQL}),
 fb AS (SELECT list(struct_pack(content_id := content_id, score := trend_score) ORDER BY popularity_rank) AS recs
        FROM pop WHERE content_id IS NOT NULL),
-{_MATCHED_POSTS_SQL},
+{MATCHED_POSTS_SQL},
 s AS (SELECT *, recs IS NOT NULL AND requested_at < posted_at + INTERVAL 24 HOUR AS live FROM m WHERE rn = 1)
 SELECT request_id, user_id, CASE WHEN live THEN 'cache' ELSE 'fallback_popular' END AS source,
        CASE WHEN top_n <= 0 THEN CAST([] AS {_REC_LIST_SQL})

@@ -13,9 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelytics.functions.times import event_time, ts_lit
 from cinelytics.operators import interactions as ix
 from cinelytics.operators.redelivery import drop_redeliveries
+from cinelytics.schemas import TOPIC_MESSAGES
 from cinelytics.sources.tables import read_or_empty
 
-# Latest time each message value was seen, kept for the de-duplication horizon.
+# How far each topic partition has been read, and the latest time each message value was seen.
+REACHED = T.StructType([T.StructField("topic", T.StringType()), T.StructField("topic_partition", T.IntegerType()),
+                        T.StructField("newest", T.TimestampType())])
 DEDUPE_STATE = T.StructType([T.StructField("topic", T.StringType()), T.StructField("value", T.StringType()),
                              T.StructField("last_time", T.TimestampType())])
 
@@ -73,31 +76,59 @@ def finish_interaction_updates(batch: DataFrame) -> DataFrame:
 
 
 def start_dedupe(spark: SparkSession, messages: DataFrame, output: str, state_root: str, checkpoint: str,
-                 horizon_minutes: int = 15, bounded: bool = True) -> StreamingQuery:
+                 horizon_minutes: int = 15, partitions: int = 4, bounded: bool = True) -> StreamingQuery:
     """Drop redelivered copies from the message stream before landing.
 
-    Each micro-batch is compared with itself and with the latest time of every
-    value seen within the horizon before it, kept as a small state table
-    versioned by batch id; values older than the horizon leave the state.
-    Output and state of a batch are rewritten, not duplicated, on replay.
+    Partitions of a topic may be read at different paces.  A message is therefore settled only once all ``partitions`` of
+    its topic have passed its time; until then it waits in the state.  The state also keeps the latest time of every value
+    settled within the horizon before that point, and how far each partition has been read.  Each part is versioned by
+    batch id, so a replayed batch rewrites its output and state.  Read the result with ``deduped_messages``.
     """
     state_root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = read_or_empty(spark, f"{state_root}/batch_id={batch_id - 1}", DEDUPE_STATE)
-        rows = batch.withColumn("_prior", F.lit(False)).unionByName(prior.select(
-                "topic", F.lit(None).cast("int").alias("topic_partition"),
-                F.lit(None).cast("bigint").alias("msg_offset"), F.col("last_time").alias("msg_time"), "value",
-                F.lit(True).alias("_prior")))
-        kept = drop_redeliveries(rows, horizon_minutes, prior_flag="_prior")
-        kept.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
-        latest = rows.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(
-            F.max("msg_time").alias("last_time"))
-        newest = rows.select(F.max("msg_time")).scalar()
-        latest.where(F.col("last_time") >= newest - F.expr(f"INTERVAL {horizon_minutes} MINUTES")) \
-            .write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        seen, waiting, reached = dedupe_state(spark, state_root, batch_id - 1)
+        store = lambda rows, part: rows.write.mode("overwrite").parquet(f"{state_root}/{part}/batch_id={batch_id}")
+        newest = F.max("newest").alias("newest")
+        store(reached.unionByName(batch.select("topic", "topic_partition", F.col("msg_time").alias("newest")))
+              .groupBy("topic", "topic_partition").agg(newest), "reached")
+        passed = (dedupe_state(spark, state_root, batch_id)[2].groupBy("topic")
+                  .agg(F.when(F.count(F.lit(1)) >= partitions, F.min("newest")).alias("_passed")))
+        rows = waiting.unionByName(batch.select(*waiting.columns)).join(passed, "topic", "left")
+        settled = F.coalesce(F.col("msg_time") < F.col("_passed"), F.lit(False))
+        store(rows.where(~settled).select(*waiting.columns), "waiting")
+        ready = rows.where(settled).select(*waiting.columns)
+        with_earlier(ready, seen, horizon_minutes).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        latest = (seen.unionByName(ready.where(F.col("value").isNotNull()).select("topic", "value", F.col("msg_time").alias("last_time")))
+                  .groupBy("topic", "value").agg(F.max("last_time").alias("last_time")))
+        store(latest.join(passed, "topic").where(F.col("last_time") >= F.col("_passed") - F.expr(f"INTERVAL {horizon_minutes} MINUTES"))
+              .drop("_passed"), "seen")
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if bounded:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def dedupe_state(spark: SparkSession, state_root: str, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The values seen, the messages waiting and the times reached after a batch."""
+    parts = {"seen": DEDUPE_STATE, "waiting": TOPIC_MESSAGES, "reached": REACHED}
+    return tuple(read_or_empty(spark, f"{state_root}/{part}/batch_id={batch_id}", schema) for part, schema in parts.items())
+
+
+def with_earlier(messages: DataFrame, seen: DataFrame, horizon_minutes: int) -> DataFrame:
+    """The messages that are no copies of each other or of an earlier value in ``seen``."""
+    earlier = seen.select("topic", F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"),
+                          F.col("last_time").alias("msg_time"), "value", F.lit(True).alias("_prior"))
+    return drop_redeliveries(messages.withColumn("_prior", F.lit(False)).unionByName(earlier), horizon_minutes, prior_flag="_prior")
+
+
+def deduped_messages(spark: SparkSession, output: str, state_root: str, horizon_minutes: int = 15) -> DataFrame:
+    """All messages read so far without copies: the settled ones, and those that wait, judged by what is known now."""
+    reached = read_or_empty(spark, f"{state_root.rstrip('/')}/reached", T.StructType([*REACHED.fields, T.StructField("batch_id", T.LongType())]))
+    last = reached.agg(F.max("batch_id")).first()[0]
+    settled = read_or_empty(spark, output, TOPIC_MESSAGES).select(*TOPIC_MESSAGES.names)
+    if last is None:
+        return settled
+    seen, waiting, _ = dedupe_state(spark, state_root.rstrip("/"), last)
+    return settled.unionByName(with_earlier(waiting, seen, horizon_minutes))
