@@ -25,11 +25,15 @@ DELETED = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalpha())
 def fit_dictionaries(rows: DataFrame, texts: int = 128, text_bytes: int = 1024) -> tuple[tuple[str, bytes], ...]:
     """Sample ``texts`` training texts of each ``lang`` and join ``text_bytes`` of each into a dictionary.
 
-    Rows without doc_id, text or lang are passed over.  The sample bounds the dictionaries at texts x text_bytes bytes.
+    A text gives a run of bytes from a place drawn by its id, so an opening that all texts share does not fill the
+    dictionaries.  Rows without doc_id, text or lang are passed over; repeated rows are texts of their own.  The sample bounds
+    the dictionaries at texts x text_bytes bytes.
     """
     known = rows.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
     chosen = sample_per_group(known.select("doc_id", "lang"), "lang", texts).withColumnRenamed("lang", "of")
-    part = F.substring(F.lower("text").cast("binary"), 1, text_bytes).alias("part")
+    whole = F.lower("text").cast("binary")
+    start = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.greatest(F.octet_length(whole) - text_bytes, F.lit(0)) + 1).cast("int")
+    part = F.substring(whole, start + 1, F.lit(text_bytes)).alias("part")
     sample = known.select("doc_id", part).join(F.broadcast(chosen), "doc_id")  # texts x languages rows
     found: dict[str, list[bytes]] = {}
     for row in sample.orderBy("of", "doc_id").collect():

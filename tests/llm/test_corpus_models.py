@@ -158,6 +158,14 @@ def test_language_of_held_out_texts(spark, sf01):
     assert language.fit_dictionaries(documents(spark, [])) == ()
 
 
+def test_language_behind_a_shared_opening(spark, sf01, tmp_path):
+    opening = " ".join(f"notice{k} terms" for k in range(90)) + "\n"
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("length(text) > 600").withColumn("text", F.concat(F.lit(opening), "text"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.document_languages(spark, str(tmp_path)).join(docs, "doc_id").where("held_out")
+    assert got.where("lang_pred = lang").count() > 0.95 * got.count() > 50
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(2)
     examples = [(k, k % 2, {int(t): int(draw.integers(1, 4)) for t in draw.choice(30, size=draw.integers(0, 6), replace=False)}) for k in range(900)]
