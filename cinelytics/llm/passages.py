@@ -27,6 +27,7 @@ from cinelytics.llm.texts import text_bytes
 from cinelytics.session import new_run_dir
 
 PHRASE = 8
+PARTS = 8  # tasks that share the surroundings of one phrase, at least
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -186,11 +187,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     copied = held.where("owner < doc_id").select("doc_id", F.struct("first", "count").alias("run"))
     # Where a phrase stands in different surroundings, single windows are compared between the first holders of each.
     several = contents.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
-    single = stored(held.where("owner = doc_id").join(several, "phrase").select(
+    # A phrase may stand in very many surroundings, so its rows are dealt over several tasks.
+    parts = several.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    first_held = held.where("owner = doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id", "first"), F.lit(PARTS)).cast("int"))
+    single = stored(first_held.join(parts, ["part", "phrase"]).select(
         "doc_id", "phrase", "first", F.posexplode("windows").alias("at", "hash")), "windows")
-    owners = (single.groupBy("phrase", "hash").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last"))
+    owners = (single.groupBy("hash", "phrase").agg(F.min("doc_id").alias("before"), F.max("doc_id").alias("last"))
               .where("before < last").select("phrase", "hash", "before"))
-    shared = single.join(owners, ["phrase", "hash"]).where("before < doc_id").select(
+    shared = single.join(owners, ["hash", "phrase"]).where("before < doc_id").select(
         "doc_id", F.struct((F.col("first") + F.col("at")).alias("first"), F.lit(1).alias("count")).alias("run"))
     repeated = copied.unionByName(shared).groupBy("doc_id").agg(F.collect_list("run").alias("starts"))
     return packed.join(repeated, "doc_id", "left").select("doc_id", "packed", "starts").mapInArrow(
