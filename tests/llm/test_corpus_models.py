@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from corpus_rows import ODD_TEXTS, documents, odd_documents
@@ -166,19 +167,31 @@ def test_language_behind_a_shared_opening(spark, sf01, tmp_path):
     assert got.where("lang_pred = lang").count() > 0.95 * got.count() > 50
 
 
-def test_nearest_examples_are_exact():
-    draw = np.random.default_rng(2)
-    examples = [(k, k % 2, {int(t): int(draw.integers(1, 4)) for t in draw.choice(30, size=draw.integers(0, 6), replace=False)}) for k in range(900)]
-    idf = draw.random(30) + 0.1
-    index = toxicity.ExampleIndex([b"t%d" % k for k in range(30)], idf, examples, (1.0, 1.0), 0.5)
+def test_nearest_examples_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
+    monkeypatch.setattr(toxicity, "COMMON", 9)
+    draw = np.random.default_rng(5)
+    terms = [np.sort(draw.choice(30, size=draw.integers(0, 6), replace=False)) for _ in range(900)]
+    starts, numbers = np.cumsum([0, *map(len, terms)]), np.concatenate(terms)
+    counts = draw.integers(1, 4, len(numbers))
+    vocabulary = toxicity.Vocabulary(pa.array([b"t%02d" % k for k in range(30)]))
+    index = toxicity.ExampleIndex(vocabulary, draw.random(30) + 0.1, np.arange(900), np.arange(900) % 2, starts, numbers, counts, (1.0, 1.0), 0.5)
     dense = np.zeros((900, 30))
-    for k, _, counts in examples:
-        numbers, weights = index.weigh(counts)
-        dense[k, numbers] = weights
-    for _, _, counts in [e for e in examples if e[2]][:60]:
-        numbers, weights = index.weigh(counts)
-        expected = np.sort(dense[:, numbers] @ weights)[::-1][:15]
-        assert np.allclose(index.nearest(counts)[1], expected[expected > 0])
+    for k, t in enumerate(terms):
+        dense[k, t] = index.weigh(t, counts[starts[k]:starts[k + 1]])
+    for k, (at, cosine) in enumerate(index.nearest(starts, numbers, counts)):
+        expected = np.sort(dense @ dense[k])[::-1][:index.neighbours]
+        assert np.allclose(cosine, expected[expected > 0], atol=1e-6)
+        assert np.allclose(dense[index.ids[at]] @ dense[k], cosine, atol=1e-6)
+
+
+def test_vocabulary_counts_what_terms_finds():
+    texts = [(t or "").encode() for t in ODD_TEXTS] + [b"Trash, trash trashy (bin) a*b tras* ab* abcde"]
+    wanted = sorted({term for t in texts for term in toxicity.terms(t)})
+    vocabulary = toxicity.Vocabulary(pa.array(wanted, type=pa.binary()))
+    got = [dict(zip((wanted[n] for n in numbers[s:e]), counts[s:e].tolist()))
+           for starts, numbers, counts in vocabulary.counts(pa.array(texts, type=pa.binary())) for s, e in zip(starts, starts[1:])]
+    assert got == [dict(toxicity.terms(t)) for t in texts]
 
 
 def test_toxic_words_are_learned(spark):
@@ -194,6 +207,22 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.score_toxicity(odd_documents(spark), empty).where("score = 0").count() == len(ODD_TEXTS) + 2
 
 
+def test_toxic_words_in_few_texts_each(spark):
+    # Made-up rows: 200 different words mark the toxic texts, each in five of them.
+    draw = np.random.default_rng(3)
+    chance = 1 / np.arange(1, 3001)
+    rows = []
+    for k in range(2500):
+        words = [f"w{w}" for w in draw.choice(3000, 60, p=chance / chance.sum())]
+        rows.append((k, " ".join(words + ([f"bad{k % 200}x"] if k < 1000 else []))))
+    held_out = lambda k: zlib.crc32(str(k).encode()) % 5 == 0
+    labels = spark.createDataFrame([(k, int(k < 1000)) for k in range(2500) if not held_out(k)], "doc_id long, toxic int")
+    docs = documents(spark, rows)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels)).collect() if held_out(r["doc_id"])}
+    assert np.mean([scores[k] >= 0.5 for k in scores if k < 1000]) > 0.9
+    assert np.mean([scores[k] >= 0.5 for k in scores if k >= 1000]) < 0.1
+
+
 def test_recurrent_slopes_and_batching():
     model = GatedModel(classes=2, size=3, hidden=4)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
