@@ -7,18 +7,25 @@ last class words follow their corpus counts, which the caller supplies, so the m
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 WINDOW = 32
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def exponents(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of scores, which are shifted in place: the scores, their exponentials and the sums of these."""
+    x -= x.max(axis=-1, keepdims=True)
+    powers = np.exp(x)
+    return x, powers, powers @ np.ones(x.shape[-1], x.dtype)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    out = np.tanh(x * 0.5)
+    out += 1
+    out *= 0.5
+    return out
 
 
 class GatedModel:
@@ -39,30 +46,37 @@ class GatedModel:
         self.p["class_bias"] = np.log(np.append(grouped.sum(axis=1), max(counts[-1], 0.5)) / counts.sum()).astype(np.float32)
         self.p["word_bias"] = np.log(grouped / grouped.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def steps(self, before: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each of the words ``before`` (steps x lanes); ``fresh`` marks where a text begins."""
-        n, states, kept = self.hidden, np.empty((*before.shape, self.hidden), np.float32), []
+    def steps(self, before: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """States after each of the words ``before`` (steps x lanes); ``fresh`` marks where a text begins.
+
+        Also returns what the slopes need: the state before each step, the gates, the new part and the state's share in it.
+        """
+        n, inputs, going_on = self.hidden, self.p["input"][before], ~fresh[:, :, None]
+        prior, new, share, states = (np.empty((*before.shape, n), inputs.dtype) for _ in range(4))
+        gates = np.empty((*before.shape, 2 * n), inputs.dtype)
         for t in range(len(before)):
-            h = h * ~fresh[t][:, None]
-            a, g = self.p["input"][before[t]], h @ self.p["state"]
-            gates = sigmoid(a[:, :2 * n] + g[:, :2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            new = np.tanh(a[:, 2 * n:] + reset * g[:, 2 * n:])
-            kept.append((h, update, reset, new, g[:, 2 * n:]))
-            h = states[t] = new + update * (h - new)
-        return states, kept
+            h = prior[t] = h * going_on[t]
+            g = h @ self.p["state"]
+            g[:, :2 * n] += inputs[t, :, :2 * n]
+            gates[t], share[t] = sigmoid(g[:, :2 * n]), g[:, 2 * n:]
+            new[t] = np.tanh(inputs[t, :, 2 * n:] + gates[t, :, n:] * share[t])
+            h = states[t] = new[t] + gates[t, :, :n] * (h - new[t])
+        return states, (prior, gates[:, :, :n], gates[:, :, n:], new, share)
+
+    def by_class(self, of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The places of the words of each class that occurs, apart from the class of all other words."""
+        order = np.argsort(of, kind="stable")
+        edges = np.searchsorted(of[order], np.arange(self.classes + 1))
+        return ((c, order[edges[c]:edges[c + 1]]) for c in range(self.classes) if edges[c] < edges[c + 1])
 
     def word_log_probability(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log probability of each word given its state; for other words, that of their class."""
-        of = words // self.size
-        out = log_softmax(states @ self.p["class"] + self.p["class_bias"])[np.arange(len(words)), of]
-        order = np.argsort(of, kind="stable")
-        edges = np.searchsorted(of[order], np.arange(self.classes + 1))
-        for c in range(self.classes):
-            rows = order[edges[c]:edges[c + 1]]
-            if len(rows):
-                inside = log_softmax(states[rows] @ self.p["word"][c] + self.p["word_bias"][c])
-                out[rows] += inside[np.arange(len(rows)), words[rows] % self.size]
+        of, all_rows = words // self.size, np.arange(len(words))
+        x, _, total = exponents(states @ self.p["class"] + self.p["class_bias"])
+        out = x[all_rows, of] - np.log(total)
+        for c, rows in self.by_class(of):
+            x, _, total = exponents(states[rows] @ self.p["word"][c] + self.p["word_bias"][c])
+            out[rows] += x[all_rows[:len(rows)], words[rows] % self.size] - np.log(total)
         return out
 
     def score(self, texts: list[np.ndarray], start: int, lanes: int = 256) -> np.ndarray:
@@ -104,18 +118,22 @@ class GatedModel:
             np.add.at(total, owner[part][:, on][real], self.word_log_probability(states[real], target[real]))
         return total
 
-    def fit(self, stream: np.ndarray, fresh: np.ndarray, start: int, lanes: int = 64, rate: float = 0.004, epochs: int = 2) -> None:
-        """Truncated backpropagation through time, by Adam, over a stream of texts laid end to end."""
-        steps = len(stream) // lanes
-        if not steps:
-            return
-        words = stream[:steps * lanes].reshape(lanes, steps).T
-        first = fresh[:steps * lanes].reshape(lanes, steps).T.copy()
-        first[0] = True
-        before = np.where(first, start, np.concatenate([np.full((1, lanes), start), words[:-1]]))
+    def fit(self, pieces: Iterable[tuple[np.ndarray, np.ndarray]], start: int, lanes: int = 128, rate: float = 0.006) -> int:
+        """Truncated backpropagation through time, by Adam, once over all words; returns their number.
+
+        Each piece is a stream of texts laid end to end and the marks where they begin.  It is cut into ``lanes`` of equal
+        length, and the state is carried from window to window.
+        """
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        count = 0
-        for _ in range(epochs):
+        count = total = 0
+        for stream, fresh in pieces:
+            steps = -(-len(stream) // lanes)
+            rest = steps * lanes - len(stream)  # the last lane starts anew from the beginning of the stream
+            words = np.concatenate([stream, np.resize(stream, rest)]).reshape(lanes, steps).T
+            first = np.concatenate([fresh, np.resize(fresh, rest)]).reshape(lanes, steps).T.copy()
+            before = np.concatenate([np.full((1, lanes), start), words[:-1]])
+            first[:1] = True
+            before[first] = start
             h = np.zeros((lanes, self.hidden), np.float32)
             for at in range(0, steps, WINDOW):
                 part = slice(at, at + WINDOW)
@@ -124,35 +142,56 @@ class GatedModel:
                 for name, slope in self.slopes(before[part], first[part], words[part], states, kept).items():
                     mean, square = moments[name]
                     mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    self.p[name] -= rate * (mean / (1 - 0.9 ** count)) / (np.sqrt(square / (1 - 0.99 ** count)) + 1e-6)
+                    slope *= slope
+                    square += 0.01 * (slope - square)
+                    self.p[name] -= rate / (1 - 0.9 ** count) * mean / (np.sqrt(square / (1 - 0.99 ** count)) + 1e-6)
+            total += len(stream)
+        return total
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
 
-    def slopes(self, before, fresh, words, states, kept) -> dict[str, np.ndarray]:
+    def set_flat(self, weights: np.ndarray) -> None:
+        edges = np.cumsum([v.size for v in self.p.values()])[:-1]
+        self.p = {k: w.reshape(v.shape).astype(np.float32) for (k, v), w in zip(self.p.items(), np.split(weights, edges))}
+
+    def slopes(self, before: np.ndarray, fresh: np.ndarray, words: np.ndarray, states: np.ndarray,
+               kept: tuple[np.ndarray, ...]) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log probability of a window."""
         n, flat, target = self.hidden, states.reshape(-1, self.hidden), words.reshape(-1)
         slope = {k: np.zeros_like(v) for k, v in self.p.items()}
-        of = target // self.size
-        miss = np.exp(log_softmax(flat @ self.p["class"] + self.p["class_bias"]))
-        miss[np.arange(len(target)), of] -= 1
-        miss /= len(target)
+        of, all_rows = target // self.size, np.arange(len(target))
+
+        def misses(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+            _, powers, total = exponents(scores)
+            powers *= (1 / (total * len(target)))[:, None]
+            powers[all_rows[:len(right)], right] -= 1 / len(target)
+            return powers
+
+        miss = misses(flat @ self.p["class"] + self.p["class_bias"], of)
         slope["class"], slope["class_bias"] = flat.T @ miss, miss.sum(axis=0)
         back = miss @ self.p["class"].T
-        for c in range(self.classes):
-            rows = np.flatnonzero(of == c)
-            if len(rows):
-                inside = np.exp(log_softmax(flat[rows] @ self.p["word"][c] + self.p["word_bias"][c]))
-                inside[np.arange(len(rows)), target[rows] % self.size] -= 1
-                inside /= len(target)
-                slope["word"][c], slope["word_bias"][c] = flat[rows].T @ inside, inside.sum(axis=0)
-                back[rows] += inside @ self.p["word"][c].T
-        back, carried = back.reshape(states.shape), 0
-        for t in reversed(range(len(kept))):
-            h, update, reset, new, part = kept[t]
+        for c, rows in self.by_class(of):
+            own = flat[rows]
+            miss = misses(own @ self.p["word"][c] + self.p["word_bias"][c], target[rows] % self.size)
+            slope["word"][c], slope["word_bias"][c] = own.T @ miss, miss.sum(axis=0)
+            back[rows] += miss @ self.p["word"][c].T
+
+        prior, update, reset, new, share = kept
+        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (prior - new) * update * (1 - update), share * reset * (1 - reset)
+        back, carried, going_on = back.reshape(states.shape), 0, ~fresh[:, :, None]
+        inputs = np.empty((*before.shape, 3 * n), back.dtype)
+        in_state = np.empty_like(inputs)
+        for t in reversed(range(len(before))):
             d = back[t] + carried
-            d_new = d * (1 - update) * (1 - new * new)
-            d_gates = np.concatenate([d * (h - new) * update * (1 - update), d_new * part * reset * (1 - reset)], axis=1)
-            np.add.at(slope["input"], before[t], np.concatenate([d_gates, d_new], axis=1))
-            d_state = np.concatenate([d_gates, d_new * reset], axis=1)
-            slope["state"] += h.T @ d_state
-            carried = (d * update + d_state @ self.p["state"].T) * ~fresh[t][:, None]
+            d_new = d * to_new[t]
+            inputs[t, :, :n], inputs[t, :, n:2 * n], inputs[t, :, 2 * n:] = d * to_update[t], d_new * to_reset[t], d_new
+            in_state[t] = inputs[t]
+            in_state[t, :, 2 * n:] *= reset[t]
+            carried = (d * update[t] + in_state[t] @ self.p["state"].T) * going_on[t]
+        slope["state"] = prior.reshape(-1, n).T @ in_state.reshape(-1, 3 * n)
+        order = np.argsort(before, axis=None, kind="stable")
+        read, runs = np.unique(before.ravel()[order], return_index=True)
+        slope["input"][read] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], runs)
         return slope
