@@ -9,18 +9,24 @@ input is partitioned, and predictions are dot products of the saved factors.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.times import ts_lit
+from cinelytics.operators.blocks import BLOCK, contenders, every_part, first_of_each, part_of
 from cinelytics.session import shared_dir
 
 ALS_PARAMS = {"rank": 20, "maxIter": 15, "regParam": 0.1, "alpha": 1.0}
 # Factor blocks of users and of titles.  The block count enters the random start of the factors, so it is fixed: the
 # same rows and seed then give the same model on any cluster.  Raise it for models of billions of pairs.
 ALS_BLOCKS = 8
+PART_ROWS = 50_000  # users, or titles, that meet in one task
 
 
 def split_train_test(rows: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
@@ -99,39 +105,65 @@ def recommend_all(model: ALSModel, now: dt.datetime, n: int = 10) -> DataFrame:
 
 
 def recommend_unseen(model: ALSModel, seen: DataFrame, now: dt.datetime, n: int = 10,
-                     light_limit: int = 50) -> DataFrame:
+                     light_limit: int | None = None) -> DataFrame:
     """The ``n`` best titles per trained user among titles the user has no interaction with.
 
-    Exact for every user: a user who has seen s titles needs the top n + s
-    candidates.  Users with at most ``light_limit`` seen titles share one
-    candidate depth of n + light_limit; heavier users are scored separately at
-    the depth their own history needs, so they do not deepen everyone's lists.
+    Exact for every user.  Users and titles meet part by part; the titles that a user has seen are struck out there, so no
+    list is ever longer than ``n``, however much the user has seen.  ``light_limit`` has no effect: all users are
+    handled alike.  It is kept for callers that still pass it.
     """
-    seen = seen.select("user_id", "content_id").distinct()
-    trained = model.userFactors.select(F.col("id").alias("user_id"))
-    depth = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
-    users = trained.join(depth, "user_id", "left").fillna({"_seen": 0})
-    light = users.where(F.col("_seen") <= light_limit).select("user_id")
-    heavy = users.where(F.col("_seen") > light_limit)
-    heavy_depth = heavy.select(F.max("_seen")).first()[0]
-    parts = [model.recommendForUserSubset(light, n + light_limit)]
-    if heavy_depth is not None:
-        parts.append(model.recommendForUserSubset(heavy.select("user_id"), n + int(heavy_depth)))
-    candidates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    flat = candidates.select("user_id", F.explode("recommendations").alias("e")).select(
-        "user_id", F.col("e.content_id").alias("content_id"), F.col("e.rating").alias("rating"))
-    unseen = flat.join(seen, ["user_id", "content_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("rating").desc(), F.col("content_id"))
-    top = unseen.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    lists = top.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("rating")).alias("neg"), "content_id", "rating"))).alias("_l"))
-    out = lists.select("user_id", F.transform("_l", lambda e: F.struct(
-        e["content_id"].cast("int").alias("content_id"), e["rating"].cast("double").alias("score"))).alias("recommendations"))
-    # Users whose every candidate was seen still get a (possibly empty) list.
-    out = trained.join(out, "user_id", "left").select(
-        F.col("user_id").cast("int").alias("user_id"),
-        F.coalesce("recommendations", F.array().cast("array<struct<content_id:int,score:double>>")).alias("recommendations"))
-    return out.withColumn("generated_at", ts_lit(now))
+    users, titles = model.userFactors, model.itemFactors
+    user_parts, title_parts = (max(1, math.ceil(f.count() / PART_ROWS)) for f in (users, titles))
+    struck = (seen.where("content_id IS NOT NULL").groupBy("user_id", part_of("content_id", title_parts).alias("title_part"))
+              .agg(F.collect_list("content_id").alias("seen")))
+    people = users.select(part_of("id", user_parts).alias("user_part"), every_part(title_parts).alias("title_part"),
+                          F.col("id").alias("user_id"), "features").join(struck, ["user_id", "title_part"], "left")
+    offered = titles.select(every_part(user_parts).alias("user_part"), part_of("id", title_parts).alias("title_part"), "id", "features")
+    keys, tasks = ["user_part", "title_part"], 2 * user_parts * title_parts
+    best = (people.repartition(tasks, *keys).groupBy(*keys)
+            .cogroup(offered.repartition(tasks, *keys).groupBy(*keys))
+            .applyInArrow(lambda left, right: best_unseen(left, right, n), "user_id int, best array<struct<below: double, content_id: int>>"))
+    merged = best.groupBy("user_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, n).alias("best"))
+    return merged.select("user_id", F.transform("best", lambda e: F.struct(
+        e["content_id"].alias("content_id"), (-e["below"]).alias("score"))).alias("recommendations"), ts_lit(now).alias("generated_at"))
+
+
+def best_unseen(people: pa.Table, titles: pa.Table, n: int) -> pa.Table:
+    """The ``n`` best titles of each user in ``people``, apart from those in the user's ``seen``.
+
+    Scores are compared in single precision first; those that may enter a list are computed again in double precision.
+    """
+    titles = titles.sort_by("id")
+    user_ids, title_ids = people["user_id"].to_numpy(), titles["id"].to_numpy()
+    lists = people["seen"].combine_chunks()
+    user = np.repeat(np.arange(len(user_ids)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    title = lists.flatten().to_numpy()
+    known = np.isin(title, title_ids)
+    user, title = user[known], np.searchsorted(title_ids, title[known])
+
+    tastes, traits = factor_rows(people["features"]), factor_rows(titles["features"])
+    lengths = [np.sqrt((f.astype(np.float64) ** 2).sum(axis=1)) for f in (tastes, traits)]
+    slack = 1e-5 * lengths[0] * lengths[1].max(initial=0)
+    found = []
+    step = max(1, BLOCK // max(1, len(title_ids)))
+    for at in range(0, len(user_ids) if len(title_ids) else 0, step):
+        scores = traits @ tastes[at:at + step].T
+        own = slice(*np.searchsorted(user, [at, at + step]))
+        scores[title[own], user[own] - at] = -np.inf
+        row, column = contenders(scores, n, slack[at:at + step].astype(np.float32))
+        exact = np.einsum("ij,ij->i", traits[row].astype(np.float64), tastes[column + at].astype(np.float64))
+        kept = first_of_each(column, exact, row, n)
+        found.append((column[kept] + at, row[kept], exact[kept]))
+    owner, row, exact = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    edges = np.searchsorted(owner, np.arange(len(user_ids) + 1)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([pa.array(-exact), pa.array(title_ids[row], type=pa.int32())], names=["below", "content_id"])
+    return pa.table({"user_id": pa.array(user_ids, type=pa.int32()), "best": pa.ListArray.from_arrays(pa.array(edges), entries)})
+
+
+def factor_rows(column: pa.ChunkedArray) -> np.ndarray:
+    """Factor vectors of equal length as a matrix."""
+    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
+    return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 0), np.float32)
 
 
 def effectiveness(lists: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:

@@ -92,6 +92,21 @@ def test_unseen_lists_leave_out_seen_titles(model, planted):
         assert len(ids) == min(10, n_titles - n_seen)
 
 
+def test_a_user_who_saw_nearly_everything_deepens_no_list(model, spark, monkeypatch):
+    """One user has seen all titles but two; users and titles meet in several parts, none of which lists more than three titles."""
+    monkeypatch.setattr(rec, "PART_ROWS", 11)
+    titles = {r["id"]: r["features"] for r in model.itemFactors.collect()}
+    seen = {(1, c) for c in sorted(titles)[2:]} | {(u, u % 30 + 1) for u in range(2, 61)} | {(999, 1)}
+    frame = spark.createDataFrame(sorted(seen) + [(None, 1), (2, None)], "user_id int, content_id int")
+    lists = rec.recommend_unseen(model, frame, NOW, 3)
+    found = {r["user_id"]: [(e["content_id"], e["score"]) for e in r["recommendations"]] for r in lists.collect()}
+    for r in model.userFactors.collect():
+        scores = sorted((-sum(x * y for x, y in zip(r["features"], f)), c) for c, f in titles.items() if (r["id"], c) not in seen)[:3]
+        assert [c for c, _ in found[r["id"]]] == [c for _, c in scores]
+        assert [s for _, s in found[r["id"]]] == pytest.approx([-s for s, _ in scores])
+    assert len(found) == 60
+
+
 def test_effectiveness_by_hand(spark):
     lists = spark.createDataFrame([(1, [(5, 0.9), (6, 0.8), (7, 0.1)]), (2, [(1, 1.0)]), (3, [(9, 1.0)])],
                                   "user_id int, recommendations array<struct<content_id:int,score:double>>")
