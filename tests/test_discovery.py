@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cinelytics.functions.times import event_time
 from cinelytics.operators.serving import review_lists
-from cinelytics.operators.similarity import similar_titles
+from cinelytics.operators.similarity import most_similar, similar_titles
 from cinelytics.plans.engagement import SIMILAR_TITLES_SQL
 from cinelytics.sources.tables import read_table
 from helpers import assert_matches_sql, assert_same_rows
@@ -24,6 +25,22 @@ def test_broad_users_do_not_change_the_lists(spark, tmp_path, broad_titles):
     assert_matches_sql(similar_titles(watch, 10, broad_titles), str(tmp_path), sql)
 
 
+def test_titles_in_several_parts_give_the_same_lists(spark, tmp_path):
+    rows = [(u, (u * u + k * 7) % 90) for u in range(200) for k in range(u % 9)] + [(1, t) for t in range(90)]
+    spark.createDataFrame(rows, "user_id int, content_id int").coalesce(1).write.parquet(f"{tmp_path}/watch")
+    watch = spark.read.parquet(f"{tmp_path}/watch")
+    sql = SIMILAR_TITLES_SQL.replace("FROM watch_events", f"FROM '{tmp_path}/watch/*.parquet'")
+    assert_matches_sql(similar_titles(watch, 10, part_viewers=400), str(tmp_path), sql)
+
+
+def test_a_user_with_very_many_titles_brings_no_pairs_to_a_task():
+    """Two users who both saw 3,000 titles make nine million pairs, of which a task returns ten per title."""
+    titles = pa.table({"content_id": pa.array(range(3000), pa.int32()), "users": pa.array([[1, 2]] * 3000, pa.list_(pa.int32()))})
+    found = most_similar(titles, titles, [], 10)
+    assert len(found) == 30_000 and set(found["common_viewers"].to_pylist()) == {2}
+    assert found["similar_id"].to_pylist()[:10] == list(range(1, 11))
+
+
 def test_review_of_generated_lists(spark, sf001):
     lists = spark.createDataFrame([(1, [(5, 0.9), (6, 0.5)]), (2, [])], "user_id int, recommendations array<struct<content_id: int, score: double>>")
     catalog = spark.createDataFrame([(5, "Dawn ", None)], "content_id long, content_name string, genre string")
