@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding with the vocabulary of a public rank file.
 
-Bytes are written as printable characters (the byte-level alphabet), so the tokenizers library can merge them;
-decoding reverses that table.  A rank file holds one base64 token and its rank per line.
+A rank file holds one base64 token and its rank per line; the rank is the token's id.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -15,62 +15,82 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cinelytics.llm.texts import text_bytes
 
 CACHED_SPANS = 400_000
 PART = 100_000  # characters of a text encoded together
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"""
 # A space between two characters that are not white space always starts a new piece of the split pattern.
 INNER_SPACE = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
+# So does the last white space before a word.
+LAST_WHITE = regex.compile(r"(?<=\p{White_Space})(?=\p{White_Space}\P{White_Space})")
+RARE_WHITE = re.compile(r"[^\S\t-\r ]")
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: itself if printable in Latin-1, else the next from U+0100."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
-
-
-def written(rank_file: bytes) -> dict[str, int]:
-    """The tokens of a rank file in the byte-level alphabet, with their ranks."""
-    shown = byte_characters()
-    return {"".join([shown[b] for b in base64.b64decode(token)]): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file with their ranks."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
 class Encoder:
     """Encoder of one rank file.
 
-    Texts are encoded span by span, cut at single spaces between words, where no token can cross.  Spans seen
+    Texts are encoded span by span, cut where a word begins or ends and no token can cross.  Spans seen
     before come from a bounded cache, so the tokenizer library only meets the new ones.  Long texts are taken part by
     part, so their spans are never held together.
     """
 
     def __init__(self, rank_file: bytes):
-        ranks = written(rank_file)
-        merges = [(token[:cut], token[cut:])
-                  for token, rank in sorted(ranks.items(), key=lambda item: item[1]) for cut in range(1, len(token))
-                  if max(ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)) < rank]
-        self.tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self.cache: dict[str, bytes] = {}
+        self.tokenizer = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=token_ranks(rank_file), special_tokens={})
+        self.cache: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, special tokens read as plain text."""
-        return np.frombuffer(b"".join([found for part in self.parts(text) for found in self.encode_part(part)]), dtype=np.int32)
-
-    def encode_part(self, part: str) -> list[bytes]:
-        first, *rest = INNER_SPACE.split(part)
-        spans = [first, *[" " + span for span in rest]]
-        new = list({span for span in spans if span not in self.cache})
+        return np.concatenate([self.encode_together([part])[0] for part in self.parts(text)])
+
+    def encode_together(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each of several short texts; a span that they share is looked up once."""
+        spans, firsts = self.spans(texts)
+        spans = spans.dictionary_encode()
+        distinct = spans.dictionary.to_pylist()
+        new = [span for span in distinct if span not in self.cache]
         if len(self.cache) + len(new) > CACHED_SPANS:
             self.cache.clear()
-            new = list(set(spans))
-        for span, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.cache[span] = array("i", got.ids).tobytes()
-        return [self.cache[span] for span in spans]
+            new = distinct
+        for span in new:
+            self.cache[span] = self.encode_span(span.decode())
+        found = [self.cache[span] for span in distinct]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), dtype=np.int32)).take(spans.indices)
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts[1:]])
+
+    def encode_span(self, span: str) -> bytes:
+        # The split pattern runs out of stack in very long white space, unless that ends the text.
+        pieces = LAST_WHITE.split(span) if len(span) > PART else [span]
+        return b"".join([array("i", self.tokenizer.encode_ordinary(piece)).tobytes() for piece in pieces])
+
+    @staticmethod
+    def spans(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The UTF-8 bytes of all texts, cut before inner spaces and behind ASCII words, and the number of each text's first span."""
+        encoded = [text.encode() for text in texts]
+        starts = np.cumsum([0, *map(len, encoded)])
+        # White space outside ASCII becomes as many tabs as it has bytes, so that one byte tells what is white.
+        shown = RARE_WHITE.sub(lambda found: "\t" * len(found[0].encode()), "".join(texts)).encode()
+        shown = np.frombuffer(shown, dtype=np.uint8)
+        space = shown == 0x20
+        solid = ~(space | (shown - np.uint8(9) < 5))
+        cut = np.zeros(len(shown) + 1, dtype=bool)
+        cut[1:-2] = space[1:-1] & solid[:-2] & solid[2:]
+        letter = (shown | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+        cut[1:-1] |= letter[:-1] & ~letter[1:] & (shown[1:] < 0x80)
+        cut[starts] = True
+        edges = np.flatnonzero(cut).astype(np.int32)
+        spans = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(b"".join(encoded))])
+        return spans, np.searchsorted(edges, starts[:-1])
 
     @staticmethod
     def parts(text: str) -> Iterator[str]:
@@ -83,14 +103,13 @@ class Encoder:
 
 
 class Decoder:
-    """The bytes of each token of a rank file, read back from the byte-level alphabet."""
+    """The bytes of each token of a rank file."""
 
     def __init__(self, rank_file: bytes):
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        ranks = written(rank_file)
+        ranks = token_ranks(rank_file)
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
-            self.tokens[rank] = bytes([byte_of[c] for c in token])
+            self.tokens[rank] = token
         self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -139,9 +158,9 @@ def encode(docs: DataFrame, rank_file: str, with_offsets: bool = False, with_dec
         made, back = encoder(vocabulary), decoder(vocabulary) if with_offsets or with_decoded else None
         for batch in batches:
             done = 0
-            for piece in in_pieces(batch.column("text"), most=2_000_000):
+            for piece in in_pieces(batch.column("text")):
                 texts = [t.as_py().decode("utf-8", "replace") for t in piece]
-                ids = [made.encode(t) for t in texts]
+                ids = made.encode_together(texts) if len(texts) > 1 else [made.encode(texts[0])]
                 columns = {"doc_id": batch.column("doc_id")[done:done + len(piece)], "ids": number_lists(ids)}
                 if with_offsets:
                     columns["offsets"] = number_lists([back.offsets(t.encode(), i) for t, i in zip(texts, ids)])

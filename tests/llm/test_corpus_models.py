@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from corpus_rows import ODD_TEXTS, documents, odd_documents
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cinelytics.llm import bpe, embeddings, jobs, language, mixing, scoring, sharding, toxicity
 from cinelytics.llm.recurrent import GatedModel
@@ -52,6 +53,39 @@ def test_tokens_of_long_texts_in_bounded_memory(spark, monkeypatch):
     assert {r["doc_id"]: bytes(r["decoded"]) for r in got} == {1: text.encode(), 2: b""}
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    with open(jobs.rank_file(), "rb") as file:
+        encoder = bpe.Encoder(file.read())
+    texts = ["see words, words. words! words", "", "see"]
+    assert [i.tolist() for i in encoder.encode_together(texts)] == [encoder.tokenizer.encode_ordinary(t) for t in texts]
+    assert set(encoder.cache) == {b"see", b" words", b",", b".", b"!"}
+
+
+def test_tokens_equal_a_library_with_merge_rules(monkeypatch):
+    with open(jobs.rank_file(), "rb") as file:
+        encoder = bpe.Encoder(file.read())
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    letters = [chr(b) if b in shown else chr(next(others)) for b in range(256)]
+    ranks = {"".join(letters[b] for b in encoder.tokenizer.decode_single_token_bytes(k)): k for k in range(encoder.tokenizer.n_vocab)}
+    merges = [(t[:cut], t[cut:]) for t, rank in ranks.items() for cut in range(1, len(t))
+              if max(ranks.get(t[:cut], rank), ranks.get(t[cut:], rank)) < rank]
+    reference = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
+    reference.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+    monkeypatch.setattr(bpe, "PART", 20)
+    draw = np.random.default_rng(2)
+    texts = ["".join(draw.choice(list(" \n\t  ab1'.s é中\u3000\xa0\x85\x1c\x0b!٣"), n)) for n in draw.integers(0, 60, 2000)]
+    expected = [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [i.tolist() for i in encoder.encode_together(texts)] == expected == [encoder.encode(t).tolist() for t in texts]
+
+
+def test_tokens_of_very_long_white_space():
+    with open(jobs.rank_file(), "rb") as file:
+        vocabulary = file.read()
+    text = "a" + " " * 1_200_000 + "b" + "\n" * 1_200_000
+    assert bpe.Decoder(vocabulary).decode(bpe.Encoder(vocabulary).encode(text)) == text.encode()
+
+
 def test_mix_meets_targets(spark):
     sources = ["a", "b", "c", "d", None]
     rows = [(k, "w " * (k % 17), "en", sources[min(k % 9, 4)]) for k in range(900)]
