@@ -7,76 +7,101 @@ last class words follow their corpus counts, which the caller supplies, so the m
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 
 WINDOW = 32
+LIMIT = 80  # scores are held between -80 and 80, where sums of their exponentials are finite and above zero
 
 
-def exponents(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For rows of scores, which are shifted in place: the scores, their exponentials and the sums of these."""
-    x -= x.max(axis=-1, keepdims=True)
-    powers = np.exp(x)
-    return x, powers, powers @ np.ones(x.shape[-1], x.dtype)
-
-
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    out = np.tanh(x * 0.5)
-    out += 1
-    out *= 0.5
-    return out
+def exponents(x: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of scores, which become their exponentials: the score at the ``right`` place of each, and the sum of these."""
+    np.clip(x, -LIMIT, LIMIT, out=x)
+    scores = x[np.arange(len(x)), right]
+    np.exp(x, out=x)
+    return scores, x @ np.ones(x.shape[1], x.dtype)
 
 
 class GatedModel:
-    """Words 0 to ``classes * size - 1`` have a class of ``size`` words; the next number is every other word."""
+    """Words 0 to ``classes * size - 1`` have a class of ``size`` words; the next number is every other word.
+
+    ``hidden`` is even.
+    """
 
     def __init__(self, classes: int = 32, size: int = 64, hidden: int = 32, seed: int = 1):
         draw = np.random.default_rng(seed)
         self.classes, self.size, self.hidden = classes, size, hidden
         self.other = classes * size
         small = lambda *shape: (draw.standard_normal(shape) * 0.08).astype(np.float32)
-        self.p = {"input": small(self.other + 1, 3 * hidden), "state": small(hidden, 3 * hidden),
-                  "class": small(hidden, classes + 1), "class_bias": np.zeros(classes + 1, np.float32),
-                  "word": small(classes, hidden, size), "word_bias": np.zeros((classes, size), np.float32)}
+        by_gate = lambda rows: np.ascontiguousarray(small(rows, 3, hidden).swapaxes(0, 1)) * np.float32([-1, -1, 1])[:, None, None]
+        # By gate: update, reset (both close as their scores rise) and new part.  The last row of the others is their bias.
+        self.p = {"input": by_gate(self.other + 1), "state": by_gate(hidden),
+                  "class": np.vstack([small(hidden, classes + 1), np.zeros((1, classes + 1), np.float32)]),
+                  "word": np.concatenate([small(classes, hidden, size), np.zeros((classes, 1, size), np.float32)], axis=1)}
 
     def start_from_counts(self, counts: np.ndarray) -> None:
         """Set the biases to the counts of all words (frequent ones, then the sum of the others)."""
         grouped = np.maximum(counts[:-1], 0.5).reshape(self.classes, self.size)
-        self.p["class_bias"] = np.log(np.append(grouped.sum(axis=1), max(counts[-1], 0.5)) / counts.sum()).astype(np.float32)
-        self.p["word_bias"] = np.log(grouped / grouped.sum(axis=1, keepdims=True)).astype(np.float32)
+        self.p["class"][-1] = np.log(np.append(grouped.sum(axis=1), max(counts[-1], 0.5)) / counts.sum())
+        self.p["word"][:, -1] = np.log(grouped / grouped.sum(axis=1, keepdims=True))
 
+    @np.errstate(over="ignore")  # a gate with an infinite exponential is shut
     def steps(self, before: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """States after each of the words ``before`` (steps x lanes); ``fresh`` marks where a text begins.
 
         Also returns what the slopes need: the state before each step, the gates, the new part and the state's share in it.
         """
-        n, inputs, going_on = self.hidden, self.p["input"][before], ~fresh[:, :, None]
-        prior, new, share, states = (np.empty((*before.shape, n), inputs.dtype) for _ in range(4))
-        gates = np.empty((*before.shape, 2 * n), inputs.dtype)
+        n, begins = self.hidden, fresh.any(axis=1)
+        parts = self.p["input"].take(before, axis=1)  # become the gates and the new part, step by step
+        shares, prior, states = np.empty_like(parts), np.empty_like(parts[0]), np.empty_like(parts[0])
         for t in range(len(before)):
-            h = prior[t] = h * going_on[t]
-            g = h @ self.p["state"]
-            g[:, :2 * n] += inputs[t, :, :2 * n]
-            gates[t], share[t] = sigmoid(g[:, :2 * n]), g[:, 2 * n:]
-            new[t] = np.tanh(inputs[t, :, 2 * n:] + gates[t, :, n:] * share[t])
-            h = states[t] = new[t] + gates[t, :, :n] * (h - new[t])
-        return states, (prior, gates[:, :, :n], gates[:, :, n:], new, share)
-
-    def by_class(self, of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The places of the words of each class that occurs, apart from the class of all other words."""
+            old, gates, new, share = prior[t], parts[:2, t], parts[2, t], shares[:, t]
+            old[:] = h
+            if begins[t]:
+                old[fresh[t]] = 0
+            np.matmul(old, self.p["state"], out=share)
+            gates += share[:2]
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            h = np.multiply(gates[1], share[2], out=states[t])
+            new += h
+            np.tanh(new, out=new)
+            np.subtract(old, new, out=h)
+            h *= gates[0]
+            h += new
+        return states, (prior, *parts, shares[2])
+
+    def by_class(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """An order of the words by class, the states (with a one for the bias) and words in it, and the part of each class.
+
+        The class of all other words comes last and has no part.
+        """
+        of = (words // self.size).astype(np.min_scalar_type(self.classes))  # short numbers are sorted in linear time
+        edges = np.cumsum([0, *np.bincount(of, minlength=self.classes)[:self.classes]])
         order = np.argsort(of, kind="stable")
-        edges = np.searchsorted(of[order], np.arange(self.classes + 1))
-        return ((c, order[edges[c]:edges[c + 1]]) for c in range(self.classes) if edges[c] < edges[c + 1])
+        ordered = np.ones((len(words), self.hidden + 1), states.dtype)
+        ordered[:, :-1] = states.take(order, axis=0)
+        return order, ordered, words[order], [(c, slice(*edges[c:c + 2])) for c in range(self.classes) if edges[c] < edges[c + 1]]
+
+    def word_scores(self, states: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+        """Scores of all words of its class for every state in a part."""
+        scores = np.empty((parts[-1][1].stop if parts else 0, self.size), states.dtype)
+        for c, part in parts:
+            np.matmul(states[part], self.p["word"][c], out=scores[part])
+        return scores
 
     def word_log_probability(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log probability of each word given its state; for other words, that of their class."""
-        of, all_rows = words // self.size, np.arange(len(words))
-        x, _, total = exponents(states @ self.p["class"] + self.p["class_bias"])
-        out = x[all_rows, of] - np.log(total)
-        for c, rows in self.by_class(of):
-            x, _, total = exponents(states[rows] @ self.p["word"][c] + self.p["word_bias"][c])
-            out[rows] += x[all_rows[:len(rows)], words[rows] % self.size] - np.log(total)
+        order, states, words, parts = self.by_class(states, words)
+        score, total = exponents(states @ self.p["class"], words // self.size)
+        found = score - np.log(total)
+        scores = self.word_scores(states, parts)
+        score, total = exponents(scores, words[:len(scores)] % self.size)
+        found[:len(scores)] += score - np.log(total)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def score(self, texts: list[np.ndarray], start: int, lanes: int = 256) -> np.ndarray:
@@ -96,16 +121,16 @@ class GatedModel:
                 room = most
             rows[-1].append(k)
             room -= lengths[k]
-        words = np.full((most, len(rows)), -1, dtype=np.int32)
-        owner = np.zeros((most, len(rows)), dtype=np.int32)
-        fresh = np.zeros((most, len(rows)), dtype=bool)
+        words = np.full((len(rows), most), -1, dtype=np.int32).T
+        owner = np.zeros((len(rows), most), dtype=np.int32).T
+        fresh = np.zeros((len(rows), most), dtype=bool).T
         for lane, own in enumerate(rows):
             at = 0
             for k in own:
                 words[at:at + lengths[k], lane], owner[at:at + lengths[k], lane] = texts[k], k
                 fresh[at:at + 1, lane] = True
                 at += lengths[k]
-        before = np.where(fresh, start, np.concatenate([np.full((1, len(rows)), start), words[:-1]])).clip(0)
+        before = np.where(fresh, np.int32(start), np.concatenate([np.full((1, len(rows)), start, np.int32), words[:-1]])).clip(0)
         h = np.zeros((len(rows), self.hidden), np.float32)
         live = (words >= 0).sum(axis=0)
         for at in range(0, most, WINDOW):
@@ -115,7 +140,7 @@ class GatedModel:
             h[on] = states[-1]
             target = words[part][:, on]
             real = target >= 0
-            np.add.at(total, owner[part][:, on][real], self.word_log_probability(states[real], target[real]))
+            total += np.bincount(owner[part][:, on][real], self.word_log_probability(states[real], target[real]), len(texts))
         return total
 
     def fit(self, pieces: Iterable[tuple[np.ndarray, np.ndarray]], start: int, lanes: int = 128, rate: float = 0.006) -> int:
@@ -140,11 +165,18 @@ class GatedModel:
                 states, kept = self.steps(before[part], first[part], h)
                 h, count = states[-1], count + 1
                 for name, slope in self.slopes(before[part], first[part], words[part], states, kept).items():
-                    mean, square = moments[name]
-                    mean += 0.1 * (slope - mean)
+                    mean, square = moments[name]  # ten and a hundred times the running means
+                    mean *= 0.9
+                    mean += slope
                     slope *= slope
-                    square += 0.01 * (slope - square)
-                    self.p[name] -= rate / (1 - 0.9 ** count) * mean / (np.sqrt(square / (1 - 0.99 ** count)) + 1e-6)
+                    square *= 0.99
+                    square += slope
+                    unit = (0.01 / (1 - 0.99 ** count)) ** 0.5
+                    np.sqrt(square, out=slope)
+                    slope += 1e-6 / unit
+                    np.divide(mean, slope, out=slope)
+                    slope *= 0.1 * rate / (1 - 0.9 ** count) / unit
+                    self.p[name] -= slope
             total += len(stream)
         return total
 
@@ -159,39 +191,50 @@ class GatedModel:
     def slopes(self, before: np.ndarray, fresh: np.ndarray, words: np.ndarray, states: np.ndarray,
                kept: tuple[np.ndarray, ...]) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log probability of a window."""
-        n, flat, target = self.hidden, states.reshape(-1, self.hidden), words.reshape(-1)
-        slope = {k: np.zeros_like(v) for k, v in self.p.items()}
-        of, all_rows = target // self.size, np.arange(len(target))
+        n, slope = self.hidden, {k: np.zeros_like(v) for k, v in self.p.items()}
+        order, flat, target, parts = self.by_class(states.reshape(-1, n), words.reshape(-1))
 
         def misses(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
-            _, powers, total = exponents(scores)
-            powers *= (1 / (total * len(target)))[:, None]
-            powers[all_rows[:len(right)], right] -= 1 / len(target)
-            return powers
-
-        miss = misses(flat @ self.p["class"] + self.p["class_bias"], of)
-        slope["class"], slope["class_bias"] = flat.T @ miss, miss.sum(axis=0)
-        back = miss @ self.p["class"].T
-        for c, rows in self.by_class(of):
-            own = flat[rows]
-            miss = misses(own @ self.p["word"][c] + self.p["word_bias"][c], target[rows] % self.size)
-            slope["word"][c], slope["word_bias"][c] = own.T @ miss, miss.sum(axis=0)
-            back[rows] += miss @ self.p["word"][c].T
+            _, total = exponents(scores, right)
+            scores *= (1 / (total * len(target)))[:, None]
+            scores[np.arange(len(right)), right] -= 1 / len(target)
+            return scores
+
+        miss = misses(flat @ self.p["class"], target // self.size)
+        slope["class"] = flat.T @ miss
+        ordered = miss @ self.p["class"][:-1].T
+        miss = self.word_scores(flat, parts)
+        misses(miss, target[:len(miss)] % self.size)
+        for c, part in parts:
+            np.matmul(flat[part].T, miss[part], out=slope["word"][c])
+            ordered[part] += miss[part] @ self.p["word"][c, :-1].T
+        back = np.empty_like(ordered)
+        back[order] = ordered
 
         prior, update, reset, new, share = kept
-        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (prior - new) * update * (1 - update), share * reset * (1 - reset)
-        back, carried, going_on = back.reshape(states.shape), 0, ~fresh[:, :, None]
-        inputs = np.empty((*before.shape, 3 * n), back.dtype)
-        in_state = np.empty_like(inputs)
+        back, begins, carried = back.reshape(states.shape), fresh.any(axis=1), np.zeros_like(prior[0])
+        inputs, in_new = np.empty((3, *states.shape), back.dtype), np.empty_like(back)
+        to_state, through = self.p["state"].swapaxes(1, 2), np.empty((3, *carried.shape), back.dtype)
         for t in reversed(range(len(before))):
             d = back[t] + carried
-            d_new = d * to_new[t]
-            inputs[t, :, :n], inputs[t, :, n:2 * n], inputs[t, :, 2 * n:] = d * to_update[t], d_new * to_reset[t], d_new
-            in_state[t] = inputs[t]
-            in_state[t, :, 2 * n:] *= reset[t]
-            carried = (d * update[t] + in_state[t] @ self.p["state"].T) * going_on[t]
-        slope["state"] = prior.reshape(-1, n).T @ in_state.reshape(-1, 3 * n)
-        order = np.argsort(before, axis=None, kind="stable")
-        read, runs = np.unique(before.ravel()[order], return_index=True)
-        slope["input"][read] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], runs)
+            past = d * (1 - update[t])
+            np.multiply(past * update[t], new[t] - prior[t], out=inputs[0, t])
+            np.multiply(past, 1 - new[t] * new[t], out=inputs[2, t])
+            np.multiply(inputs[2, t], reset[t], out=in_new[t])
+            np.multiply(in_new[t] * share[t], reset[t] - 1, out=inputs[1, t])
+            np.matmul(inputs[:2, t], to_state[:2], out=through[:2])
+            np.matmul(in_new[t], to_state[2], out=through[2])
+            np.multiply(d, update[t], out=carried)
+            for part in through:
+                carried += part
+            if begins[t]:
+                carried[fresh[t]] = 0
+        for k, own in enumerate((inputs[0], inputs[1], in_new)):
+            slope["state"][k] = prior.reshape(-1, n).T @ own.reshape(-1, n)
+        read = before.reshape(-1).astype(np.min_scalar_type(self.other))
+        order = np.argsort(read, kind="stable")
+        read = read[order]
+        runs = np.flatnonzero(np.append(True, read[1:] != read[:-1]))
+        pairs = np.result_type(back, np.complex64)  # two numbers are added at once, as the parts of a complex one
+        slope["input"].view(pairs)[:, read[runs]] = np.add.reduceat(inputs.reshape(3, -1, n).take(order, axis=1).view(pairs), runs, axis=1)
         return slope

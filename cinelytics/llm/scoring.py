@@ -22,6 +22,7 @@ from cinelytics.llm.texts import text_bytes
 from cinelytics.session import new_run_dir
 
 END = b""  # no word is empty
+GROUP = 16_000_000
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -85,6 +86,7 @@ def fit_model(model: GatedModel, training: DataFrame, numbering: Numbering, roun
     A task starts from the common weights and fits them on its texts; then the weights are averaged, by the number of
     words behind them, in a grouped sum.
     """
+    size, columns = len(model.flat()), [f"weight{k}" for k in range(16)]  # in a row, which costs less than a row for each
     for part in range(rounds):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             def pieces() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,15 +98,51 @@ def fit_model(model: GatedModel, training: DataFrame, numbering: Numbering, roun
                         yield numbering.to_model(numbers), fresh
             words = model.fit(pieces(), numbering.start)
             if words:
-                weights = model.flat().astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights * words),
-                                                  pa.array(np.full(len(weights), words))], names=["place", "weight", "words"])
+                weights = np.resize(model.flat().astype(np.float64) * words, (-(-size // len(columns)), len(columns)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(np.full(len(weights), words)),
+                                                  *map(pa.array, weights.T.copy())], names=["place", "words", *columns])
 
         own = training.where(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(rounds)) == part)
-        mean = (own.select(text_bytes().alias("text")).mapInArrow(run, "place int, weight double, words long")
-                .groupBy("place").agg((F.sum("weight") / F.sum("words")).alias("weight")).toArrow().sort_by("place"))
+        mean = (own.select(text_bytes().alias("text"))
+                .mapInArrow(run, ", ".join(["place int", "words long", *(f"{c} double" for c in columns)]))
+                .groupBy("place").agg(*((F.sum(c) / F.sum("words")).alias(c) for c in columns)).toArrow().sort_by("place"))
         if mean.num_rows:
-            model.set_flat(mean["weight"].to_numpy())
+            model.set_flat(np.column_stack([mean[c].to_numpy() for c in columns]).ravel()[:size])
+
+
+def score_texts(batches: Iterator[pa.RecordBatch], model: GatedModel, numbering: Numbering, logs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Score of each text by the recurrent model, sums over its listed words, and its other words with their counts.
+
+    ``logs`` holds the unigram share of each listed word.  The recurrent model reads many texts side by side, step by
+    step, so it gets up to ``GROUP`` bytes of them at once: then the longest does not run on almost alone.
+    """
+    for batch in batches:
+        done = 0
+        for group in in_pieces(batch.column("text"), GROUP):
+            texts, found = [], []
+            for piece in in_pieces(group):
+                starts, numbers, text, words = numbering.read(piece)
+                per_text = lambda values: np.add.reduceat(values, starts[:-1])
+                known = numbering.to_model(numbers)
+                other = known == model.other
+                words = words.dictionary_encode()
+                distinct_words = max(len(words.dictionary), 1)
+                rare, times = np.unique(text * distinct_words + words.indices.to_numpy(), return_counts=True)
+                edges = pa.array(rare.searchsorted(np.arange(len(piece) + 1) * distinct_words), type=pa.int32())
+                texts += np.split(known, starts[1:-1])
+                found.append([
+                    pa.array(np.diff(starts)), pa.array(per_text((numbers >= 0).astype(np.int64))),
+                    pa.array(per_text(logs[numbers])), pa.array(per_text(logs[numbers] * other)), pa.array(per_text(other.astype(np.int64))),
+                    pa.ListArray.from_arrays(edges, words.dictionary.take(pa.array(rare % distinct_words))),
+                    pa.ListArray.from_arrays(edges, pa.array(times, type=pa.int32()))])
+            scores = pa.array(model.score(texts, numbering.start) / log(10))
+            at = 0
+            for columns in found:
+                size = len(columns[0])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[done:done + size], *columns, scores[at:at + size]],
+                    names=["doc_id", "n_tokens", "listed", "listed_logs", "other_logs", "n_other", "rare", "times", "state_score"])
+                done, at = done + size, at + size
 
 
 def score_documents(docs: DataFrame, training: DataFrame, listed_words: int = 65536, rounds: int = 2) -> DataFrame:
@@ -132,30 +170,10 @@ def score_documents(docs: DataFrame, training: DataFrame, listed_words: int = 65
     fit_model(model, training, numbering, rounds)
     logs = np.log10(np.array([*listed.values(), 0]) + 1.0)  # the last one is for words that are not listed
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for piece in in_pieces(batch.column("text")):
-                starts, numbers, text, words = numbering.read(piece)
-                per_text = lambda values: np.add.reduceat(values, starts[:-1])
-                known = numbering.to_model(numbers)
-                other = known == model.other
-                words = words.dictionary_encode()
-                distinct_words = max(len(words.dictionary), 1)
-                rare, times = np.unique(text * distinct_words + words.indices.to_numpy(), return_counts=True)
-                edges = pa.array(rare.searchsorted(np.arange(len(piece) + 1) * distinct_words), type=pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[done:done + len(piece)], pa.array(np.diff(starts)), pa.array(per_text((numbers >= 0).astype(np.int64))),
-                     pa.array(per_text(logs[numbers])), pa.array(per_text(logs[numbers] * other)), pa.array(per_text(other.astype(np.int64))),
-                     pa.ListArray.from_arrays(edges, words.dictionary.take(pa.array(rare % distinct_words))),
-                     pa.ListArray.from_arrays(edges, pa.array(times, type=pa.int32())),
-                     pa.array(model.score(np.split(known, starts[1:-1]), numbering.start) / log(10))],
-                    names=["doc_id", "n_tokens", "listed", "listed_logs", "other_logs", "n_other", "rare", "times", "state_score"])
-                done += len(piece)
-
     first = docs.select("doc_id", text_bytes().alias("text")).mapInArrow(
-        run, "doc_id long, n_tokens long, listed long, listed_logs double, other_logs double, n_other long, "
-             "rare array<binary>, times array<int>, state_score double")
+        lambda batches: score_texts(batches, model, numbering, logs),
+        "doc_id long, n_tokens long, listed long, listed_logs double, other_logs double, n_other long, "
+        "rare array<binary>, times array<int>, state_score double")
     first.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     used = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")

@@ -293,6 +293,21 @@ def test_likelihoods(spark):
     assert scoring.score_documents(odd_documents(spark), documents(spark, [])).where("score IS NOT NULL").count() == len(ODD_TEXTS) + 2
 
 
+def test_long_text_is_scored_beside_the_others():
+    # Made-up texts, 6 MB: one is a hundred times as long as each of the others.
+    texts = [b"red green blue only " * (10_000 if k == 7 else 100) for k in range(2900)]
+    model = GatedModel(classes=1, size=2, hidden=4)
+    numbering = scoring.Numbering({b"red": 5, b"": 4, b"blue": 3}, model.other)
+    lengths, steps = [], model.steps
+    model.steps = lambda before, *rest: lengths.append(len(before)) or steps(before, *rest)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    got = pa.Table.from_batches(scoring.score_texts(iter([batch]), model, numbering, np.zeros(4)))
+    assert sum(lengths) == 40_001  # those of the long text
+    assert got["doc_id"].to_pylist() == list(range(len(texts))) and got["n_tokens"].to_pylist() == [len(t.split()) + 1 for t in texts]
+    alone = model.score([numbering.to_model(numbering.read(pa.array([texts[0]]))[1])], numbering.start)[0] / math.log(10)
+    assert np.allclose(np.delete(got["state_score"].to_numpy(), 7), alone, rtol=1e-4)
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     import corpus_pipeline as pipeline
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
